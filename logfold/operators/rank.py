@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logfold.session import checkpoint_root
+
 
 def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int = 2,
                     rank: str = "rank") -> DataFrame:
@@ -48,21 +50,23 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos",
     Rows are range-partitioned and sorted by ``order``; each partition
     numbers its own rows, and a table with one row per partition (its row
     count) gives every partition its starting offset.  Only that small table
-    is broadcast; the rows themselves never meet in one task.
+    is broadcast; the rows themselves never meet in one task.  The sorted,
+    tagged rows are checkpointed to the shared checkpoint folder first, so
+    the counting pass and the numbering pass see the same partitions even if
+    an executor is lost in between.
     """
+    checkpoint_root(df.sparkSession)
     tagged = (df.repartitionByRange(*order)
                 .sortWithinPartitions(*order)
                 .withColumn("_part", F.spark_partition_id())
-                .withColumn("_local", F.monotonically_increasing_id()))
+                .withColumn("_local", F.monotonically_increasing_id())
+                .checkpoint(eager=True))
     # monotonically_increasing_id puts the partition index in the upper 31
     # bits, so subtracting the partition's smallest id gives a 0-based index.
     per_part = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"),
                                            F.min("_local").alias("_first"))
-    offsets = per_part.select(
-        "_part", "_first",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_before"))
-    offsets = offsets.select("_part", "_first", F.coalesce("_before", F.lit(0)).alias("_before"))
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = per_part.select("_part", "_first", F.coalesce(before, F.lit(0)).alias("_before"))
     return (tagged.join(F.broadcast(offsets), "_part")
                   .withColumn(name, (F.col("_before") + F.col("_local") - F.col("_first")
                                      + F.lit(start)).cast("bigint"))
