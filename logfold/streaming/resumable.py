@@ -1,0 +1,158 @@
+"""Paced, resumable consumption of a message topic.
+
+A consumer group reads a topic from its stored position in rate-limited
+batches: at most ``rate`` messages per partition per second of batch
+interval, so each batch covers at most ``rate * seconds`` offsets of every
+partition.  Each batch's word counts are written under its batch id, its
+offset range is recorded per partition, and the group's position after the
+batch is stored.  Batch ids count from the position the group started at on
+its first run (kept in the checkpoint folder), so a rerun recomputes the
+same batches: a replayed batch replaces its own output, processed batches
+are skipped, and nothing is lost or counted twice.
+
+For a landed message log the batches are planned as columns of one job
+(``batch_id = (offset - origin) div (rate * seconds)``) rather than run one
+micro-batch at a time.  ``run_resumable`` is the live-stream counterpart for
+a Kafka or file stream with ``maxOffsetsPerTrigger``/``maxFilesPerTrigger``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from logfold.functions.text import decode_utf8, tokens
+from logfold.plans.message_log import (distinct_rows, latest_positions, partition_ranges,
+                                       start_offsets)
+from logfold.session import scratch_path
+from logfold.sources.tables import read_table
+from logfold.streaming import runner
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:  # nothing stored yet
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def plan_batches(messages: DataFrame, origin: DataFrame, positions: DataFrame,
+                 per_batch: int) -> DataFrame:
+    """Distinct messages at or after the stored position, with their batch id.
+
+    ``origin`` has the first run's start per partition; ``positions`` the
+    group's current position (``next_offset``) per partition.
+    """
+    starts = (origin.select("topic", "partition", F.col("start_offset").alias("origin"))
+              .join(positions.select("topic", "partition", "next_offset"),
+                    ["topic", "partition"], "left"))
+    begin = F.greatest(F.col("origin"), F.coalesce(F.col("next_offset"), F.col("origin")))
+    return (distinct_rows(messages)
+            .join(starts, ["topic", "partition"])
+            .where(F.col("offset") >= begin)
+            .withColumn("batch_id", F.floor((F.col("offset") - F.col("origin")) / per_batch))
+            .drop("next_offset"))
+
+
+def batch_ledger(batched: DataFrame) -> DataFrame:
+    """Offset range each batch held per partition, end exclusive."""
+    return batched.groupBy("batch_id", "topic", "partition").agg(
+        F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"),
+        F.count(F.lit(1)).alias("messages"),
+        F.min("timestamp").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp"))
+
+
+def _overwrite_batches(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy("batch_id").parquet(path))
+
+
+def run_paced_word_count(spark: SparkSession, messages: DataFrame, commits: DataFrame,
+                         checkpoint: str, output_path: str, group: str = "wordcount",
+                         topic: str = "lines", reset: str = "earliest", rate: int = 5,
+                         seconds: int = 2, max_batches: int | None = None) -> DataFrame:
+    """Consume ``topic`` for ``group`` in paced batches; return the total counts.
+
+    ``max_batches`` stops after that many batches of this run (as if the
+    job were stopped); a later run continues from the stored position.
+    """
+    per_batch = rate * seconds
+    topic_msgs = messages.where(F.col("topic") == topic)
+    origin = _read_or_none(spark, f"{checkpoint}/origin")
+    if origin is None:
+        ranges = partition_ranges(distinct_rows(topic_msgs))
+        start = start_offsets(ranges, latest_positions(commits), group, reset)
+        start.select("topic", "partition", "start_offset").write.parquet(f"{checkpoint}/origin")
+        origin = spark.read.parquet(f"{checkpoint}/origin")
+    stored = _read_or_none(spark, f"{checkpoint}/positions")
+    if stored is None:
+        positions = origin.select("topic", "partition", F.lit(None).cast("bigint").alias("next_offset"))
+    else:
+        positions = stored.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
+
+    batched = plan_batches(topic_msgs, origin, positions, per_batch)
+    if max_batches is not None:
+        first = batched.agg(F.min("batch_id")).first()[0]
+        if first is not None:
+            batched = batched.where(F.col("batch_id") < first + max_batches)
+    batched = batched.persist()
+    try:
+        words = batched.select("batch_id", F.explode(tokens(decode_utf8("value"))).alias("word"))
+        _overwrite_batches(words.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("count")),
+                           output_path)
+        ledger = batch_ledger(batched)
+        _overwrite_batches(ledger, f"{checkpoint}/ledger")
+        # The group's position after each batch: the end of that batch's range.
+        after = ledger.select("batch_id", F.lit(group).alias("group_id"), "topic", "partition",
+                              F.col("until_offset").alias("next_offset"))
+        _overwrite_batches(after, f"{checkpoint}/positions")
+    finally:
+        batched.unpersist()
+    return word_totals(spark, output_path)
+
+
+def word_totals(spark: SparkSession, output_path: str) -> DataFrame:
+    """Counts summed over every batch written to ``output_path``."""
+    batches = _read_or_none(spark, output_path)
+    if batches is None:
+        return spark.createDataFrame([], "word string, count bigint")
+    return batches.groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def resumable_word_count(spark: SparkSession, tables_dir: str, group: str = "wordcount",
+                         reset: str = "earliest") -> DataFrame:
+    """Word count of topic ``lines`` from ``group``'s stored position, paced."""
+    return run_paced_word_count(
+        spark, read_table(spark, tables_dir, "messages"),
+        read_table(spark, tables_dir, "consumer_commits"),
+        scratch_path(spark, "paced-ckpt"), scratch_path(spark, "paced-out"), group, reset=reset)
+
+
+def paced_message_batches(spark: SparkSession, tables_dir: str, topic: str = "lines",
+                          rate: int = 5, seconds: int = 2) -> DataFrame:
+    """What each rate-limited batch of ``topic`` holds, read from its start."""
+    messages = read_table(spark, tables_dir, "messages").where(F.col("topic") == topic)
+    ranges = partition_ranges(distinct_rows(messages))
+    origin = ranges.select("topic", "partition", F.col("from_offset").alias("start_offset"))
+    positions = origin.select("topic", "partition", F.lit(None).cast("bigint").alias("next_offset"))
+    return batch_ledger(plan_batches(messages, origin, positions, rate * seconds))
+
+
+def run_resumable(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+                  processing_time: str | None = "2 seconds", available_now: bool = False):
+    """Run ``process(batch, batch_id)`` on every non-empty batch of a live stream.
+
+    The checkpoint records each batch's source offsets before it runs and
+    its completion after, so a restart replays an unfinished batch with the
+    same id; ``process`` should overwrite output keyed by that id.
+    """
+    def guarded(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            process(batch, batch_id)
+
+    return runner.start(stream, checkpoint, "append", process=guarded,
+                        available_now=available_now, processing_time=processing_time)
