@@ -99,6 +99,16 @@ def _rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_rules(read_table(spark, tables_dir, "ip_rules"))
 
 
+def access_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Access-log lines without an address field, for a quarantine table."""
+    return access_rejects(read_table(spark, tables_dir, "access_log"))
+
+
+def ip_rule_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed rule lines, for a quarantine table."""
+    return rule_rejects(read_table(spark, tables_dir, "ip_rules"))
+
+
 def parsed_ip_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rule table: ``line_no, ip_start, ip_end, country, province, city``."""
     return _rules(spark, tables_dir).select("line_no", "ip_start", "ip_end", "country",
@@ -292,3 +302,11 @@ UNION ALL
 SELECT x.line_no AS line_a, y.line_no AS line_b, 'overlap' AS problem
 FROM rules x JOIN rules y ON x.line_no < y.line_no AND x.ip_start <= y.ip_end AND y.ip_start <= x.ip_end
 """
+
+ACCESS_LOG_REJECTS_SQL = ACCESS_AND_RULES_SQL_CTE + r"""
+SELECT l.src_file, l.line_no, l.value FROM access_log l JOIN a0 USING (src_file, line_no) WHERE len(a0.f) < 2
+"""
+
+IP_RULE_REJECTS_SQL = ACCESS_AND_RULES_SQL_CTE + r"""
+SELECT src_file, line_no, value FROM ip_rules WHERE line_no NOT IN (SELECT line_no FROM rules)
+"""

@@ -214,15 +214,22 @@ def station_visitor_counts(spark: SparkSession, tables_dir: str, enter_flag: str
                                       F.count(F.lit(1)).alias("enters"))
 
 
-def approx_station_visitors(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct phones per station.
+def cell_site_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station lines too short to give a position, for a quarantine table."""
+    return site_rejects(_lines(spark, tables_dir, "cell_sites"))
 
-    Each task keeps one fixed-size sketch per station, so memory does not
-    grow with the number of phones.
+
+def approx_station_visitors(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct phones per station from mergeable HLL sketches.
+
+    Each task keeps one sketch per station (at most ``2**lg_k`` small
+    registers; a short exact list while the station has few phones), and
+    sketches merge across tasks.  With ``lg_k=14`` the relative standard
+    error is about 0.8%, and small counts are exact.
     """
     events = signed_cell_events(spark, tables_dir)
     return events.groupBy("lac").agg(
-        F.approx_count_distinct("phone", rsd).cast("double").alias("phones"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("phone", lg_k)).cast("double").alias("phones"))
 
 
 def approx_station_dwell_quantiles(spark: SparkSession, tables_dir: str,
@@ -393,3 +400,18 @@ SELECT event_date, CAST(arrival - event_date AS INTEGER) AS lag_days, CAST(count
 FROM dated WHERE event_date IS NOT NULL AND arrival IS NOT NULL
 GROUP BY event_date, lag_days
 """
+
+TOP_STATIONS_NESTED_SQL = """
+SELECT phone, list({'rank': rank, 'lac': lac, 'lon': lon, 'lat': lat, 'dwell': dwell} ORDER BY rank) AS stations
+FROM (""" + TOP_STATIONS_PER_PHONE_SQL + """) GROUP BY phone
+"""
+
+CELL_SITE_REJECTS_SQL = r"""
+SELECT src_file, line_no, value, 'short' AS reason FROM (
+  SELECT src_file, line_no, value,
+         CASE WHEN v = '' THEN ['']
+              WHEN regexp_replace(v, ',+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(v, ',+$', ''), ',') END AS s
+  FROM (SELECT src_file, line_no, value, regexp_replace(value, '\r$', '') AS v FROM cell_sites))
+WHERE len(s) < 3
+"""

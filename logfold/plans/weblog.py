@@ -100,6 +100,11 @@ def daily_top_urls_per_host(spark: SparkSession, tables_dir: str, k: int = 2) ->
     return rank_urls_per_host(counts, k, keys=("day",))
 
 
+def url_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Web-log lines without a URL field (``no_url``) or a host (``no_host``)."""
+    return url_rejects(_log(spark, tables_dir))
+
+
 def run_top_urls_per_host(spark: SparkSession, tables_dir: str, output_dir: str,
                           k: int = 2) -> DataFrame:
     """Rank, quarantine, and write one folder per host of ``(host,(url,count))`` lines."""
@@ -169,3 +174,17 @@ SELECT * FROM (
         GROUP BY day, host, url))
 WHERE rank <= 2
 """
+
+URL_LOG_REJECTS_SQL = r"""
+SELECT src_file, line_no, value, reason FROM (
+  SELECT src_file, line_no, value,
+         CASE WHEN len(f) < 2 THEN 'no_url'
+              WHEN nullif(regexp_extract(f[2], '^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)', 1), '') IS NULL
+              THEN 'no_host' END AS reason
+  FROM (SELECT src_file, line_no, value,
+               CASE WHEN value = '' THEN ['']
+                    WHEN regexp_replace(value, '\t+$', '') = '' THEN []::VARCHAR[]
+                    ELSE string_split(regexp_replace(value, '\t+$', ''), chr(9)) END AS f
+        FROM url_log))
+WHERE reason IS NOT NULL
+"""

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfold.functions.netaddr import ipv4_number
-from logfold.plans.geoip import access_addresses, lookup, parse_rules
-from logfold.plans.stations import classify_events
-from logfold.plans.weblog import rank_urls_per_host, request_urls
+from logfold.plans.geoip import (REQUESTS_BY_PROVINCE_SQL, access_addresses, lookup,
+                                 parse_rules)
+from logfold.plans.stations import DWELL_BY_PHONE_STATION_SQL, classify_events
+from logfold.plans.weblog import TOP_URLS_PER_HOST_SQL, rank_urls_per_host, request_urls
 from logfold.session import scratch_path
 from logfold.sources.streams import table_stream
 from logfold.sources.tables import read_table
@@ -102,3 +103,12 @@ def stream_requests_by_province(spark: SparkSession, tables_dir: str) -> DataFra
     run_requests_by_province(table_stream(spark, tables_dir, "access_log"), rules,
                              scratch_path(spark, "stream-provinces-ckpt"), out)
     return runner.latest_batch(spark, out, "location string, counts bigint")
+
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# The streams' final results equal the batch jobs over the whole table.
+
+RUNNING_DWELL_SQL = "SELECT phone, lac, dwell FROM (" + DWELL_BY_PHONE_STATION_SQL + ")"
+STREAM_TOP_URLS_PER_HOST_SQL = TOP_URLS_PER_HOST_SQL
+STREAM_REQUESTS_BY_PROVINCE_SQL = REQUESTS_BY_PROVINCE_SQL

@@ -84,10 +84,10 @@ def with_window_share(counts: DataFrame) -> DataFrame:
                          (F.col("count") / total).alias("share"))
 
 
-def hourly_distinct_words(words: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct tokens per UTC hour."""
+def hourly_distinct_words(words: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct tokens per UTC hour from mergeable HLL sketches."""
     est = words.groupBy(F.window("timestamp", "1 hour").alias("w")).agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("words"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double").alias("words"))
     return est.select(F.col("w.start").alias("hour"), "words")
 
 

@@ -114,3 +114,11 @@ def test_append_to_database_twice(spark, scratch):
     assert len(rows) == 8 and rows.count(("North", 2)) == 2
     assert {r.accesse_date for r in back.collect()} == {day}
     assert spark.read.parquet(f"{scratch}/rej").count() == 1
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_reject_tables_sql(spark, root, scale):
+    tables = f"{root}/{scale}"
+    con = duck(tables)
+    assert_same(geoip.access_log_rejects(spark, tables), con, geoip.ACCESS_LOG_REJECTS_SQL)
+    assert_same(geoip.ip_rule_rejects(spark, tables), con, geoip.IP_RULE_REJECTS_SQL)

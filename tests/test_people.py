@@ -104,3 +104,9 @@ def test_upsert_merges_and_rerun_is_stable(spark, scratch):
     again = {r.id: (r.age, r.face_value) for r in people.people_upsert(spark, t2, target).collect()}
     assert again == second
     assert [f for f in sorted(os.listdir(target)) if f.startswith("version=")] == ["version=1", "version=2", "version=3"]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_people_rejects_sql(spark, root, scale):
+    tables = f"{root}/{scale}"
+    assert_same(people.people_line_rejects(spark, tables), duck(tables), people.PEOPLE_LINE_REJECTS_SQL)

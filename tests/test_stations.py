@@ -88,3 +88,38 @@ def test_run_top_stations_writes_table_and_quarantine(spark, scratch):
     # three phones with two known stations each, u4 and u6 with one
     assert out.count() == 8
     assert spark.read.parquet(f"{scratch}/out/rejects").where(F.col("reason") == "empty").count() == 1
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_nested_and_site_rejects_sql(spark, root, scale):
+    tables = f"{root}/{scale}"
+    con = duck(tables)
+    assert_same(stations.top_stations_nested(spark, tables), con, stations.TOP_STATIONS_NESTED_SQL)
+    assert_same(stations.cell_site_rejects(spark, tables), con, stations.CELL_SITE_REJECTS_SQL)
+
+
+def test_approximate_station_queries_within_bounds(spark, root):
+    import math
+    tables = f"{root}/sf0.01"
+    exact = {r.lac: r.phones for r in stations.signed_cell_events(spark, tables)
+             .groupBy("lac").agg(F.count_distinct("phone").alias("phones")).collect()}
+    approx = {r.lac: r.phones for r in stations.approx_station_visitors(spark, tables).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+    dwell = stations.dwell_totals(stations.signed_event_seconds(
+        spark.read.parquet(f"{tables}/cell_log.parquet")))
+    known = {r.lac for r in stations.parsed_cell_sites(spark, tables).collect()}
+    values = {}
+    for r in dwell.collect():
+        if r.lac in known:
+            values.setdefault(r.lac, []).append(r.dwell)
+    got = {r.lac: r for r in stations.approx_station_dwell_quantiles(spark, tables).collect()}
+    assert set(got) == set(values)
+    for lac, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        assert got[lac].phones == n
+        for q, v in ((0.5, got[lac].p50), (0.9, got[lac].p90)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(rk - target) for rk in ranks) <= 0.01 * n + 1e-9

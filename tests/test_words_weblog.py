@@ -100,3 +100,9 @@ def test_top_urls_per_host_writes_folders(spark, scratch):
     text = spark.read.text(f"{out}/by_host/host_key=b.example.com").collect()
     assert [r.value for r in text] == ["(b.example.com,(http://b.example.com/1,1))"]
     assert spark.read.parquet(f"{out}/rejects").count() == 2
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_url_rejects_sql(spark, root, scale):
+    tables = f"{root}/{scale}"
+    assert_same(weblog.url_log_rejects(spark, tables), duck(tables), weblog.URL_LOG_REJECTS_SQL)
