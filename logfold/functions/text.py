@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -38,6 +38,19 @@ def split_fields(c: ColumnOrName, sep: str) -> Column:
             .otherwise(F.split(trimmed, pattern, -1)))
 
 
+def with_parts(lines: DataFrame, sep: str, value: ColumnOrName = "value",
+               name: str = "parts") -> DataFrame:
+    """Add the fields of ``value`` as one array column, split once per row.
+
+    Catalyst pushes filters below projections by substituting aliases, and a
+    filter does not share common subexpressions, so a split referenced by
+    several conditions would be recomputed for each of them.  Producing the
+    array from a generator (a one-element explode) makes it a real column
+    that every later filter and projection reads instead.
+    """
+    return lines.select("*", F.explode(F.array(split_fields(value, sep))).alias(name))
+
+
 def field(fields: ColumnOrName, index: int) -> Column:
     """Field ``index`` (0-based), null when the line is too short."""
     return F.get(_col(fields), index)

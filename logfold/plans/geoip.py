@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfold.functions.netaddr import ipv4_fold, ipv4_number, is_valid_ipv4
-from logfold.functions.text import field, is_digits, split_fields
+from logfold.functions.text import field, is_digits, with_parts
 from logfold.functions.timefmt import packed_timestamp
 from logfold.operators.range_join import range_lookup
 from logfold.sources.jdbc import append_jdbc
@@ -37,12 +37,13 @@ def classify_rules(lines: DataFrame) -> DataFrame:
     Valid: at least seven fields, fields 2 and 3 only ASCII digits that fit
     64 bits, and start <= end.
     """
-    parts = split_fields("value", "|")
+    parts = F.col("parts")
     start = F.when(is_digits(field(parts, 2)), field(parts, 2).try_cast("bigint"))
     end = F.when(is_digits(field(parts, 3)), field(parts, 3).try_cast("bigint"))
     cols = [field(parts, i).alias(name) for name, i in RULE_TEXT_FIELDS.items()]
-    typed = lines.select("src_file", "line_no", start.alias("ip_start"), end.alias("ip_end"),
-                         *cols, F.size(parts).alias("_fields"))
+    typed = with_parts(lines, "|").select(
+        "src_file", "line_no", "value", start.alias("ip_start"), end.alias("ip_end"),
+        *cols, F.size(parts).alias("_fields"))
     valid = ((F.col("_fields") >= 7) & F.col("ip_start").isNotNull() & F.col("ip_end").isNotNull()
              & (F.col("ip_start") <= F.col("ip_end")))
     return typed.withColumn("valid", F.coalesce(valid, F.lit(False))).drop("_fields")
@@ -50,27 +51,26 @@ def classify_rules(lines: DataFrame) -> DataFrame:
 
 def parse_rules(lines: DataFrame) -> DataFrame:
     """Valid rules: ``line_no, ip_start, ip_end`` and the region text fields."""
-    return classify_rules(lines).where("valid").drop("valid", "src_file")
+    return classify_rules(lines).where("valid").drop("valid", "src_file", "value")
 
 
 def rule_rejects(lines: DataFrame) -> DataFrame:
     """Malformed rule lines, for a quarantine table."""
-    return (classify_rules(lines).where(~F.col("valid"))
-            .join(lines, ["src_file", "line_no"]).select("src_file", "line_no", "value"))
+    return classify_rules(lines).where(~F.col("valid")).select("src_file", "line_no", "value")
 
 
 def access_addresses(lines: DataFrame) -> DataFrame:
     """``src_file, line_no, time_text, address`` of lines with a field 1."""
-    parts = split_fields("value", "|")
-    return (lines.where(F.size(parts) >= 2)
+    parts = F.col("parts")
+    return (with_parts(lines, "|").where(F.size(parts) >= 2)
                  .select("src_file", "line_no", field(parts, 0).alias("time_text"),
                          field(parts, 1).alias("address")))
 
 
 def access_rejects(lines: DataFrame) -> DataFrame:
     """Access-log lines without an address field."""
-    parts = split_fields("value", "|")
-    return lines.where(F.size(parts) < 2).select("src_file", "line_no", "value")
+    parts = F.col("parts")
+    return with_parts(lines, "|").where(F.size(parts) < 2).select("src_file", "line_no", "value")
 
 
 def lookup(points: DataFrame, rules: DataFrame, point: str = "ip_number",

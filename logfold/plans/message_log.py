@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logfold.functions.text import decode_utf8, field, is_digits, split_fields
+from logfold.functions.text import decode_utf8, field, is_digits, with_parts
 from logfold.operators.rank import with_position
 from logfold.sources.tables import read_table
 
@@ -121,10 +121,11 @@ def trade_keys(messages: DataFrame, topic: str = "trades") -> DataFrame:
     Null when the record has fewer than 27 comma-separated fields.
     """
     trades = distinct_rows(messages.where((F.col("topic") == topic) & F.col("value").isNotNull()))
-    parts = split_fields(decode_utf8("value"), ",")
+    parts = F.col("parts")
     key = F.when(F.size(parts) >= 27,
                  F.concat(F.substring(field(parts, 0), 1, 10), F.lit("-"), field(parts, 26)))
-    return trades.select("topic", "partition", "offset", key.alias("prefix_key"))
+    return (with_parts(trades, ",", decode_utf8("value"))
+            .select("topic", "partition", "offset", key.alias("prefix_key")))
 
 # ------------------------------------------------------------ path jobs
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logfold.functions.text import field, is_digits, split_fields, strip_cr
+from logfold.functions.text import field, is_digits, strip_cr, with_parts
 from logfold.functions.timefmt import packed_date, packed_epoch_seconds
 from logfold.operators.aggregate import nest_ranked
 from logfold.operators.rank import top_k_per_group
@@ -34,12 +34,13 @@ def classify_events(lines: DataFrame) -> DataFrame:
     Reasons: ``empty`` (nothing after dropping one trailing CR), ``short``
     (fewer than four fields) and ``bad_time`` (field 1 not all ASCII digits).
     """
-    v = strip_cr("value")
-    parts = split_fields(v, ",")
-    reason = (F.when(v == "", F.lit("empty"))
+    split = with_parts(lines, ",", strip_cr("value"))
+    parts = F.col("parts")
+    empty = (F.size(parts) == 1) & (field(parts, 0) == "")
+    reason = (F.when(empty, F.lit("empty"))
                .when(F.size(parts) < 4, F.lit("short"))
                .when(~is_digits(field(parts, 1)), F.lit("bad_time")))
-    return lines.select("src_file", "line_no", "value",
+    return split.select("src_file", "line_no", "value",
                         field(parts, 0).alias("phone"),
                         field(parts, 1).alias("time_text"),
                         field(parts, 2).alias("lac"),
@@ -79,8 +80,9 @@ def signed_event_seconds(lines: DataFrame, enter_flag: str = "1") -> DataFrame:
 
 def site_lines(lines: DataFrame) -> DataFrame:
     """Station lines with ``lac, lon, lat`` as written, plus a reject flag."""
-    parts = split_fields(strip_cr("value"), ",")
-    return lines.select("src_file", "line_no", "value",
+    parts = F.col("parts")
+    return with_parts(lines, ",", strip_cr("value")).select(
+                        "src_file", "line_no", "value",
                         field(parts, 0).alias("lac"), field(parts, 1).alias("lon"),
                         field(parts, 2).alias("lat"),
                         (F.size(parts) >= 3).alias("usable"))
@@ -253,17 +255,21 @@ def approx_station_dwell_quantiles(spark: SparkSession, tables_dir: str,
 def late_cell_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid lines by event date and days until their arrival folder's date.
 
-    Files land as ``lac/<yyyy-MM-dd arrival date>/...``.
+    Files land as ``lac/<yyyy-MM-dd arrival date>/...``.  Lines are counted
+    per (file, event day text) first, so dates are parsed once per group
+    rather than once per line.
     """
     ev = classify_events(_lines(spark, tables_dir, "cell_log")).where(F.col("reason").isNull())
+    per_file_day = ev.groupBy("src_file", F.substring("time_text", 1, 8).alias("day_text")).agg(
+        F.count(F.lit(1)).alias("n"))
     arrival = F.try_to_date(F.regexp_extract("src_file", r"(?:^|/)lac/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1),
                             "yyyy-MM-dd")
-    event_date = packed_date("time_text")
-    dated = ev.select(event_date.alias("event_date"), arrival.alias("arrival"))
+    dated = per_file_day.select(packed_date("day_text").alias("event_date"),
+                                arrival.alias("arrival"), "n")
     return (dated.where(F.col("event_date").isNotNull() & F.col("arrival").isNotNull())
             .groupBy("event_date",
                      F.datediff("arrival", "event_date").cast("int").alias("lag_days"))
-            .agg(F.count(F.lit(1)).alias("lines")))
+            .agg(F.sum("n").alias("lines")))
 
 # ------------------------------------------------------ jobs with output
 

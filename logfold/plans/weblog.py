@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logfold.functions.text import field, split_fields
+from logfold.functions.text import field, with_parts
 from logfold.functions.timefmt import packed_epoch_seconds
 from logfold.functions.urls import ascii_lower, url_host
 from logfold.operators.aggregate import count_by
@@ -22,16 +22,17 @@ from logfold.sources.tables import read_table
 
 def request_urls(lines: DataFrame) -> DataFrame:
     """``url`` of every line that has a field 1 (the empty URL included)."""
-    parts = split_fields("value", "\t")
-    return lines.where(F.size(parts) >= 2).select(field(parts, 1).alias("url"))
+    parts = F.col("parts")
+    return (with_parts(lines, "\t").where(F.size(parts) >= 2)
+            .select(field(parts, 1).alias("url")))
 
 
 def url_rejects(lines: DataFrame) -> DataFrame:
     """Lines without a URL field or without a host, with the reason."""
-    parts = split_fields("value", "\t")
+    parts = F.col("parts")
     host = url_host(field(parts, 1))
     reason = F.when(F.size(parts) < 2, F.lit("no_url")).when(host.isNull(), F.lit("no_host"))
-    return (lines.select("src_file", "line_no", "value", reason.alias("reason"))
+    return (with_parts(lines, "\t").select("src_file", "line_no", "value", reason.alias("reason"))
                  .where(F.col("reason").isNotNull()))
 
 
@@ -88,8 +89,8 @@ def top_urls_per_host(spark: SparkSession, tables_dir: str, k: int = 2) -> DataF
 
 def daily_top_urls_per_host(spark: SparkSession, tables_dir: str, k: int = 2) -> DataFrame:
     """The ``k`` most requested URLs of each host on each UTC day."""
-    lines = _log(spark, tables_dir)
-    parts = split_fields("value", "\t")
+    lines = with_parts(_log(spark, tables_dir), "\t")
+    parts = F.col("parts")
     time_text = field(parts, 0)
     day = F.when(packed_epoch_seconds(time_text).isNotNull(),
                  F.try_to_date(F.substring(time_text, 1, 8), "yyyyMMdd"))
