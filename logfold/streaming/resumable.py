@@ -66,9 +66,17 @@ def batch_ledger(batched: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp"))
 
 
-def _overwrite_batches(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("batch_id").parquet(path))
+def _overwrite_run(df: DataFrame, path: str, first_batch: int) -> None:
+    """Write one run's rows into ``first_batch=<n>/``, replacing that run only.
+
+    A run covers consecutive batches; its folder is named by its first
+    batch id, which a replay recomputes identically from the stored
+    position, so a replayed run replaces its own output.  Rows keep their
+    ``batch_id`` column: folders grow with runs, not with batches.
+    """
+    (df.withColumn("first_batch", F.lit(first_batch))
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy("first_batch").parquet(path))
 
 
 def run_paced_word_count(spark: SparkSession, messages: DataFrame, commits: DataFrame,
@@ -94,22 +102,22 @@ def run_paced_word_count(spark: SparkSession, messages: DataFrame, commits: Data
     else:
         positions = stored.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
 
-    batched = plan_batches(topic_msgs, origin, positions, per_batch)
-    if max_batches is not None:
+    batched = plan_batches(topic_msgs, origin, positions, per_batch).persist()
+    try:
         first = batched.agg(F.min("batch_id")).first()[0]
-        if first is not None:
+        if first is None:  # nothing left to consume: every batch would be empty
+            return word_totals(spark, output_path)
+        if max_batches is not None:
             batched = batched.where(F.col("batch_id") < first + max_batches)
-    batched = batched.persist()
-    try:
         words = batched.select("batch_id", F.explode(tokens(decode_utf8("value"))).alias("word"))
-        _overwrite_batches(words.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("count")),
-                           output_path)
+        counts = words.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("count"))
+        _overwrite_run(counts, output_path, first)
         ledger = batch_ledger(batched)
-        _overwrite_batches(ledger, f"{checkpoint}/ledger")
+        _overwrite_run(ledger, f"{checkpoint}/ledger", first)
         # The group's position after each batch: the end of that batch's range.
         after = ledger.select("batch_id", F.lit(group).alias("group_id"), "topic", "partition",
                               F.col("until_offset").alias("next_offset"))
-        _overwrite_batches(after, f"{checkpoint}/positions")
+        _overwrite_run(after, f"{checkpoint}/positions", first)
     finally:
         batched.unpersist()
     return word_totals(spark, output_path)
