@@ -51,3 +51,8 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def preview(df: DataFrame, n: int = 20, truncate: bool = False) -> None:
+    """Print the first ``n`` rows; only those rows reach the driver."""
+    df.limit(n).show(n, truncate=truncate)

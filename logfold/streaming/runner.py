@@ -100,3 +100,14 @@ def all_batches(spark: SparkSession, output_path: str, schema: str) -> DataFrame
     if batches is None:
         return spark.createDataFrame([], schema + ", batch_id bigint")
     return batches
+
+
+def print_stream(stream: DataFrame, checkpoint: str, n: int = 10, output_mode: str = "append",
+                 processing_time: str | None = "5 seconds") -> StreamingQuery:
+    """Print the first ``n`` rows of every batch to the console."""
+    writer = (stream.writeStream.format("console").option("numRows", str(n))
+              .option("truncate", "false").option("checkpointLocation", checkpoint)
+              .outputMode(output_mode))
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()

@@ -105,6 +105,43 @@ def interval_counts(words: DataFrame, seconds: int = 5) -> DataFrame:
         F.count(F.lit(1)).alias("count"))
     return counts.select(F.col("w.start").alias("window_start"), "word", "count")
 
+def count_per_batch(stream: DataFrame, keys: list[str], checkpoint: str, output_path: str,
+                    available_now: bool = True, processing_time: str | None = "5 seconds"):
+    """Counts within each arrival batch, nothing carried over, keyed by batch id.
+
+    The aggregation runs inside ``foreachBatch`` on each batch alone, so no
+    state is kept; a replayed batch overwrites its own folder.
+    """
+    def per_batch(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+
+    return runner.start(stream, checkpoint, "append",
+                        process=runner.batch_writer(output_path, transform=per_batch),
+                        available_now=available_now, processing_time=processing_time)
+
+
+def stream_word_count(lines: DataFrame, mode: str, checkpoint: str, output_path: str,
+                      line: str = "line", available_now: bool = True,
+                      processing_time: str | None = "5 seconds", length: int = 15, slide: int = 10):
+    """Word counts of a line stream: ``per_batch``, ``running`` or ``sliding``.
+
+    ``running`` emits every word each batch (complete mode); ``sliding``
+    needs a ``timestamp`` column and counts the last ``length`` seconds
+    every ``slide`` seconds.
+    """
+    if mode == "per_batch":
+        words = line_tokens(lines, line, keep=())
+        return count_per_batch(words, ["word"], checkpoint, output_path, available_now,
+                               processing_time)
+    if mode == "running":
+        result, output_mode = running_counts(line_tokens(lines, line, keep=())), "complete"
+    elif mode == "sliding":
+        result, output_mode = sliding_counts(line_tokens(lines, line), length, slide), "complete"
+    else:
+        raise ValueError("mode must be 'per_batch', 'running' or 'sliding'")
+    return runner.start(result, checkpoint, output_mode, process=runner.batch_writer(output_path),
+                        available_now=available_now, processing_time=processing_time)
+
 # ------------------------------------------------------- table replays
 
 

@@ -234,3 +234,19 @@ def test_paced_batches_cover_topic(spark, root):
     b = resumable.paced_message_batches(spark, tables)
     assert b.agg(F.sum("messages")).first()[0] == len(topic_messages(tables))
     assert b.where(F.col("messages") > 10).count() == 0
+
+
+def test_per_batch_counts_carry_nothing_over(spark, scratch):
+    landing = f"{scratch}/landing"
+    for i, text in enumerate(["a b a", "b c", "a", "c c"]):
+        spark.createDataFrame([(text,)], "line string").coalesce(1).write.parquet(f"{landing}/b{i}")
+    schema = spark.createDataFrame([], "line string").schema
+    stream = landing_stream(spark, landing + "/*", schema, max_files_per_trigger=1)
+    out = f"{scratch}/out"
+    runner.run_until_done(word_streams.stream_word_count(stream, "per_batch", f"{scratch}/ckpt", out))
+    got = {}
+    for r in runner.all_batches(spark, out, "word string, count bigint").collect():
+        got.setdefault(r.batch_id, {})[r.word] = r["count"]
+    assert got == {0: {"a": 2, "b": 1}, 1: {"b": 1, "c": 1}, 2: {"a": 1}, 3: {"c": 2}}
+    with pytest.raises(ValueError):
+        word_streams.stream_word_count(stream, "hourly", f"{scratch}/c2", out)
