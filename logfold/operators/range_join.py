@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest bucketed range table that is broadcast; beyond it the lookup is a
-# shuffled hash join on the bucket, with adaptive skew handling for hot
-# buckets.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest bucketed range table that is broadcast (rows of two longs and a few
+# short text fields, well under 100 MB); beyond it the lookup is a shuffled
+# join on the bucket, with adaptive skew handling for hot buckets.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def bucket_ranges(ranges: DataFrame, start: str, end: str, bits: int = 16,

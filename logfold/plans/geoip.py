@@ -23,6 +23,7 @@ from logfold.functions.text import field, is_digits, with_parts
 from logfold.functions.timefmt import packed_timestamp
 from logfold.operators.range_join import range_lookup
 from logfold.sources.jdbc import append_jdbc
+from logfold.sources.sinks import write_with_quarantine
 from logfold.sources.tables import read_table
 
 RULE_TEXT_FIELDS = {"continent": 4, "country": 5, "province": 6, "city": 7,
@@ -180,6 +181,14 @@ def ip_rule_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return malformed.unionByName(overlaps)
 
 
+def run_parsed_ip_rules(spark: SparkSession, tables_dir: str, output_path: str,
+                        rejects_path: str) -> DataFrame:
+    """Write the typed rule table and the malformed rule lines."""
+    write_with_quarantine(parsed_ip_rules(spark, tables_dir), ip_rule_rejects(spark, tables_dir),
+                          output_path, rejects_path)
+    return spark.read.parquet(output_path)
+
+
 def run_requests_by_province(spark: SparkSession, tables_dir: str, jdbc_url: str,
                              table: str = "local_info", load_date: datetime.date | None = None,
                              properties: dict[str, str] | None = None,

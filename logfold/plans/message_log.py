@@ -202,6 +202,19 @@ def trade_key_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keys.where(F.col("prefix_key").isNull()).agg(F.count(F.lit(1)).alias("rejected"))
 
 
+def run_trade_counts_by_prefix(spark: SparkSession, tables_dir: str, output_path: str,
+                              rejects_path: str) -> DataFrame:
+    """Write trades per key, and the number of trades without a key apart."""
+    trade_key_rejects(spark, tables_dir).write.mode("overwrite").parquet(rejects_path)
+    trade_counts_by_prefix(spark, tables_dir).write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
+def run_latest_commits(spark: SparkSession, tables_dir: str, positions_path: str) -> DataFrame:
+    """Merge the commit log into the positions table at ``positions_path``."""
+    return merge_positions(spark, positions_path, _commits(spark, tables_dir))
+
+
 def agent_bodies(events: DataFrame) -> DataFrame:
     """``ts_ms, host, text`` of log-agent events; a bad or missing time is null."""
     ts = F.try_element_at("headers", F.lit("timestamp"))

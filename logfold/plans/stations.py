@@ -22,7 +22,7 @@ from logfold.functions.text import field, is_digits, strip_cr, with_parts
 from logfold.functions.timefmt import packed_date, packed_epoch_seconds
 from logfold.operators.aggregate import nest_ranked
 from logfold.operators.rank import top_k_per_group
-from logfold.sources.sinks import write_table
+from logfold.sources.sinks import write_table, write_with_quarantine
 from logfold.sources.tables import read_table
 
 # ---------------------------------------------------------------- parsing
@@ -286,6 +286,26 @@ def run_top_stations(spark: SparkSession, tables_dir: str, output_dir: str, k: i
     write_table(result, f"{output_dir}/top_stations")
     return spark.read.parquet(f"{output_dir}/top_stations")
 
+def run_with_rejects(spark: SparkSession, tables_dir: str, job, output_path: str,
+                     rejects_path: str) -> DataFrame:
+    """Run a station query and write its result and the rejected event lines.
+
+    ``job`` is any query of this module taking ``(spark, tables_dir)``, for
+    example ``signed_cell_events`` or ``dwell_by_phone_station``.
+    """
+    write_with_quarantine(job(spark, tables_dir), cell_log_rejects(spark, tables_dir),
+                          output_path, rejects_path)
+    return spark.read.parquet(output_path)
+
+
+def run_parsed_cell_sites(spark: SparkSession, tables_dir: str, output_path: str,
+                          rejects_path: str) -> DataFrame:
+    """Write the typed station table and its short lines."""
+    write_with_quarantine(parsed_cell_sites(spark, tables_dir), cell_site_rejects(spark, tables_dir),
+                          output_path, rejects_path)
+    return spark.read.parquet(output_path)
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 # Independent statements of what the station queries return, written for
 # DuckDB over the raw line tables registered as views.  Tests compare the

@@ -56,3 +56,10 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
 def preview(df: DataFrame, n: int = 20, truncate: bool = False) -> None:
     """Print the first ``n`` rows; only those rows reach the driver."""
     df.limit(n).show(n, truncate=truncate)
+
+
+def write_with_quarantine(result: DataFrame, rejects: DataFrame, output_path: str,
+                          rejects_path: str, mode: str = "overwrite") -> None:
+    """Write a job's result and its rejected input lines as two Parquet tables."""
+    rejects.write.mode(mode).parquet(rejects_path)
+    result.write.mode(mode).parquet(output_path)

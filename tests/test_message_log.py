@@ -112,3 +112,19 @@ def test_positions_merge_never_goes_back(spark, scratch):
     merged = ml.merge_positions(spark, target, spark.createDataFrame([("g", "t", 0, 70, t0),
                                                                       ("g", "t", 1, 5, t0)], schema))
     assert sorted((r.partition, r.next_offset) for r in merged.collect()) == [(0, 50), (1, 5)]
+
+
+def test_trade_counts_job_counts_rejects_apart(spark, root, scratch):
+    tables = f"{root}/odd"
+    out = ml.run_trade_counts_by_prefix(spark, tables, f"{scratch}/counts", f"{scratch}/rej")
+    keys = ml.trade_prefix_keys(spark, tables)
+    assert spark.read.parquet(f"{scratch}/rej").first().rejected == keys.where("prefix_key IS NULL").count()
+    assert out.agg({"trades": "sum"}).first()[0] == keys.where("prefix_key IS NOT NULL").count()
+
+
+def test_positions_table_from_commit_log(spark, root, scratch):
+    tables = f"{root}/odd"
+    target = f"{scratch}/positions"
+    first = sorted(tuple(r) for r in ml.run_latest_commits(spark, tables, target).collect())
+    again = sorted(tuple(r) for r in ml.run_latest_commits(spark, tables, target).collect())
+    assert first == again == sorted(tuple(r) for r in ml.latest_commits(spark, tables).collect())

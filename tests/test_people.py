@@ -110,3 +110,10 @@ def test_upsert_merges_and_rerun_is_stable(spark, scratch):
 def test_people_rejects_sql(spark, root, scale):
     tables = f"{root}/{scale}"
     assert_same(people.people_line_rejects(spark, tables), duck(tables), people.PEOPLE_LINE_REJECTS_SQL)
+
+
+def test_typed_job_writes_result_and_quarantine(spark, scratch):
+    t = _tables(spark, f"{scratch}/in")
+    out = people.run_people_typed(spark, t, f"{scratch}/typed", f"{scratch}/rej")
+    assert out.count() == 5
+    assert {r.line_no: r.reason for r in spark.read.parquet(f"{scratch}/rej").collect()} == {5: "short", 6: "bad_age"}

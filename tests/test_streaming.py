@@ -250,3 +250,29 @@ def test_per_batch_counts_carry_nothing_over(spark, scratch):
     assert got == {0: {"a": 2, "b": 1}, 1: {"b": 1, "c": 1}, 2: {"a": 1}, 3: {"c": 2}}
     with pytest.raises(ValueError):
         word_streams.stream_word_count(stream, "hourly", f"{scratch}/c2", out)
+
+
+def test_url_and_province_streams_restart(spark, root, scratch):
+    import shutil
+    tables = f"{root}/odd"
+    rules = geoip.parse_rules(spark.read.parquet(f"{tables}/ip_rules.parquet"))
+    for name in ("url_log", "access_log"):
+        src = f"{tables}/{name}.parquet"
+        staged, landing = f"{scratch}/{name}/staged", f"{scratch}/{name}/landing"
+        _land(spark, src, staged, 3)
+        schema = spark.read.parquet(src).schema
+        ckpt, out = f"{scratch}/{name}/ckpt", f"{scratch}/{name}/out"
+        for i in range(3):
+            shutil.copytree(f"{staged}/file-{i:03d}", f"{landing}/file-{i:03d}")
+            lines = landing_stream(spark, landing + "/*", schema, max_files_per_trigger=1)
+            if name == "url_log":
+                log_streams.run_top_urls(lines, ckpt, out)
+            else:
+                log_streams.run_requests_by_province(lines, rules, ckpt, out)
+        if name == "url_log":
+            got = runner.latest_batch(spark, out, "host string, url string, count bigint, rank int")
+            want = weblog.top_urls_per_host(spark, tables)
+        else:
+            got = runner.latest_batch(spark, out, "location string, counts bigint")
+            want = geoip.requests_by_province(spark, tables)
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
