@@ -31,3 +31,19 @@ def run_sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return spark.sql(query)
+
+
+def join_dimension(facts: DataFrame, dim: DataFrame, on: list[str] | str) -> DataFrame:
+    """Inner equi-join of facts to a dimension table.
+
+    Facts without a match drop out and a key listed twice in the dimension
+    repeats its facts.  Spark broadcasts the dimension when its measured
+    size is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both
+    sides otherwise.
+    """
+    return facts.join(dim, on, "inner")
+
+
+def with_load_date(df: DataFrame, as_of=None, name: str = "accesse_date") -> DataFrame:
+    """Stamp rows with the date of the load (``as_of`` for repeatable output)."""
+    return df.withColumn(name, F.lit(as_of) if as_of is not None else F.current_date())

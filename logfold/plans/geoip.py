@@ -22,6 +22,7 @@ from logfold.functions.netaddr import ipv4_fold, ipv4_number, is_valid_ipv4
 from logfold.functions.text import field, is_digits, with_parts
 from logfold.functions.timefmt import packed_timestamp
 from logfold.operators.range_join import range_lookup
+from logfold.operators.relational import with_load_date
 from logfold.sources.jdbc import append_jdbc
 from logfold.sources.sinks import write_with_quarantine
 from logfold.sources.tables import read_table
@@ -203,8 +204,7 @@ def run_requests_by_province(spark: SparkSession, tables_dir: str, jdbc_url: str
     if rejects_path:
         access_rejects(lines).write.mode("overwrite").parquet(rejects_path)
     counts = count_by_region(access_addresses(lines), _rules(spark, tables_dir))
-    stamp = F.lit(load_date) if load_date else F.current_date()
-    rows = counts.select("location", "counts", stamp.alias("accesse_date"))
+    rows = with_load_date(counts.select("location", "counts"), load_date)
     append_jdbc(rows, jdbc_url, table, properties)
     return counts
 

@@ -85,3 +85,20 @@ def read_delimited(lines: DataFrame, sep: str, fields: dict[str, tuple[int, T.Da
     return lines.select(*[F.col(k) for k in keep],
                         *[_typed(field(parts, i), t, strict, name).alias(name)
                           for name, (i, t) in fields.items()])
+
+
+def cast_fields(df: DataFrame, types: dict[str, T.DataType], strict: bool = True) -> DataFrame:
+    """Cast text columns to numbers; a bad value fails the job when ``strict``.
+
+    Integers accept only an optionally signed run of ASCII digits; with
+    ``strict=False`` bad values become null.
+    """
+    return df.select(*[_typed(F.col(c), types[c], strict, c).alias(c) if c in types else F.col(c)
+                       for c in df.columns])
+
+
+def read_delimited_file(spark, path: str, sep: str, fields: dict[str, tuple[int, T.DataType]],
+                        strict: bool = True) -> DataFrame:
+    """Read a text file or folder and pick typed fields by position."""
+    from logfold.sources.tables import read_lines
+    return read_delimited(read_lines(spark, path), sep, fields, strict=strict)

@@ -31,3 +31,32 @@ def test_tuple_text_nesting(spark):
     row = df.select(tuple_text("host", tuple_text("url", "count")).alias("t")).first()
     assert row.t == "(h,(u,3))"
     assert df.select(tuple_text(F.lit(None).cast("string")).alias("t")).first().t == "(null)"
+
+
+def test_cast_fields_and_delimited_file(spark, scratch):
+    import pytest
+    from pyspark.sql import types as T
+
+    from logfold.sources.delimited import cast_fields, read_delimited_file
+    df = spark.createDataFrame([("1", "x"), (" 2", "y"), ("+3", "z")], "a string, b string")
+    lenient = cast_fields(df, {"a": T.IntegerType()}, strict=False)
+    assert [r.a for r in lenient.collect()] == [1, None, 3]
+    with pytest.raises(Exception):
+        cast_fields(df, {"a": T.IntegerType()}).collect()
+    path = f"{scratch}/lines.txt"
+    with open(path, "w") as f:
+        f.write("x|x|10|20|x|x|North\nx|x|30|40|x|x|South|extra\n")
+    got = read_delimited_file(spark, path, "|", {"start": (2, T.LongType()), "province": (6, T.StringType())})
+    assert sorted(tuple(r) for r in got.collect()) == [(10, "North"), (30, "South")]
+
+
+def test_join_dimension_and_load_date(spark):
+    import datetime
+
+    from logfold.operators.relational import join_dimension, with_load_date
+    facts = spark.createDataFrame([("A", 1), ("B", 2), ("X", 3)], "lac string, v int")
+    dim = spark.createDataFrame([("A", "1.0"), ("B", "2.0"), ("B", "2.5")], "lac string, lon string")
+    assert sorted(tuple(r) for r in join_dimension(facts, dim, "lac").collect()) == [
+        ("A", 1, "1.0"), ("B", 2, "2.0"), ("B", 2, "2.5")]
+    day = datetime.date(2024, 3, 1)
+    assert with_load_date(facts, day).first().accesse_date == day
