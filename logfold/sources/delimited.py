@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logfold.functions.text import field, is_integer_text, split_fields
+from logfold.functions.text import field, is_integer_text, with_parts
 
 _PY_TO_SPARK = {int: T.IntegerType(), str: T.StringType(), float: T.DoubleType(),
                 bool: T.BooleanType()}
@@ -45,11 +45,11 @@ def with_schema(lines: DataFrame, schema: T.StructType, sep: str = " ",
                 value_col: str = "value", strict: bool = True,
                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Field ``i`` of each line becomes column ``schema[i]``, cast to its type."""
-    parts = split_fields(value_col, sep)
+    parts = F.col("_parts")
     cols = [F.col(k) for k in keep]
     for i, f in enumerate(schema.fields):
         cols.append(_typed(field(parts, i), f.dataType, strict, f.name).alias(f.name))
-    return lines.select(*cols)
+    return with_parts(lines, sep, value_col, "_parts").select(*cols)
 
 
 def schema_of_record(record_class: type) -> T.StructType:
@@ -72,19 +72,19 @@ def as_records(lines: DataFrame, record_class: type, sep: str = " ",
 def with_names(lines: DataFrame, names: list[str], sep: str = " ",
                value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Fields ``0..len(names)-1`` as text columns, null when missing."""
-    parts = split_fields(value_col, sep)
-    return lines.select(*[F.col(k) for k in keep],
-                        *[field(parts, i).alias(n) for i, n in enumerate(names)])
+    parts = F.col("_parts")
+    return with_parts(lines, sep, value_col, "_parts").select(
+        *[F.col(k) for k in keep], *[field(parts, i).alias(n) for i, n in enumerate(names)])
 
 
 def read_delimited(lines: DataFrame, sep: str, fields: dict[str, tuple[int, T.DataType]],
                    value_col: str = "value", strict: bool = True,
                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Pick named fields by position: ``{"name": (index, type)}``."""
-    parts = split_fields(value_col, sep)
-    return lines.select(*[F.col(k) for k in keep],
-                        *[_typed(field(parts, i), t, strict, name).alias(name)
-                          for name, (i, t) in fields.items()])
+    parts = F.col("_parts")
+    return with_parts(lines, sep, value_col, "_parts").select(
+        *[F.col(k) for k in keep],
+        *[_typed(field(parts, i), t, strict, name).alias(name) for name, (i, t) in fields.items()])
 
 
 def cast_fields(df: DataFrame, types: dict[str, T.DataType], strict: bool = True) -> DataFrame:
