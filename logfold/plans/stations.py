@@ -61,7 +61,7 @@ def signed_events(lines: DataFrame, enter_flag: str = "1") -> DataFrame:
     ``+time`` otherwise.
     """
     ev = classify_events(lines).where(F.col("reason").isNull())
-    time = F.col("time_text").cast("bigint")
+    time = F.col("time_text").try_cast("bigint")
     enter = F.col("flag") == enter_flag
     return ev.select("src_file", "line_no", "phone", "lac",
                      time.alias("time"), enter.alias("enter"),

@@ -25,7 +25,7 @@ from logfold.streaming import runner
 def running_dwell(lines: DataFrame, enter_flag: str = "1") -> DataFrame:
     """Running signed dwell per (phone, station) of a stream of event lines."""
     ev = classify_events(lines).where(F.col("reason").isNull())
-    time = F.col("time_text").cast("bigint")
+    time = F.col("time_text").try_cast("bigint")
     signed = F.when(F.col("flag") == enter_flag, -time).otherwise(time)
     return ev.groupBy("phone", "lac").agg(F.sum(signed).alias("dwell"))
 
