@@ -10,7 +10,7 @@ final result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfold.functions.text import decode_utf8, is_digits, tokens
@@ -78,10 +78,15 @@ def window_totals(words: DataFrame, length: int = 15, slide: int = 10) -> DataFr
 
 
 def with_window_share(counts: DataFrame) -> DataFrame:
-    """Each word's share of its window's tokens (run on a whole-window batch)."""
-    total = F.sum("count").over(Window.partitionBy("window_start"))
-    return counts.select("window_start", "word", "count",
-                         (F.col("count") / total).alias("share"))
+    """Each word's share of its window's tokens (run on a whole-window batch).
+
+    Window totals are a combinable sum joined back on the window, so a
+    window holding most of the words is not gathered into one task.
+    """
+    totals = counts.groupBy("window_start").agg(F.sum("count").alias("_total"))
+    return (counts.join(totals, "window_start")
+                  .select("window_start", "word", "count",
+                          (F.col("count") / F.col("_total")).alias("share")))
 
 
 def hourly_distinct_words(words: DataFrame, lg_k: int = 14) -> DataFrame:
