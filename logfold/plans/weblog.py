@@ -101,6 +101,27 @@ def daily_top_urls_per_host(spark: SparkSession, tables_dir: str, k: int = 2) ->
     return rank_urls_per_host(counts, k, keys=("day",))
 
 
+def host_daily_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and distinct URLs per UTC day and host (host without ASCII case).
+
+    Lines need a 14-digit real UTC time in field 0 and a URL with a host.
+    Counting per (day, URL) first makes ``distinct_urls`` a row count.
+    """
+    lines = with_parts(_log(spark, tables_dir), "\t")
+    parts = F.col("parts")
+    time_text = field(parts, 0)
+    day = F.when(packed_epoch_seconds(time_text).isNotNull(),
+                 F.try_to_date(F.substring(time_text, 1, 8), "yyyyMMdd"))
+    per_url = (lines.where(F.size(parts) >= 2)
+               .select(day.alias("day"), field(parts, 1).alias("url"))
+               .where(F.col("day").isNotNull())
+               .groupBy("day", "url").agg(F.count(F.lit(1)).alias("n")))
+    with_host = (per_url.select("day", ascii_lower(url_host("url")).alias("host"), "n")
+                        .where(F.col("host").isNotNull()))
+    return with_host.groupBy("day", "host").agg(F.sum("n").alias("requests"),
+                                                F.count(F.lit(1)).alias("distinct_urls"))
+
+
 def url_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Web-log lines without a URL field (``no_url``) or a host (``no_host``)."""
     return url_rejects(_log(spark, tables_dir))
@@ -189,3 +210,13 @@ SELECT src_file, line_no, value, reason FROM (
         FROM url_log))
 WHERE reason IS NOT NULL
 """
+
+HOST_DAILY_REQUESTS_SQL = URL_LOG_SQL_CTE + r"""
+SELECT CAST(try_strptime(time_text, '%Y%m%d%H%M%S') AS DATE) AS day,
+       translate(host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+       CAST(count(*) AS BIGINT) AS requests, CAST(count(DISTINCT url) AS BIGINT) AS distinct_urls
+FROM u
+WHERE regexp_full_match(time_text, '[0-9]{14}') AND try_strptime(time_text, '%Y%m%d%H%M%S') IS NOT NULL
+  AND host IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -16,6 +16,7 @@ ORACLES = {
     "host_request_counts": (weblog.host_request_counts, weblog.HOST_REQUEST_COUNTS_SQL),
     "top_urls_per_host": (weblog.top_urls_per_host, weblog.TOP_URLS_PER_HOST_SQL),
     "daily_top_urls_per_host": (weblog.daily_top_urls_per_host, weblog.DAILY_TOP_URLS_PER_HOST_SQL),
+    "host_daily_requests": (weblog.host_daily_requests, weblog.HOST_DAILY_REQUESTS_SQL),
 }
 
 
