@@ -60,3 +60,25 @@ def test_join_dimension_and_load_date(spark):
         ("A", 1, "1.0"), ("B", 2, "2.0"), ("B", 2, "2.5")]
     day = datetime.date(2024, 3, 1)
     assert with_load_date(facts, day).first().accesse_date == day
+
+
+def test_jdbc_bounds_filter_rows_not_just_split_work(spark):
+    from logfold.sources.jdbc import overwrite_jdbc, read_jdbc_range
+    url = "jdbc:derby:memory:bounds_check;create=true"
+    overwrite_jdbc(spark.createDataFrame([(i, f"c{i}") for i in range(6)], "id int, code string"),
+                   url, "codes", column_types="code VARCHAR(20)")
+    got = read_jdbc_range(spark, url, "codes", "id", 1, 3, partitions=2)
+    assert got.rdd.getNumPartitions() == 2
+    assert sorted(r.id for r in got.collect()) == [1, 2, 3]
+
+
+def test_agent_body_decoding_replaces_bad_bytes(spark):
+    from logfold.plans.message_log import agent_bodies
+    # made-up agent events for the test: a body with an invalid byte and a bad time header
+    events = spark.createDataFrame(
+        [({"timestamp": "1709251400555", "host": "h1"}, bytes([0x61, 0xFF])),
+         ({"timestamp": "12x", "host": "h2"}, b""),
+         ({"host": "h3"}, "café".encode())],
+        "headers map<string,string>, body binary")
+    got = [tuple(r) for r in agent_bodies(events).collect()]
+    assert got == [(1709251400555, "h1", "a�"), (None, "h2", ""), (None, "h3", "café")]
