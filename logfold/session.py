@@ -21,6 +21,24 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for inputs of many terabytes on a large cluster.  Shuffle
+# partitions start high and adaptive execution coalesces them to about
+# 256 MB each; file splits are 512 MB; streaming state lives in RocksDB so
+# large per-key state (words, phone-station pairs, message keys) spills to
+# local disk instead of the JVM heap, with changelog checkpoints to keep
+# each batch's commit small.
+LARGE_INPUT_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "logfold",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the library defaults.

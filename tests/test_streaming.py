@@ -276,3 +276,23 @@ def test_url_and_province_streams_restart(spark, root, scratch):
             got = runner.latest_batch(spark, out, "location string, counts bigint")
             want = geoip.requests_by_province(spark, tables)
         assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_running_counts_with_rocksdb_state(spark, scratch):
+    """The large-input state store keeps the same running totals."""
+    from logfold.session import LARGE_INPUT_CONF
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, LARGE_INPUT_CONF[key])
+    try:
+        landing = f"{scratch}/landing"
+        for i, text in enumerate(["a b a", "b c"]):
+            spark.createDataFrame([(text,)], "line string").coalesce(1).write.parquet(f"{landing}/b{i}")
+        schema = spark.createDataFrame([], "line string").schema
+        stream = landing_stream(spark, landing + "/*", schema, max_files_per_trigger=1)
+        out = f"{scratch}/out"
+        runner.run_until_done(word_streams.stream_word_count(stream, "running", f"{scratch}/ckpt", out))
+        got = {r.word: r["count"] for r in runner.latest_batch(spark, out, "word string, count bigint").collect()}
+        assert got == {"a": 2, "b": 2, "c": 1}
+    finally:
+        spark.conf.set(key, before)
