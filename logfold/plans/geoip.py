@@ -202,7 +202,7 @@ def run_requests_by_province(spark: SparkSession, tables_dir: str, jdbc_url: str
     """
     lines = read_table(spark, tables_dir, "access_log")
     if rejects_path:
-        access_rejects(lines).write.mode("overwrite").parquet(rejects_path)
+        access_rejects(lines).write.parquet(rejects_path)
     counts = count_by_region(access_addresses(lines), _rules(spark, tables_dir))
     rows = with_load_date(counts.select("location", "counts"), load_date)
     append_jdbc(rows, jdbc_url, table, properties)

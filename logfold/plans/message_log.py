@@ -205,8 +205,8 @@ def trade_key_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_trade_counts_by_prefix(spark: SparkSession, tables_dir: str, output_path: str,
                               rejects_path: str) -> DataFrame:
     """Write trades per key, and the number of trades without a key apart."""
-    trade_key_rejects(spark, tables_dir).write.mode("overwrite").parquet(rejects_path)
-    trade_counts_by_prefix(spark, tables_dir).write.mode("overwrite").parquet(output_path)
+    trade_key_rejects(spark, tables_dir).write.parquet(rejects_path)
+    trade_counts_by_prefix(spark, tables_dir).write.parquet(output_path)
     return spark.read.parquet(output_path)
 
 

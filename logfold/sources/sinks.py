@@ -1,7 +1,7 @@
 """Writers: tuple text, one folder per key, JSON Lines and tables.
 
-Writers that must not clobber earlier output use mode ``errorifexists``;
-Spark then fails before any task runs when the folder exists.
+Writers default to mode ``errorifexists``: Spark fails before any task runs
+when the folder exists, so no existing output is ever replaced.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).json(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
     """Parquet table, optionally partitioned into folders by columns."""
     writer = df.write.mode(mode)
@@ -59,7 +59,7 @@ def preview(df: DataFrame, n: int = 20, truncate: bool = False) -> None:
 
 
 def write_with_quarantine(result: DataFrame, rejects: DataFrame, output_path: str,
-                          rejects_path: str, mode: str = "overwrite") -> None:
+                          rejects_path: str, mode: str = "errorifexists") -> None:
     """Write a job's result and its rejected input lines as two Parquet tables."""
     rejects.write.mode(mode).parquet(rejects_path)
     result.write.mode(mode).parquet(output_path)

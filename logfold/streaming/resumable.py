@@ -40,6 +40,10 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def _committed(spark: SparkSession, path: str) -> DataFrame | None:
+    return runner.read_committed(spark, path, ["first_batch"])
+
+
 def plan_batches(messages: DataFrame, origin: DataFrame, positions: DataFrame,
                  per_batch: int) -> DataFrame:
     """Distinct messages at or after the stored position, with their batch id.
@@ -66,17 +70,16 @@ def batch_ledger(batched: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp"))
 
 
-def _overwrite_run(df: DataFrame, path: str, first_batch: int) -> None:
-    """Write one run's rows into ``first_batch=<n>/``, replacing that run only.
+def _commit_run(df: DataFrame, path: str, first_batch: int) -> None:
+    """Record one run's rows under ``first_batch=<n>``, superseding that run only.
 
-    A run covers consecutive batches; its folder is named by its first
-    batch id, which a replay recomputes identically from the stored
-    position, so a replayed run replaces its own output.  Rows keep their
-    ``batch_id`` column: folders grow with runs, not with batches.
+    A run covers consecutive batches; it is keyed by its first batch id,
+    which a replay recomputes identically from the stored position, so a
+    replayed run's commit supersedes the earlier attempt (nothing is
+    deleted).  Rows keep their ``batch_id`` column: folders grow with runs,
+    not with batches.
     """
-    (df.withColumn("first_batch", F.lit(first_batch))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("first_batch").parquet(path))
+    runner.commit_attempt(df, path, {"first_batch": first_batch})
 
 
 def run_paced_word_count(spark: SparkSession, messages: DataFrame, commits: DataFrame,
@@ -96,7 +99,7 @@ def run_paced_word_count(spark: SparkSession, messages: DataFrame, commits: Data
         start = start_offsets(ranges, latest_positions(commits), group, reset)
         start.select("topic", "partition", "start_offset").write.parquet(f"{checkpoint}/origin")
         origin = spark.read.parquet(f"{checkpoint}/origin")
-    stored = _read_or_none(spark, f"{checkpoint}/positions")
+    stored = _committed(spark, f"{checkpoint}/positions")
     if stored is None:
         positions = origin.select("topic", "partition", F.lit(None).cast("bigint").alias("next_offset"))
     else:
@@ -111,13 +114,13 @@ def run_paced_word_count(spark: SparkSession, messages: DataFrame, commits: Data
             batched = batched.where(F.col("batch_id") < first + max_batches)
         words = batched.select("batch_id", F.explode(tokens(decode_utf8("value"))).alias("word"))
         counts = words.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("count"))
-        _overwrite_run(counts, output_path, first)
+        _commit_run(counts, output_path, first)
         ledger = batch_ledger(batched)
-        _overwrite_run(ledger, f"{checkpoint}/ledger", first)
+        _commit_run(ledger, f"{checkpoint}/ledger", first)
         # The group's position after each batch: the end of that batch's range.
         after = ledger.select("batch_id", F.lit(group).alias("group_id"), "topic", "partition",
                               F.col("until_offset").alias("next_offset"))
-        _overwrite_run(after, f"{checkpoint}/positions", first)
+        _commit_run(after, f"{checkpoint}/positions", first)
     finally:
         batched.unpersist()
     return word_totals(spark, output_path)
@@ -125,7 +128,7 @@ def run_paced_word_count(spark: SparkSession, messages: DataFrame, commits: Data
 
 def word_totals(spark: SparkSession, output_path: str) -> DataFrame:
     """Counts summed over every batch written to ``output_path``."""
-    batches = _read_or_none(spark, output_path)
+    batches = _committed(spark, output_path)
     if batches is None:
         return spark.createDataFrame([], "word string, count bigint")
     return batches.groupBy("word").agg(F.sum("count").alias("count"))
@@ -156,7 +159,8 @@ def run_resumable(stream: DataFrame, process: Callable[[DataFrame, int], None],
 
     The checkpoint records each batch's source offsets before it runs and
     its completion after, so a restart replays an unfinished batch with the
-    same id; ``process`` should overwrite output keyed by that id.
+    same id; ``process`` should write output keyed by that id so that a
+    replay supersedes it (``runner.commit_attempt`` does).
     """
     def guarded(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():

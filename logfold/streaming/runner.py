@@ -1,24 +1,68 @@
 """Running stream queries with checkpoints and replay-safe outputs.
 
 Every query keeps a checkpoint, so a stopped query resumes where it left
-off.  Outputs are written per batch into ``batch_id=<n>`` folders with
-overwrite semantics: when a batch is replayed after a failure, its folder is
-replaced, so no row is lost or written twice.
+off.  Outputs are append-only: each batch is written as a new *attempt*
+folder (``batch_id=<n>/attempt=<id>``) and then recorded in a small commit
+log (``_commits``).  Readers take, for every batch, the latest committed
+attempt, so a batch replayed after a failure supersedes its earlier output
+without anything being deleted, and an attempt that died before its commit
+is never read.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+COMMITS = "_commits"
+
+
+def commit_attempt(df: DataFrame, output_path: str, key: dict[str, int]) -> None:
+    """Write ``df`` as a new attempt for ``key`` and record it as committed.
+
+    ``key`` names the unit being (re)written, such as ``{"batch_id": 7}``.
+    The attempt id starts with a letter so that it is never read back as a
+    number.
+    """
+    attempt = "a" + uuid.uuid4().hex
+    folder = "/".join(f"{k}={v}" for k, v in key.items())
+    df.write.mode("errorifexists").parquet(f"{output_path}/{folder}/attempt={attempt}")
+    schema = ", ".join([f"{k} bigint" for k in key] + ["attempt string", "committed_ns bigint"])
+    record = [tuple(int(v) for v in key.values()) + (attempt, time.time_ns())]
+    df.sparkSession.createDataFrame(record, schema).coalesce(1).write.mode("append") \
+        .parquet(f"{output_path}/{COMMITS}")
+
+
+def read_committed(spark: SparkSession, output_path: str, keys: list[str]) -> DataFrame | None:
+    """Rows of the latest committed attempt of every key; None before any commit."""
+    commits = _read(spark, f"{output_path}/{COMMITS}")
+    if commits is None:
+        return None
+    latest = commits.groupBy(*keys).agg(F.max_by("attempt", "committed_ns").alias("attempt"))
+    data = spark.read.parquet(output_path)
+    cast_keys = [F.col(k).cast("bigint").alias(k) for k in keys]
+    data = data.select(*[c for c in data.columns if c not in keys], *cast_keys)
+    return data.join(latest, [*keys, "attempt"]).drop("attempt")
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:  # nothing written yet
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
 
 def batch_writer(output_path: str, skip_empty: bool = True,
                  transform: Callable[[DataFrame], DataFrame] | None = None
                  ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch to its own folder."""
+    """A ``foreachBatch`` function committing each batch as a new attempt."""
     def write(batch: DataFrame, batch_id: int) -> None:
         # The batch is used twice (emptiness check, write); persist it so the
         # stateful part of the plan runs once per batch.
@@ -27,7 +71,7 @@ def batch_writer(output_path: str, skip_empty: bool = True,
             if skip_empty and batch.isEmpty():
                 return
             result = transform(batch) if transform is not None else batch
-            result.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+            commit_attempt(result, output_path, {"batch_id": batch_id})
         finally:
             batch.unpersist()
     return write
@@ -65,18 +109,13 @@ def run_until_done(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _batches(spark: SparkSession, output_path: str, schema: str | None) -> DataFrame | None:
-    try:
-        return spark.read.parquet(output_path)
-    except Exception as err:  # no batch has been written yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+def _batches(spark: SparkSession, output_path: str) -> DataFrame | None:
+    return read_committed(spark, output_path, ["batch_id"])
 
 
 def latest_batch(spark: SparkSession, output_path: str, schema: str) -> DataFrame:
-    """Rows of the newest batch folder (a complete-mode result)."""
-    batches = _batches(spark, output_path, schema)
+    """Rows of the newest committed batch (a complete-mode result)."""
+    batches = _batches(spark, output_path)
     if batches is None:
         return spark.createDataFrame([], schema)
     newest = batches.agg(F.max("batch_id")).first()[0]
@@ -84,8 +123,8 @@ def latest_batch(spark: SparkSession, output_path: str, schema: str) -> DataFram
 
 
 def latest_per_key(spark: SparkSession, output_path: str, keys: list[str], schema: str) -> DataFrame:
-    """Newest row of every key over all batches (an update-mode result)."""
-    batches = _batches(spark, output_path, schema)
+    """Newest row of every key over all committed batches (an update-mode result)."""
+    batches = _batches(spark, output_path)
     if batches is None:
         return spark.createDataFrame([], schema)
     values = [c for c in batches.columns if c not in keys and c != "batch_id"]
@@ -95,8 +134,8 @@ def latest_per_key(spark: SparkSession, output_path: str, keys: list[str], schem
 
 
 def all_batches(spark: SparkSession, output_path: str, schema: str) -> DataFrame:
-    """Every written row with its ``batch_id``."""
-    batches = _batches(spark, output_path, schema)
+    """Every committed row with its ``batch_id``."""
+    batches = _batches(spark, output_path)
     if batches is None:
         return spark.createDataFrame([], schema + ", batch_id bigint")
     return batches

@@ -115,7 +115,7 @@ def count_per_batch(stream: DataFrame, keys: list[str], checkpoint: str, output_
     """Counts within each arrival batch, nothing carried over, keyed by batch id.
 
     The aggregation runs inside ``foreachBatch`` on each batch alone, so no
-    state is kept; a replayed batch overwrites its own folder.
+    state is kept; a replayed batch's commit supersedes its earlier attempt.
     """
     def per_batch(batch: DataFrame) -> DataFrame:
         return batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))

@@ -63,9 +63,9 @@ def test_join_dimension_and_load_date(spark):
 
 
 def test_jdbc_bounds_filter_rows_not_just_split_work(spark):
-    from logfold.sources.jdbc import overwrite_jdbc, read_jdbc_range
+    from logfold.sources.jdbc import create_jdbc, read_jdbc_range
     url = "jdbc:derby:memory:bounds_check;create=true"
-    overwrite_jdbc(spark.createDataFrame([(i, f"c{i}") for i in range(6)], "id int, code string"),
+    create_jdbc(spark.createDataFrame([(i, f"c{i}") for i in range(6)], "id int, code string"),
                    url, "codes", column_types="code VARCHAR(20)")
     got = read_jdbc_range(spark, url, "codes", "id", 1, 3, partitions=2)
     assert got.rdd.getNumPartitions() == 2

@@ -296,3 +296,18 @@ def test_running_counts_with_rocksdb_state(spark, scratch):
         assert got == {"a": 2, "b": 2, "c": 1}
     finally:
         spark.conf.set(key, before)
+
+
+def test_replayed_batch_supersedes_without_deleting(spark, scratch):
+    import os
+    out = f"{scratch}/out"
+    first = spark.createDataFrame([("a", 1)], "word string, count bigint")
+    replay = spark.createDataFrame([("a", 2)], "word string, count bigint")
+    runner.commit_attempt(first, out, {"batch_id": 0})
+    runner.commit_attempt(spark.createDataFrame([("b", 5)], "word string, count bigint"), out, {"batch_id": 1})
+    runner.commit_attempt(replay, out, {"batch_id": 0})
+    # an attempt that died before its commit: data written, no commit record
+    replay.write.parquet(f"{out}/batch_id=0/attempt=aorphan")
+    rows = sorted((r.batch_id, r.word, r["count"]) for r in runner.all_batches(spark, out, "word string, count bigint").collect())
+    assert rows == [(0, "a", 2), (1, "b", 5)]
+    assert len([d for d in os.listdir(f"{out}/batch_id=0") if d.startswith("attempt=")]) == 3
