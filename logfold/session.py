@@ -56,21 +56,26 @@ def build_session(master: str | None = None, app_name: str = "logfold",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and lineage-cutting tables.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only a local-mode
-    session without that setting gets a private folder of its own, which is
-    then recorded in the session so that later calls agree.
+    The cluster names it in ``spark.checkpoint.dir`` (or the application set
+    one on its SparkContext).  Only a local-mode session with neither gets a
+    private folder of its own, which is then recorded in the session so
+    that later calls agree.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder every executor can reach")
     folder = tempfile.mkdtemp(prefix="logfold-ckpt-")
     spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    sc.setCheckpointDir(folder)
     return folder
 
 

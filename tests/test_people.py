@@ -117,3 +117,9 @@ def test_typed_job_writes_result_and_quarantine(spark, scratch):
     out = people.run_people_typed(spark, t, f"{scratch}/typed", f"{scratch}/rej")
     assert out.count() == 5
     assert {r.line_no: r.reason for r in spark.read.parquet(f"{scratch}/rej").collect()} == {5: "short", 6: "bad_age"}
+
+
+def test_positions_of_empty_input(spark):
+    from logfold.operators.rank import with_position
+    empty = spark.createDataFrame([], "v bigint")
+    assert with_position(empty, [F.col("v")]).count() == 0
