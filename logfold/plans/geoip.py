@@ -209,7 +209,7 @@ def run_requests_by_province(spark: SparkSession, tables_dir: str, jdbc_url: str
     return counts
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# -------------------------------------------- expected-result SQL (DuckDB)
 
 ACCESS_AND_RULES_SQL_CTE = r"""
 WITH a0 AS (

@@ -6,7 +6,7 @@ bytes plus ``topic, partition, offset, timestamp``.  A message is one
 once.  Consumer groups commit ``next_offset`` positions (everything before
 it is processed).
 
-A group's start on a partition follows the classic rules: its committed
+A group's start on a partition follows these rules: its committed
 position if still retained; the earliest retained offset if the position
 expired or, with reset ``earliest``, if there is none; the end of the
 partition if there is none and the reset is ``latest``.  The rules are
@@ -248,7 +248,7 @@ def merge_positions(spark: SparkSession, target_path: str, commits: DataFrame) -
     return merge_by_key(spark, target_path, latest_positions(both), POSITION_KEY)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# -------------------------------------------- expected-result SQL (DuckDB)
 # Message timestamps are compared as UTC instants.
 
 DISTINCT_MESSAGES_SQL = r"""

@@ -4,8 +4,8 @@ Input lines are ``phone,time,lac,flag``: flag ``1`` means the phone entered
 station ``lac`` at ``time`` and anything else means it left.  The dwell of a
 phone at a station is the *signed sum* of its event times (entries count
 negative, departures positive), so a visit with both events contributes
-``leave - enter`` and an unmatched event leaves a huge total, exactly as the
-classic job computes it.  With packed ``yyyyMMddHHmmss`` times the default
+``leave - enter`` and an unmatched event leaves a huge total; events are
+not paired or repaired.  With packed ``yyyyMMddHHmmss`` times the default
 dwell is not in seconds; ``top_stations_by_seconds`` converts to epoch
 seconds first.
 
@@ -306,7 +306,7 @@ def run_parsed_cell_sites(spark: SparkSession, tables_dir: str, output_path: str
     return spark.read.parquet(output_path)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# -------------------------------------------- expected-result SQL (DuckDB)
 # Independent statements of what the station queries return, written for
 # DuckDB over the raw line tables registered as views.  Tests compare the
 # Spark jobs with them.

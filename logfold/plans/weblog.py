@@ -141,7 +141,7 @@ def run_top_urls_per_host(spark: SparkSession, tables_dir: str, output_dir: str,
     return saved
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# -------------------------------------------- expected-result SQL (DuckDB)
 
 URL_LOG_SQL_CTE = r"""
 WITH p AS (

@@ -60,7 +60,7 @@ def approx_top_words(spark: SparkSession, tables_dir: str, n: int = 100) -> Data
     return top.select("word", F.col("count").cast("double").alias("count"))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# -------------------------------------------- expected-result SQL (DuckDB)
 
 TEXT_TOKENS_SQL_CTE = r"""
 WITH l AS (

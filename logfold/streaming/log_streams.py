@@ -106,7 +106,7 @@ def stream_requests_by_province(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# -------------------------------------------- expected-result SQL (DuckDB)
 # The streams' final results equal the batch jobs over the whole table.
 
 RUNNING_DWELL_SQL = "SELECT phone, lac, dwell FROM (" + DWELL_BY_PHONE_STATION_SQL + ")"

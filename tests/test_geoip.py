@@ -25,7 +25,7 @@ ORACLES = {
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql(spark, root, scale, name):
+def test_matches_expected_sql(spark, root, scale, name):
     job, sql = ORACLES[name]
     tables = f"{root}/{scale}"
     assert_same(job(spark, tables), duck(tables), sql)
