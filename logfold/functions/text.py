@@ -56,14 +56,16 @@ def field(fields: ColumnOrName, index: int) -> Column:
     return F.get(_col(fields), index)
 
 
-def tokens(line: ColumnOrName) -> Column:
+def tokens(line: ColumnOrName, drop_empty: bool = False) -> Column:
     """Word tokens of a line: split at every single space (U+0020 only).
 
     An empty line gives one empty token, a line of spaces gives none, empty
     tokens between adjacent spaces and before a leading space are kept, and
-    case, punctuation and Unicode form are left as written.
+    case, punctuation and Unicode form are left as written.  ``drop_empty``
+    removes the empty tokens.
     """
-    return split_fields(line, " ")
+    parts = split_fields(line, " ")
+    return F.filter(parts, lambda t: t != "") if drop_empty else parts
 
 
 def is_digits(c: ColumnOrName) -> Column:

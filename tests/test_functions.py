@@ -98,3 +98,11 @@ def test_url_host_matches_pattern(spark, values):
             assert ":" not in h or (h.startswith("[") and h.endswith("]"))
             # only a second '@' after a skipped user part can remain in the host
             assert "@" not in h or url.split("://", 1)[1].count("@") >= 2
+
+
+def test_drop_empty_tokens_and_strict_hosts(spark):
+    import pytest
+    assert _eval(spark, ["a  b ", ""], lambda c: tokens(c, drop_empty=True)) == [["a", "b"], []]
+    assert _eval(spark, ["http://h/x"], lambda c: url_host(c, strict=True)) == ["h"]
+    with pytest.raises(Exception):
+        _eval(spark, ["nourl"], lambda c: url_host(c, strict=True))
