@@ -105,13 +105,14 @@ def run_paced_word_count(spark: SparkSession, messages: DataFrame, commits: Data
     else:
         positions = stored.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
 
-    batched = plan_batches(topic_msgs, origin, positions, per_batch).persist()
+    planned = plan_batches(topic_msgs, origin, positions, per_batch).persist()
     try:
-        first = batched.agg(F.min("batch_id")).first()[0]
+        first = planned.agg(F.min("batch_id")).first()[0]
         if first is None:  # nothing left to consume: every batch would be empty
             return word_totals(spark, output_path)
+        batched = planned
         if max_batches is not None:
-            batched = batched.where(F.col("batch_id") < first + max_batches)
+            batched = planned.where(F.col("batch_id") < first + max_batches)
         words = batched.select("batch_id", F.explode(tokens(decode_utf8("value"))).alias("word"))
         counts = words.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("count"))
         _commit_run(counts, output_path, first)
@@ -122,7 +123,7 @@ def run_paced_word_count(spark: SparkSession, messages: DataFrame, commits: Data
                               F.col("until_offset").alias("next_offset"))
         _commit_run(after, f"{checkpoint}/positions", first)
     finally:
-        batched.unpersist()
+        planned.unpersist()
     return word_totals(spark, output_path)
 
 
