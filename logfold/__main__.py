@@ -1,6 +1,7 @@
 """Run one job from the command line and save its result as Parquet.
 
-    spark-submit -m logfold plans.stations.top_stations_per_phone /data/landed /out/top
+    python -m logfold plans.stations.top_stations_per_phone /data/landed /out/top
+    spark-submit --py-files logfold.zip logfold/__main__.py plans.stations.top_stations_per_phone ...
 
 The job is named as ``<module>.<function>`` under ``logfold``; it must take
 ``(spark, tables_dir)``.  The result goes to a new folder (the run fails if
