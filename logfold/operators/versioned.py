@@ -1,0 +1,49 @@
+"""Tables keyed by a column set, kept as append-only versions.
+
+Without a table format that supports ``MERGE``, a keyed table is a folder of
+``version=<n>`` partitions.  Each merge reads the newest version, combines
+it with the updates and appends the result as the next version, so readers
+of the newest version never see a half-written merge and nothing is
+deleted.  Old versions remain as history.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from logfold.sources.tables import read_parquet_if_exists
+
+
+def merge_by_key(spark: SparkSession, target_path: str, updates: DataFrame,
+                 key: str | list[str]) -> DataFrame:
+    """Merge ``updates`` into a versioned table folder keyed by ``key``.
+
+    The folder holds one ``version=<n>`` partition per merge.  A merge reads
+    the newest version, replaces rows whose key appears in ``updates``,
+    inserts new keys, and appends the result as the next version; readers
+    of the newest version never see a half-written merge.  Re-merging the
+    same updates gives a version with the same rows.
+    """
+    current = None
+    version = 0
+    history = read_parquet_if_exists(spark, target_path)
+    if history is not None:
+        version = history.agg(F.max("version")).first()[0]
+        current = history.where(F.col("version") == version).drop("version")
+    merged = updates
+    if current is not None:
+        kept = current.join(updates.select(key), key, "left_anti")
+        merged = kept.unionByName(updates)
+    merged.withColumn("version", F.lit(version + 1)).write.mode("append") \
+        .partitionBy("version").parquet(target_path)
+    return read_latest(spark, target_path)
+
+
+def read_latest(spark: SparkSession, target_path: str) -> DataFrame | None:
+    """Rows of the newest version of a table written by ``merge_by_key``."""
+    history = read_parquet_if_exists(spark, target_path)
+    if history is None:
+        return None
+    version = history.agg(F.max("version")).first()[0]
+    return history.where(F.col("version") == version).drop("version")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from logfold.functions.text import decode_utf8, field, is_digits, with_parts
 from logfold.operators.rank import with_position
+from logfold.operators.versioned import merge_by_key, read_latest
 from logfold.sources.tables import read_table
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -234,14 +235,7 @@ def merge_positions(spark: SparkSession, target_path: str, commits: DataFrame) -
     The newest version of the table and the new commits are reduced
     together, so a position is only ever replaced by a later commit.
     """
-    from logfold.plans.people import merge_by_key, read_latest
-
-    try:
-        current = read_latest(spark, target_path)
-    except Exception as err:  # the first merge finds no table
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        current = None
+    current = read_latest(spark, target_path)
     both = commits.select(*POSITION_KEY, "next_offset", "committed_at")
     if current is not None:
         both = both.unionByName(current)

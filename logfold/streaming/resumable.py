@@ -27,19 +27,10 @@ from logfold.functions.text import decode_utf8, tokens
 from logfold.plans.message_log import (distinct_rows, latest_positions, partition_ranges,
                                        start_offsets)
 from logfold.session import scratch_path
-from logfold.sources.tables import read_table
+from logfold.sources.tables import read_parquet_if_exists, read_table
 from logfold.streaming import runner
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:  # nothing stored yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
 def _committed(spark: SparkSession, path: str) -> DataFrame | None:
     return runner.read_committed(spark, path, ["first_batch"])
 
@@ -93,7 +84,7 @@ def run_paced_word_count(spark: SparkSession, messages: DataFrame, commits: Data
     """
     per_batch = rate * seconds
     topic_msgs = messages.where(F.col("topic") == topic)
-    origin = _read_or_none(spark, f"{checkpoint}/origin")
+    origin = read_parquet_if_exists(spark, f"{checkpoint}/origin")
     if origin is None:
         ranges = partition_ranges(distinct_rows(topic_msgs))
         start = start_offsets(ranges, latest_positions(commits), group, reset)

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logfold.sources.tables import read_parquet_if_exists
+
 COMMITS = "_commits"
 
 
@@ -40,7 +42,7 @@ def commit_attempt(df: DataFrame, output_path: str, key: dict[str, int]) -> None
 
 def read_committed(spark: SparkSession, output_path: str, keys: list[str]) -> DataFrame | None:
     """Rows of the latest committed attempt of every key; None before any commit."""
-    commits = _read(spark, f"{output_path}/{COMMITS}")
+    commits = read_parquet_if_exists(spark, f"{output_path}/{COMMITS}")
     if commits is None:
         return None
     latest = commits.groupBy(*keys).agg(F.max_by("attempt", "committed_ns").alias("attempt"))
@@ -50,15 +52,6 @@ def read_committed(spark: SparkSession, output_path: str, keys: list[str]) -> Da
     return data.join(latest, [*keys, "attempt"]).drop("attempt")
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:  # nothing written yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
 def batch_writer(output_path: str, skip_empty: bool = True,
                  transform: Callable[[DataFrame], DataFrame] | None = None
                  ) -> Callable[[DataFrame, int], None]:
