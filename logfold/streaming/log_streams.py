@@ -39,12 +39,11 @@ def event_line_rejects(lines: DataFrame) -> DataFrame:
 def run_station_dwell(lines: DataFrame, checkpoint: str, output_path: str, rejects_path: str,
                       available_now: bool = True) -> None:
     """Keep dwell totals (update mode) and quarantine rejects, both checkpointed."""
-    runner.run_until_done(runner.start(
-        event_line_rejects(lines), f"{checkpoint}/rejects", "append", sink_path=rejects_path,
-        available_now=available_now))
-    runner.run_until_done(runner.start(
-        running_dwell(lines), f"{checkpoint}/dwell", "update",
-        process=runner.batch_writer(output_path), available_now=available_now))
+    rejects = runner.start(event_line_rejects(lines), f"{checkpoint}/rejects", "append",
+                           sink_path=rejects_path, available_now=available_now)
+    dwell = runner.start(running_dwell(lines), f"{checkpoint}/dwell", "update",
+                         process=runner.batch_writer(output_path), available_now=available_now)
+    runner.run_until_done(rejects, dwell)
 
 
 def station_dwell_result(spark: SparkSession, output_path: str) -> DataFrame:

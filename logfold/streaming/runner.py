@@ -95,11 +95,13 @@ def start(stream: DataFrame, checkpoint: str, output_mode: str,
     return writer.start()
 
 
-def run_until_done(query: StreamingQuery) -> None:
-    """Wait for an available-now query to finish; re-raise its failure."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def run_until_done(*queries: StreamingQuery) -> None:
+    """Wait for available-now queries to finish; re-raise the first failure."""
+    for query in queries:
+        query.awaitTermination()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
 
 
 def _batches(spark: SparkSession, output_path: str) -> DataFrame | None:

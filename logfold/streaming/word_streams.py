@@ -206,12 +206,14 @@ def agent_word_count_per_batch(spark: SparkSession, tables_dir: str,
     query over the same source.
     """
     events = agent_lines(table_stream(spark, tables_dir, "agent_events"))
-    rejects = events.where(F.col("timestamp").isNull()).select("headers", "body")
-    runner.run_until_done(runner.start(
-        rejects, scratch_path(spark, "agent-rejects-ckpt"), "append",
-        sink_path=rejects_path or scratch_path(spark, "agent-rejects")))
-    timed = events.where(F.col("timestamp").isNotNull())
-    counts = interval_counts(line_tokens(timed))
-    out = _run(spark, counts, "update", "agent-intervals")
+    rejects = runner.start(
+        events.where(F.col("timestamp").isNull()).select("headers", "body"),
+        scratch_path(spark, "agent-rejects-ckpt"), "append",
+        sink_path=rejects_path or scratch_path(spark, "agent-rejects"))
+    counts = interval_counts(line_tokens(events.where(F.col("timestamp").isNotNull())))
+    out = scratch_path(spark, "agent-intervals-out")
+    intervals = runner.start(counts, scratch_path(spark, "agent-intervals-ckpt"), "update",
+                             process=runner.batch_writer(out))
+    runner.run_until_done(rejects, intervals)
     return runner.latest_per_key(spark, out, ["window_start", "word"],
                                  "window_start timestamp, word string, count bigint")
