@@ -311,3 +311,12 @@ def test_replayed_batch_supersedes_without_deleting(spark, scratch):
     rows = sorted((r.batch_id, r.word, r["count"]) for r in runner.all_batches(spark, out, "word string, count bigint").collect())
     assert rows == [(0, "a", 2), (1, "b", 5)]
     assert len([d for d in os.listdir(f"{out}/batch_id=0") if d.startswith("attempt=")]) == 3
+
+
+def test_table_replay_of_a_folder_table(spark, root, scratch):
+    """A landed table stored as a folder of part files streams all of its parts."""
+    tables = f"{root}/odd"
+    spark.read.parquet(f"{tables}/cell_log.parquet").repartition(4).write.parquet(f"{scratch}/cell_log.parquet")
+    got = sorted(tuple(r) for r in log_streams.stream_station_dwell(spark, scratch).collect())
+    want = sorted(tuple(r) for r in stations.dwell_by_phone_station(spark, tables).drop("events").collect())
+    assert got == want
