@@ -47,6 +47,7 @@ def test_address_conversions(spark):
     assert got["unknown"][0] is None and got[""][0] is None and got[None] == (None, False, None)
 
 
+# Rules and addresses below are made up for the test.
 RULES = ["x|x|167772160|167772415|x|x|North", "x|x|167772672|167903231|x|x|South",
          "x|x|4294967295|4294967295|x|x|Edge"]
 ADDRESSES = ["10.0.0.0", "10.0.0.255", "10.0.1.0", "10.0.2.0", "10.1.255.255",

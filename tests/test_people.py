@@ -31,6 +31,7 @@ def test_matches_expected_sql(spark, root, scale, name):
     assert_same(job(spark, tables), duck(tables), sql)
 
 
+# Person lines below are made up for the test, bad lines included.
 LINES = ["1 ann 27", "2 bob 28", "3 cyd 35", "4 dee 35 ignored", "5 eli 100", "6 fay", "7 gus x"]
 
 

@@ -29,6 +29,7 @@ def test_matches_expected_sql(spark, root, scale, name):
     assert_same(job(spark, tables), duck(tables), sql)
 
 
+# Station events and sites below are made up for the test, dirty lines included.
 EVENTS = [
     "u1,20240101082400,A,1", "u1,20240101170000,A,0", "u1,20240101180000,B,1",
     "u1,20240101231200,B,0", "u1,20240101070000,C,1", "u1,20240101071000,C,0",

@@ -135,6 +135,7 @@ def test_station_dwell_restart_neither_loses_nor_repeats(spark, root, scratch):
 
 def test_four_line_stream_batches(spark, scratch):
     """Four one-line batches: per-batch, running, update-mode and sliding counts."""
+    # lines and times made up for the test
     lines = [(1, "a b a"), (6, "b c"), (11, "a"), (16, "c c")]
     base = datetime.datetime(2024, 1, 1)
     landing = f"{scratch}/landing"

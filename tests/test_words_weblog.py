@@ -36,6 +36,7 @@ def _lines(spark, folder, table, lines):
 
 
 def test_tokenising_edge_cases(spark, scratch):
+    # lines made up for the test, with odd spacing, a tab and a CR
     t = _lines(spark, scratch, "text_lines", ["a b a", "a  b ", " A", "", "  ", "x\ty\r"])
     got = [(r.word, r["count"]) for r in words.word_count(spark, t).collect()]
     assert got == [("", 3), ("a", 3), ("b", 2), ("A", 1), ("x\ty", 1)]
@@ -67,6 +68,7 @@ def test_approx_top_words_bounds(spark, root):
             assert w in got
 
 
+# URLs below are made up for the test.
 HOSTS = [
     ("http://A.example.com:80/x", "A.example.com"),
     ("http://u:p@a.example.com/x", "a.example.com"),
