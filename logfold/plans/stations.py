@@ -135,6 +135,23 @@ def rank_known_stations(dwell: DataFrame, sites: DataFrame, k: int = 2) -> DataF
                          F.col("rank").cast("int").alias("rank"))
 
 
+def top_stations(event_lines: DataFrame, site_lines_df: DataFrame, k: int = 2,
+                 time_format: str | None = None) -> DataFrame:
+    """Each phone's ``k`` known stations by dwell, from raw event and site lines.
+
+    ``time_format=None`` sums the times as plain integers;
+    ``"yyyyMMddHHmmss"`` reads them as UTC wall-clock times and sums epoch
+    seconds.
+    """
+    if time_format is None:
+        events = signed_events(event_lines)
+    elif time_format == "yyyyMMddHHmmss":
+        events = signed_event_seconds(event_lines)
+    else:
+        raise ValueError("time_format must be None or 'yyyyMMddHHmmss'")
+    return rank_known_stations(dwell_totals(events), parse_sites(site_lines_df), k)
+
+
 def rank_all_stations(dwell: DataFrame, k: int = 2) -> DataFrame:
     """Per phone, the ``k`` stations with the largest dwell, known or not."""
     ranked = top_k_per_group(dwell, ["phone"], [F.col("dwell").desc(), F.col("lac")], k)

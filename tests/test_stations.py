@@ -124,3 +124,14 @@ def test_approximate_station_queries_within_bounds(spark, root):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(rk - target) for rk in ranks) <= 0.01 * n + 1e-9
+
+
+def test_top_stations_from_line_frames(spark, scratch):
+    t = _tables(spark, scratch)
+    ev = spark.read.parquet(f"{t}/cell_log.parquet")
+    sites = spark.read.parquet(f"{t}/cell_sites.parquet")
+    plain = {(r.phone, r.rank): r.dwell for r in stations.top_stations(ev, sites).collect()}
+    secs = {(r.phone, r.rank): r.dwell for r in stations.top_stations(ev, sites, time_format="yyyyMMddHHmmss").collect()}
+    assert plain[("u1", 1)] == 87600 and secs[("u1", 1)] == 30960
+    with pytest.raises(ValueError):
+        stations.top_stations(ev, sites, time_format="epoch")
