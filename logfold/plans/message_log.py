@@ -305,3 +305,80 @@ SELECT topic, partition, prev + 1 AS gap_from, "offset" AS gap_until FROM (
   FROM (SELECT DISTINCT topic, partition, "offset" FROM messages))
 WHERE "offset" - prev > 1
 """
+
+# Byte patterns, over upper-case hex, of the well-formed UTF-8 sequences and
+# of their proper prefixes (truncated sequences).  DuckDB's decode() rejects
+# ill-formed bytes, so the expected-result SQL splits the hex text into
+# well-formed sequences, maximal truncated prefixes and single stray bytes,
+# decodes the first and turns each of the others into one U+FFFD.
+UTF8_HEX_WELL_FORMED = "|".join([
+    "[0-7][0-9A-F]",                                          # 00-7F
+    "(?:C[2-9A-F]|D[0-9A-F])[89AB][0-9A-F]",                  # C2-DF 80-BF
+    "E0[AB][0-9A-F][89AB][0-9A-F]",                           # E0 A0-BF 80-BF
+    "(?:E[1-9A-C]|E[EF])[89AB][0-9A-F][89AB][0-9A-F]",        # E1-EC, EE-EF 80-BF 80-BF
+    "ED[89][0-9A-F][89AB][0-9A-F]",                           # ED 80-9F 80-BF
+    "F0(?:9[0-9A-F]|[AB][0-9A-F])[89AB][0-9A-F][89AB][0-9A-F]",  # F0 90-BF 80-BF 80-BF
+    "F[1-3][89AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]",       # F1-F3 80-BF x3
+    "F48[0-9A-F][89AB][0-9A-F][89AB][0-9A-F]",                # F4 80-8F 80-BF 80-BF
+])
+UTF8_HEX_TRUNCATED = "|".join([
+    "F0(?:9[0-9A-F]|[AB][0-9A-F])[89AB][0-9A-F]",
+    "F[1-3][89AB][0-9A-F][89AB][0-9A-F]",
+    "F48[0-9A-F][89AB][0-9A-F]",
+    "E0[AB][0-9A-F]",
+    "(?:E[1-9A-C]|E[EF])[89AB][0-9A-F]",
+    "ED[89][0-9A-F]",
+    "F0(?:9[0-9A-F]|[AB][0-9A-F])",
+    "F[1-3][89AB][0-9A-F]",
+    "F48[0-9A-F]",
+])
+
+
+def utf8_decode_sql(column: str) -> str:
+    """DuckDB expression decoding a BLOB column like ``decode_utf8``."""
+    pieces = f"regexp_extract_all(hex({column}), '{UTF8_HEX_WELL_FORMED}|{UTF8_HEX_TRUNCATED}|[0-9A-F]{{2}}')"
+    char = f"CASE WHEN regexp_full_match(t, '{UTF8_HEX_WELL_FORMED}') THEN decode(unhex(t)) ELSE chr(65533) END"
+    return (f"CASE WHEN {column} IS NULL THEN NULL "
+            f"ELSE array_to_string(list_transform({pieces}, lambda t: {char}), '') END")
+
+
+DECODED_MESSAGES_SQL = f"""
+SELECT topic, partition, "offset", timestamp, {utf8_decode_sql('key')} AS key_text,
+       {utf8_decode_sql('value')} AS value_text
+FROM (SELECT DISTINCT ON (topic, partition, "offset") * FROM messages)
+"""
+
+_TRADE_KEYS_SQL_CTE = f"""
+WITH d AS (
+  SELECT topic, partition, "offset", {utf8_decode_sql('value')} AS v
+  FROM (SELECT DISTINCT ON (topic, partition, "offset") * FROM messages
+        WHERE topic = 'trades' AND value IS NOT NULL)
+), s AS (
+  SELECT topic, partition, "offset",
+         CASE WHEN v = '' THEN ['']
+              WHEN regexp_replace(v, ',+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(v, ',+$', ''), ',') END AS f
+  FROM d
+), k AS (
+  SELECT topic, partition, "offset",
+         CASE WHEN len(f) >= 27 THEN substr(f[1], 1, 10) || '-' || f[27] END AS prefix_key
+  FROM s
+)
+"""
+
+TRADE_PREFIX_KEYS_SQL = _TRADE_KEYS_SQL_CTE + "SELECT topic, partition, \"offset\", prefix_key FROM k"
+
+TRADE_COUNTS_BY_PREFIX_SQL = _TRADE_KEYS_SQL_CTE + """
+SELECT prefix_key, CAST(count(*) AS BIGINT) AS trades FROM k WHERE prefix_key IS NOT NULL GROUP BY prefix_key
+"""
+
+TRADE_KEY_REJECTS_SQL = _TRADE_KEYS_SQL_CTE + """
+SELECT CAST(count(*) AS BIGINT) AS rejected FROM k WHERE prefix_key IS NULL
+"""
+
+DECODED_AGENT_BODIES_SQL = f"""
+SELECT CASE WHEN regexp_full_match(headers['timestamp'], '[0-9]+')
+            THEN TRY_CAST(headers['timestamp'] AS BIGINT) END AS ts_ms,
+       headers['host'] AS host, {utf8_decode_sql('body')} AS text
+FROM agent_events
+"""

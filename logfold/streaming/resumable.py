@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from logfold.functions.text import decode_utf8, tokens
 from logfold.plans.message_log import (distinct_rows, latest_positions, partition_ranges,
-                                       start_offsets)
+                                       start_offsets, utf8_decode_sql)
 from logfold.session import scratch_path
 from logfold.sources.tables import read_parquet_if_exists, read_table
 from logfold.streaming import runner
@@ -160,3 +160,33 @@ def run_resumable(stream: DataFrame, process: Callable[[DataFrame, int], None],
 
     return runner.start(stream, checkpoint, "append", process=guarded,
                         available_now=available_now, processing_time=processing_time)
+
+
+# -------------------------------------------- expected-result SQL (DuckDB)
+
+RESUMABLE_WORD_COUNT_SQL = f"""
+WITH pos AS (
+  SELECT topic, partition, arg_max(next_offset, (committed_at, next_offset)) AS next_offset
+  FROM consumer_commits WHERE group_id = 'wordcount' GROUP BY topic, partition
+), m AS (
+  SELECT DISTINCT ON (topic, partition, "offset") * FROM messages WHERE topic = 'lines'
+), rng AS (
+  SELECT topic, partition, min("offset") AS earliest FROM m GROUP BY topic, partition
+), st AS (
+  SELECT r.topic, r.partition,
+         CASE WHEN p.next_offset IS NULL OR p.next_offset < r.earliest THEN r.earliest
+              ELSE p.next_offset END AS start
+  FROM rng r LEFT JOIN pos p ON p.topic = r.topic AND p.partition = r.partition
+), l AS (
+  SELECT {utf8_decode_sql('m.value')} AS v
+  FROM m JOIN st ON m.topic = st.topic AND m.partition = st.partition
+  WHERE m."offset" >= st.start
+), t AS (
+  SELECT CASE WHEN v IS NULL THEN []::VARCHAR[]
+              WHEN v = '' THEN ['']
+              WHEN regexp_replace(v, ' +$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(v, ' +$', ''), ' ') END AS toks
+  FROM l
+)
+SELECT word, CAST(count(*) AS BIGINT) AS count FROM (SELECT unnest(toks) AS word FROM t) GROUP BY word
+"""

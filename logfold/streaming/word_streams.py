@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfold.functions.text import decode_utf8, is_digits, tokens
+from logfold.plans.message_log import utf8_decode_sql
 from logfold.session import scratch_path
 from logfold.sources.streams import table_stream
 from logfold.streaming import runner
@@ -217,3 +218,67 @@ def agent_word_count_per_batch(spark: SparkSession, tables_dir: str,
     runner.run_until_done(rejects, intervals)
     return runner.latest_per_key(spark, out, ["window_start", "word"],
                                  "window_start timestamp, word string, count bigint")
+
+
+# -------------------------------------------- expected-result SQL (DuckDB)
+# The streams' final results over the whole table, as batch SQL.
+
+_TOPIC_WORDS_SQL_CTE = f"""
+WITH l AS (
+  SELECT epoch_us(timestamp) AS us, {utf8_decode_sql('value')} AS v
+  FROM (SELECT DISTINCT ON (topic, partition, "offset") * FROM messages WHERE topic = 'lines')
+), t AS (
+  SELECT us, CASE WHEN v IS NULL THEN []::VARCHAR[]
+                  WHEN v = '' THEN ['']
+                  WHEN regexp_replace(v, ' +$', '') = '' THEN []::VARCHAR[]
+                  ELSE string_split(regexp_replace(v, ' +$', ''), ' ') END AS toks
+  FROM l
+), w AS (
+  SELECT us, unnest(toks) AS word FROM t
+), sw AS (
+  SELECT word, us // 10000000 + 1 + o AS k
+  FROM w, (SELECT unnest([0, 1]) AS o)
+  WHERE (10 * (us // 10000000 + 1 + o) - 15) * 1000000 <= us
+    AND us < 10 * (us // 10000000 + 1 + o) * 1000000
+)
+"""
+
+RUNNING_WORD_COUNT_SQL = _TOPIC_WORDS_SQL_CTE + """
+SELECT word, CAST(count(*) AS BIGINT) AS count FROM w GROUP BY word
+"""
+
+SLIDING_WORD_COUNT_SQL = _TOPIC_WORDS_SQL_CTE + """
+SELECT to_timestamp(10 * k - 15) AS window_start, to_timestamp(10 * k) AS window_end, word,
+       CAST(count(*) AS BIGINT) AS count
+FROM sw GROUP BY k, word
+"""
+
+WINDOW_WORD_TOTALS_SQL = _TOPIC_WORDS_SQL_CTE + """
+SELECT to_timestamp(10 * k - 15) AS window_start, to_timestamp(10 * k) AS window_end,
+       CAST(count(*) AS BIGINT) AS total
+FROM sw GROUP BY k
+"""
+
+WINDOW_WORD_SHARE_SQL = _TOPIC_WORDS_SQL_CTE + """
+, c AS (SELECT k, word, count(*) AS n FROM sw GROUP BY k, word)
+SELECT to_timestamp(10 * k - 15) AS window_start, word, CAST(n AS BIGINT) AS count,
+       n / sum(n) OVER (PARTITION BY k) AS share
+FROM c
+"""
+
+AGENT_WORD_COUNT_PER_BATCH_SQL = f"""
+WITH a AS (
+  SELECT CASE WHEN regexp_full_match(headers['timestamp'], '[0-9]+')
+              THEN TRY_CAST(headers['timestamp'] AS BIGINT) END AS ms,
+         {utf8_decode_sql('body')} AS v
+  FROM agent_events
+), t AS (
+  SELECT ms, CASE WHEN v = '' THEN ['']
+                  WHEN regexp_replace(v, ' +$', '') = '' THEN []::VARCHAR[]
+                  ELSE string_split(regexp_replace(v, ' +$', ''), ' ') END AS toks
+  FROM a WHERE ms IS NOT NULL
+)
+SELECT to_timestamp((ms // 5000) * 5) AS window_start, word, CAST(count(*) AS BIGINT) AS count
+FROM (SELECT ms, unnest(toks) AS word FROM t)
+GROUP BY 1, 2
+"""

@@ -128,3 +128,38 @@ def test_positions_table_from_commit_log(spark, root, scratch):
     first = sorted(tuple(r) for r in ml.run_latest_commits(spark, tables, target).collect())
     again = sorted(tuple(r) for r in ml.run_latest_commits(spark, tables, target).collect())
     assert first == again == sorted(tuple(r) for r in ml.latest_commits(spark, tables).collect())
+
+
+ORACLES_DECODED = {
+    "decoded_messages": (ml.decoded_messages, ml.DECODED_MESSAGES_SQL),
+    "trade_prefix_keys": (ml.trade_prefix_keys, ml.TRADE_PREFIX_KEYS_SQL),
+    "trade_counts_by_prefix": (ml.trade_counts_by_prefix, ml.TRADE_COUNTS_BY_PREFIX_SQL),
+    "trade_key_rejects": (ml.trade_key_rejects, ml.TRADE_KEY_REJECTS_SQL),
+    "decoded_agent_bodies": (ml.decoded_agent_bodies, ml.DECODED_AGENT_BODIES_SQL),
+}
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+@pytest.mark.parametrize("name", sorted(ORACLES_DECODED))
+def test_decoding_queries_match_expected_sql(spark, root, scale, name):
+    job, sql = ORACLES_DECODED[name]
+    tables = f"{root}/{scale}"
+    assert_same(job(spark, tables), duck(tables), sql)
+
+
+def test_sql_decoder_matches_python_on_generated_bytes():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    con = duckdb.connect()
+    expr = ml.utf8_decode_sql("b")
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.lists(st.one_of(st.binary(max_size=12),
+                              st.text(max_size=6).map(lambda t: t.encode("utf-8"))), min_size=1, max_size=4))
+    def check(chunks):
+        data = b"".join(chunks)
+        got = con.execute(f"SELECT {expr} FROM (SELECT ?::BLOB AS b)", [data]).fetchone()[0]
+        assert got == data.decode("utf-8", "replace")
+
+    check()

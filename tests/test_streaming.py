@@ -321,3 +321,22 @@ def test_table_replay_of_a_folder_table(spark, root, scratch):
     got = sorted(tuple(r) for r in log_streams.stream_station_dwell(spark, scratch).collect())
     want = sorted(tuple(r) for r in stations.dwell_by_phone_station(spark, tables).drop("events").collect())
     assert got == want
+
+
+STREAM_ORACLES = {
+    "running_word_count": (word_streams.running_word_count, word_streams.RUNNING_WORD_COUNT_SQL),
+    "sliding_word_count": (word_streams.sliding_word_count, word_streams.SLIDING_WORD_COUNT_SQL),
+    "window_word_totals": (word_streams.window_word_totals, word_streams.WINDOW_WORD_TOTALS_SQL),
+    "window_word_share": (word_streams.window_word_share, word_streams.WINDOW_WORD_SHARE_SQL),
+    "agent_word_count_per_batch": (word_streams.agent_word_count_per_batch,
+                                   word_streams.AGENT_WORD_COUNT_PER_BATCH_SQL),
+    "resumable_word_count": (resumable.resumable_word_count, resumable.RESUMABLE_WORD_COUNT_SQL),
+}
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+@pytest.mark.parametrize("name", sorted(STREAM_ORACLES))
+def test_stream_results_match_expected_sql(spark, root, scale, name):
+    job, sql = STREAM_ORACLES[name]
+    tables = f"{root}/{scale}"
+    assert_same(job(spark, tables), duck(tables), sql)
