@@ -22,14 +22,20 @@ from logfold.streaming import runner
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
 
-def topic_lines(messages: DataFrame, topic: str = "lines", dedupe: bool = True) -> DataFrame:
+def topic_lines(messages: DataFrame, topic: str = "lines", dedupe: bool = True,
+                dedupe_within: str | None = None) -> DataFrame:
     """``timestamp, line`` of each message of ``topic``; copies count once.
 
-    Deduplication keeps the message keys in state; a live topic has no
-    copies, so ``dedupe=False`` avoids that state there.
+    Exact deduplication keeps every message key in state.  A live topic has
+    no copies, so ``dedupe=False`` avoids that state there; ``dedupe_within``
+    (a delay such as ``"2 hours"``) keeps keys only until the event-time
+    watermark passes them, which bounds the state but lets a copy arriving
+    later than the delay through, and drops messages later than it.
     """
     rows = messages.where(F.col("topic") == topic)
-    if dedupe:
+    if dedupe and dedupe_within:
+        rows = rows.withWatermark("timestamp", dedupe_within).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+    elif dedupe:
         rows = rows.dropDuplicates(MESSAGE_KEY)
     return rows.select("timestamp", decode_utf8("value").alias("line"))
 

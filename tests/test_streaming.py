@@ -340,3 +340,21 @@ def test_stream_results_match_expected_sql(spark, root, scale, name):
     job, sql = STREAM_ORACLES[name]
     tables = f"{root}/{scale}"
     assert_same(job(spark, tables), duck(tables), sql)
+
+
+def test_watermark_bounded_dedupe(spark, scratch):
+    base = datetime.datetime(2024, 1, 1)
+    landing = f"{scratch}/landing"
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    rows = [(None, b"a b", "lines", 0, 0, base), (None, b"a b", "lines", 0, 0, base),
+            (None, b"c", "lines", 0, 1, base + datetime.timedelta(seconds=1))]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{landing}/b0")
+    spark.createDataFrame([rows[0]], schema).coalesce(1).write.parquet(f"{landing}/b1")
+    stream = landing_stream(spark, landing + "/*", spark.createDataFrame([], schema).schema,
+                            max_files_per_trigger=1)
+    words = word_streams.line_tokens(word_streams.topic_lines(stream, dedupe_within="1 hour"), keep=())
+    out = f"{scratch}/out"
+    runner.run_until_done(runner.start(word_streams.running_counts(words), f"{scratch}/ckpt", "complete",
+                                       process=runner.batch_writer(out)))
+    got = {r.word: r["count"] for r in runner.latest_batch(spark, out, "word string, count bigint").collect()}
+    assert got == {"a": 1, "b": 1, "c": 1}
