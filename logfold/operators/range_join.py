@@ -28,24 +28,23 @@ def bucket_ranges(ranges: DataFrame, start: str, end: str, bits: int = 16,
                                      F.shiftright(F.col(end), bits))))
 
 
-def range_lookup(points: DataFrame, ranges: DataFrame, point: str, start: str, end: str,
-                 bits: int = 16, on_miss: str = "null",
-                 broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Attach the range with ``start <= point <= end`` to every point row.
-
-    ``ranges`` must be disjoint; its other columns come along.  ``on_miss``
-    is ``"null"`` (keep the row, range columns null), ``"drop"`` or
-    ``"error"`` (fail on the first point without a range).
+def prepare_ranges(ranges: DataFrame, start: str, end: str, bits: int = 16,
+                   broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Bucket the ranges and decide, from their counted size, whether to broadcast.
 
-    The bucketed range table is counted before the join: it is broadcast
-    only when that count is at most ``broadcast_rows``; otherwise both sides
-    are shuffled on the bucket.
+    Returns the bucketed table (with a broadcast hint when small) and the
+    decision, so callers can shape the rest of the plan around it.
     """
+    bucketed = bucket_ranges(ranges, start, end, bits)
+    small = broadcast_rows is not None and bucketed.count() <= broadcast_rows
+    return (F.broadcast(bucketed) if small else bucketed), small
+
+
+def lookup_prepared(points: DataFrame, bucketed: DataFrame, point: str, start: str, end: str,
+                    bits: int = 16, on_miss: str = "null") -> DataFrame:
+    """Range lookup against a table from ``prepare_ranges``."""
     if on_miss not in ("null", "drop", "error"):
         raise ValueError("on_miss must be 'null', 'drop' or 'error'")
-    bucketed = bucket_ranges(ranges, start, end, bits)
-    if broadcast_rows is not None and bucketed.count() <= broadcast_rows:
-        bucketed = F.broadcast(bucketed)
     keyed = points.withColumn("_pbucket", F.shiftright(F.col(point), bits))
     cond = ((keyed["_pbucket"] == bucketed["_bucket"])
             & (keyed[point] >= bucketed[start]) & (keyed[point] <= bucketed[end]))
@@ -57,3 +56,20 @@ def range_lookup(points: DataFrame, ranges: DataFrame, point: str, start: str, e
                                          F.coalesce(F.col(point).cast("string"), F.lit("null"))))
         joined = joined.where(F.when(F.col(start).isNull(), failure).isNull())
     return joined
+
+
+def range_lookup(points: DataFrame, ranges: DataFrame, point: str, start: str, end: str,
+                 bits: int = 16, on_miss: str = "null",
+                 broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Attach the range with ``start <= point <= end`` to every point row.
+
+    ``ranges`` must be disjoint; its other columns come along.  ``on_miss``
+    is ``"null"`` (keep the row, range columns null), ``"drop"`` or
+    ``"error"`` (fail on the first point without a range).
+
+    The bucketed range table is counted before the join: it is broadcast
+    only when that count is at most ``broadcast_rows``; otherwise both sides
+    are shuffled on the bucket.
+    """
+    bucketed, _ = prepare_ranges(ranges, start, end, bits, broadcast_rows)
+    return lookup_prepared(points, bucketed, point, start, end, bits, on_miss)

@@ -6,9 +6,9 @@ country, province, city, district, ISP, area code).  Access-log lines are
 pipe separated with the dotted client address in field 1.
 
 Lookups use the bucketed range join of ``logfold.operators.range_join``.
-Counting jobs aggregate by address number before the lookup, so the join
-sees distinct addresses rather than requests; a single gateway address that
-carries a large share of the traffic becomes one row per task.
+Counting jobs look requests up map-side when the rule table is small enough
+to broadcast, and otherwise aggregate by address number before a shuffled
+lookup, so the join sees distinct addresses rather than requests.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from logfold.functions.netaddr import ipv4_fold, ipv4_number, is_valid_ipv4
 from logfold.functions.text import field, is_digits, with_parts
 from logfold.functions.timefmt import packed_timestamp
-from logfold.operators.range_join import range_lookup
+from logfold.operators.range_join import lookup_prepared, prepare_ranges, range_lookup
 from logfold.operators.relational import with_load_date
 from logfold.sources.jdbc import append_jdbc
 from logfold.sources.sinks import write_with_quarantine
@@ -83,10 +83,23 @@ def lookup(points: DataFrame, rules: DataFrame, point: str = "ip_number",
 
 
 def count_by_region(access: DataFrame, rules: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Requests per (``keys``, province), aggregating addresses before the lookup."""
-    numbers = (access.select(*keys, ipv4_number("address").alias("ip_number"))
-                     .groupBy(*keys, "ip_number").agg(F.count(F.lit(1)).alias("n")))
-    located = lookup(numbers, rules)
+    """Requests per (``keys``, province).
+
+    With a broadcastable rule table each request is looked up where it is
+    read and only per-province partial counts are shuffled.  Otherwise the
+    requests are first reduced to one row per address number, so the
+    shuffled join sees distinct addresses instead of requests (a gateway
+    address carrying much of the traffic becomes one row per task).
+    """
+    numbers = access.select(*keys, ipv4_number("address").alias("ip_number"))
+    bucketed, small = prepare_ranges(rules.select("ip_start", "ip_end", "province"),
+                                     "ip_start", "ip_end")
+    if small:
+        located = lookup_prepared(numbers, bucketed, "ip_number", "ip_start", "ip_end")
+        return (located.groupBy(*keys, F.col("province").alias("location"))
+                       .agg(F.count(F.lit(1)).alias("counts")))
+    per_number = numbers.groupBy(*keys, "ip_number").agg(F.count(F.lit(1)).alias("n"))
+    located = lookup_prepared(per_number, bucketed, "ip_number", "ip_start", "ip_end")
     return (located.groupBy(*keys, F.col("province").alias("location"))
                    .agg(F.sum("n").alias("counts")))
 

@@ -123,3 +123,16 @@ def test_reject_tables_sql(spark, root, scale):
     con = duck(tables)
     assert_same(geoip.access_log_rejects(spark, tables), con, geoip.ACCESS_LOG_REJECTS_SQL)
     assert_same(geoip.ip_rule_rejects(spark, tables), con, geoip.IP_RULE_REJECTS_SQL)
+
+
+def test_counts_agree_on_broadcast_and_shuffled_paths(spark, root, monkeypatch):
+    from logfold.operators import range_join
+    tables = f"{root}/odd"
+    broadcast = sorted(map(tuple, geoip.requests_by_province(spark, tables).collect()), key=repr)
+    monkeypatch.setattr(range_join, "DEFAULT_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(range_join.prepare_ranges, "__defaults__", (16, 0))
+    shuffled_df = geoip.requests_by_province(spark, tables)
+    plan = shuffled_df._jdf.queryExecution().executedPlan().toString()
+    shuffled = sorted(map(tuple, shuffled_df.collect()), key=repr)
+    assert broadcast == shuffled
+    assert "partial_count" in plan
