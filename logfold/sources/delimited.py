@@ -15,11 +15,12 @@ from __future__ import annotations
 import dataclasses
 import typing
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logfold.functions.text import field, is_integer_text, with_parts
+from logfold.sources.tables import read_lines
 
 _PY_TO_SPARK = {int: T.IntegerType(), str: T.StringType(), float: T.DoubleType(),
                 bool: T.BooleanType()}
@@ -97,8 +98,7 @@ def cast_fields(df: DataFrame, types: dict[str, T.DataType], strict: bool = True
                        for c in df.columns])
 
 
-def read_delimited_file(spark, path: str, sep: str, fields: dict[str, tuple[int, T.DataType]],
+def read_delimited_file(spark: SparkSession, path: str, sep: str, fields: dict[str, tuple[int, T.DataType]],
                         strict: bool = True) -> DataFrame:
     """Read a text file or folder and pick typed fields by position."""
-    from logfold.sources.tables import read_lines
     return read_delimited(read_lines(spark, path), sep, fields, strict=strict)
