@@ -5,6 +5,10 @@ Without a table format that supports ``MERGE``, a keyed table is a folder of
 it with the updates and appends the result as the next version, so readers
 of the newest version never see a half-written merge and nothing is
 deleted.  Old versions remain as history.
+
+A large table is better kept in hash buckets (``bucket=<b>/version=<n>``):
+a merge then rewrites only the buckets its updates touch, each as a new
+version of that bucket, and readers take every bucket's newest version.
 """
 
 from __future__ import annotations
@@ -16,15 +20,19 @@ from logfold.sources.tables import read_parquet_if_exists
 
 
 def merge_by_key(spark: SparkSession, target_path: str, updates: DataFrame,
-                 key: str | list[str]) -> DataFrame:
+                 key: str | list[str], buckets: int | None = None) -> DataFrame:
     """Merge ``updates`` into a versioned table folder keyed by ``key``.
 
     The folder holds one ``version=<n>`` partition per merge.  A merge reads
     the newest version, replaces rows whose key appears in ``updates``,
     inserts new keys, and appends the result as the next version; readers
     of the newest version never see a half-written merge.  Re-merging the
-    same updates gives a version with the same rows.
+    same updates gives a version with the same rows.  With ``buckets`` the
+    table is kept in that many hash buckets of the key (fixed for the life
+    of the table) and only touched buckets are rewritten.
     """
+    if buckets is not None:
+        return _merge_bucketed(spark, target_path, updates, key, buckets)
     current = None
     version = 0
     history = read_parquet_if_exists(spark, target_path)
@@ -45,5 +53,34 @@ def read_latest(spark: SparkSession, target_path: str) -> DataFrame | None:
     history = read_parquet_if_exists(spark, target_path)
     if history is None:
         return None
+    if "bucket" in history.columns:
+        return _latest_buckets(history).drop("bucket", "version")
     version = history.agg(F.max("version")).first()[0]
     return history.where(F.col("version") == version).drop("version")
+
+
+def _latest_buckets(history: DataFrame) -> DataFrame:
+    """Rows of each bucket's newest version (one row per bucket is joined back)."""
+    newest = history.groupBy("bucket").agg(F.max("version").alias("version"))
+    return history.join(newest, ["bucket", "version"], "left_semi")
+
+
+def _merge_bucketed(spark: SparkSession, target_path: str, updates: DataFrame,
+                    key: str | list[str], buckets: int) -> DataFrame:
+    keys = [key] if isinstance(key, str) else list(key)
+    upd = updates.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    history = read_parquet_if_exists(spark, target_path)
+    if history is None:
+        merged = upd.withColumn("version", F.lit(1))
+    else:
+        newest = history.groupBy("bucket").agg(F.max("version").alias("version"))
+        touched = upd.select("bucket").distinct()
+        current = (history.join(newest, ["bucket", "version"], "left_semi")
+                          .join(touched, "bucket", "left_semi")
+                          .drop("version"))
+        kept = current.join(upd.select(*keys), keys, "left_anti")
+        merged = (kept.unionByName(upd)
+                      .join(newest, "bucket", "left")
+                      .withColumn("version", F.coalesce(F.col("version") + 1, F.lit(1))))
+    merged.write.mode("append").partitionBy("bucket", "version").parquet(target_path)
+    return read_latest(spark, target_path)

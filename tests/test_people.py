@@ -124,3 +124,18 @@ def test_positions_of_empty_input(spark):
     from logfold.operators.rank import with_position
     empty = spark.createDataFrame([], "v bigint")
     assert with_position(empty, [F.col("v")]).count() == 0
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark, scratch):
+    import glob
+    t = _tables(spark, f"{scratch}/a", [f"{i} p{i} {20 + i} 50" for i in range(1, 41)])
+    target = f"{scratch}/table"
+    first = people.people_upsert(spark, t, target, buckets=8)
+    assert first.count() == 40
+    t2 = _tables(spark, f"{scratch}/b", ["3 new 99 1", "41 add 30 2"])
+    merged = {r.id: (r.name, r.age) for r in people.people_upsert(spark, t2, target, buckets=8).collect()}
+    assert len(merged) == 41 and merged[3] == ("new", 99) and merged[41] == ("add", 30) and merged[4] == ("p4", 24)
+    second_versions = glob.glob(f"{target}/bucket=*/version=2")
+    assert 1 <= len(second_versions) <= 2
+    again = {r.id: (r.name, r.age) for r in people.people_upsert(spark, t2, target, buckets=8).collect()}
+    assert again == merged
