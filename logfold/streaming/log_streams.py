@@ -15,7 +15,10 @@ from logfold.functions.netaddr import ipv4_number
 from logfold.plans.geoip import (REQUESTS_BY_PROVINCE_SQL, access_addresses, lookup,
                                  parse_rules)
 from logfold.plans.stations import DWELL_BY_PHONE_STATION_SQL, classify_events
-from logfold.plans.weblog import TOP_URLS_PER_HOST_SQL, rank_urls_per_host, request_urls
+from logfold.functions.urls import url_host
+from logfold.operators.rank import top_k_per_group
+from logfold.operators.versioned import merge_by_key, read_latest
+from logfold.plans.weblog import TOP_URLS_PER_HOST_SQL, request_urls
 from logfold.session import scratch_path
 from logfold.sources.streams import table_stream
 from logfold.sources.tables import read_table
@@ -61,22 +64,67 @@ def stream_station_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_dwell_result(spark, out)
 
 
-def run_top_urls(lines: DataFrame, checkpoint: str, output_path: str, k: int = 2,
-                 available_now: bool = True) -> None:
-    """Running URL counts in state; each batch re-ranks the hosts' top URLs."""
+def rerank_hosts(updated_counts: DataFrame, previous_top: DataFrame | None, k: int = 2) -> DataFrame:
+    """New top-``k`` rows of every host touched by ``updated_counts``.
+
+    Running counts only grow, so a URL outside a host's previous top ``k``
+    that did not change cannot enter it: the previous top rows of the
+    touched hosts plus the updated URLs are the only candidates.  Updated
+    counts are absolute, so applying the same batch twice gives the same
+    rows.
+    """
+    updates = (updated_counts.withColumn("host", url_host("url"))
+                             .where(F.col("host").isNotNull())
+                             .select("host", "url", "count"))
+    candidates = updates
+    if previous_top is not None:
+        touched = updates.select("host").distinct()
+        kept = (previous_top.join(touched, "host", "left_semi")
+                            .join(updates.select("url"), "url", "left_anti")
+                            .select("host", "url", "count"))
+        candidates = kept.unionByName(updates)
+    ranked = top_k_per_group(candidates, ["host"], [F.col("count").desc(), F.col("url")], k)
+    return ranked.select("host", "url", "count", F.col("rank").cast("int").alias("rank"))
+
+
+def run_top_urls(lines: DataFrame, checkpoint: str, table_path: str, k: int = 2,
+                 buckets: int = 16, available_now: bool = True) -> None:
+    """Running URL counts in state; each batch re-ranks only the hosts it touched.
+
+    The per-host top-``k`` table at ``table_path`` is a bucketed versioned
+    table keyed by host, so a batch rewrites only the buckets of its hosts.
+    """
     counts = request_urls(lines).groupBy("url").agg(F.count(F.lit(1)).alias("count"))
-    runner.run_until_done(runner.start(
-        counts, checkpoint, "complete",
-        process=runner.batch_writer(output_path, transform=lambda b: rank_urls_per_host(b, k)),
-        available_now=available_now))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            top = rerank_hosts(batch, read_latest(spark, table_path), k)
+            merge_by_key(spark, table_path, top, "host", buckets)
+        finally:
+            batch.unpersist()
+
+    runner.run_until_done(runner.start(counts, checkpoint, "update", process=process,
+                                       available_now=available_now))
+
+
+def top_urls_result(spark: SparkSession, table_path: str) -> DataFrame:
+    """Current top URLs of every host from the table kept by ``run_top_urls``."""
+    current = read_latest(spark, table_path)
+    if current is None:
+        return spark.createDataFrame([], "host string, url string, count bigint, rank int")
+    return current.select("host", "url", "count", "rank")
 
 
 def stream_top_urls_per_host(spark: SparkSession, tables_dir: str, k: int = 2) -> DataFrame:
-    """Replay ``url_log`` as a stream; the newest ranking is the result."""
-    out = scratch_path(spark, "stream-urls-out")
+    """Replay ``url_log`` as a stream; the kept per-host table is the result."""
+    table = scratch_path(spark, "stream-urls-table")
     run_top_urls(table_stream(spark, tables_dir, "url_log"), scratch_path(spark, "stream-urls-ckpt"),
-                 out, k)
-    return runner.latest_batch(spark, out, "host string, url string, count bigint, rank int")
+                 table, k)
+    return top_urls_result(spark, table)
 
 
 def running_region_counts(lines: DataFrame, rules: DataFrame) -> DataFrame:

@@ -271,7 +271,7 @@ def test_url_and_province_streams_restart(spark, root, scratch):
             else:
                 log_streams.run_requests_by_province(lines, rules, ckpt, out)
         if name == "url_log":
-            got = runner.latest_batch(spark, out, "host string, url string, count bigint, rank int")
+            got = log_streams.top_urls_result(spark, out)
             want = weblog.top_urls_per_host(spark, tables)
         else:
             got = runner.latest_batch(spark, out, "location string, counts bigint")
@@ -358,3 +358,19 @@ def test_watermark_bounded_dedupe(spark, scratch):
                                        process=runner.batch_writer(out)))
     got = {r.word: r["count"] for r in runner.latest_batch(spark, out, "word string, count bigint").collect()}
     assert got == {"a": 1, "b": 1, "c": 1}
+
+
+def test_rerank_hosts_is_exact_and_idempotent(spark):
+    schema = "url string, count bigint"
+    # counts made up for the test: running totals after two batches
+    first = spark.createDataFrame([("http://h/a", 5), ("http://h/b", 3), ("http://h/c", 1),
+                                   ("http://g/x", 2)], schema)
+    top1 = log_streams.rerank_hosts(first, None)
+    assert sorted(map(tuple, top1.collect())) == [("g", "http://g/x", 2, 1), ("h", "http://h/a", 5, 1),
+                                                  ("h", "http://h/b", 3, 2)]
+    second = spark.createDataFrame([("http://h/c", 6), ("http://h/b", 4)], schema)
+    top2 = log_streams.rerank_hosts(second, top1)
+    assert sorted(map(tuple, top2.collect())) == [("h", "http://h/a", 5, 2), ("h", "http://h/c", 6, 1)]
+    merged = top1.join(top2.select("host").distinct(), "host", "left_anti").unionByName(top2)
+    again = log_streams.rerank_hosts(second, merged)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, top2.collect()))
