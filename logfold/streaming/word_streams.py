@@ -176,32 +176,39 @@ def running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sliding_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word counts over 15-second windows every 10 seconds of message time."""
-    out = _run(spark, sliding_counts(_topic_words(spark, tables_dir)), "complete", "sliding-words")
-    return runner.latest_batch(
-        spark, out, "window_start timestamp, window_end timestamp, word string, count bigint")
+    """Word counts over 15-second windows every 10 seconds of message time.
+
+    Update mode: each batch writes only the (window, word) counts it
+    changed, and the result is the newest count of every pair.
+    """
+    out = _run(spark, sliding_counts(_topic_words(spark, tables_dir)), "update", "sliding-words")
+    return runner.latest_per_key(
+        spark, out, ["window_start", "window_end", "word"],
+        "window_start timestamp, window_end timestamp, word string, count bigint")
 
 
 def window_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tokens per sliding window."""
-    out = _run(spark, window_totals(_topic_words(spark, tables_dir)), "complete", "window-totals")
-    return runner.latest_batch(spark, out,
-                               "window_start timestamp, window_end timestamp, total bigint")
+    """Tokens per sliding window (update mode, newest total per window)."""
+    out = _run(spark, window_totals(_topic_words(spark, tables_dir)), "update", "window-totals")
+    return runner.latest_per_key(spark, out, ["window_start", "window_end"],
+                                 "window_start timestamp, window_end timestamp, total bigint")
 
 
 def window_word_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each word's share of its sliding window, computed on whole windows."""
-    out = _run(spark, sliding_counts(_topic_words(spark, tables_dir)), "complete", "window-share",
-               transform=with_window_share)
-    return runner.latest_batch(spark, out,
-                               "window_start timestamp, word string, count bigint, share double")
+    """Each word's share of its sliding window, from the current window counts.
+
+    The stream keeps (window, word) counts; shares are computed when the
+    counts are read, since one new word changes every share of its window.
+    """
+    counts = sliding_word_count(spark, tables_dir)
+    return with_window_share(counts.drop("window_end"))
 
 
 def approx_distinct_words_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct words per hour of message time."""
-    out = _run(spark, hourly_distinct_words(_topic_words(spark, tables_dir)), "complete",
+    """Estimated distinct words per hour of message time (newest estimate per hour)."""
+    out = _run(spark, hourly_distinct_words(_topic_words(spark, tables_dir)), "update",
                "hourly-distinct")
-    return runner.latest_batch(spark, out, "hour timestamp, words double")
+    return runner.latest_per_key(spark, out, ["hour"], "hour timestamp, words double")
 
 
 def agent_word_count_per_batch(spark: SparkSession, tables_dir: str,
