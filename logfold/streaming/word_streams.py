@@ -134,19 +134,23 @@ def count_per_batch(stream: DataFrame, keys: list[str], checkpoint: str, output_
 
 def stream_word_count(lines: DataFrame, mode: str, checkpoint: str, output_path: str,
                       line: str = "line", available_now: bool = True,
-                      processing_time: str | None = "5 seconds", length: int = 15, slide: int = 10):
+                      processing_time: str | None = "5 seconds", length: int = 15, slide: int = 10,
+                      changed_only: bool = False):
     """Word counts of a line stream: ``per_batch``, ``running`` or ``sliding``.
 
-    ``running`` emits every word each batch (complete mode); ``sliding``
-    needs a ``timestamp`` column and counts the last ``length`` seconds
-    every ``slide`` seconds.
+    ``running`` emits every word each batch (complete mode), or with
+    ``changed_only`` only the words whose totals changed (update mode, for
+    large vocabularies; read the result with ``runner.latest_per_key``).
+    ``sliding`` needs a ``timestamp`` column and counts the last ``length``
+    seconds every ``slide`` seconds.
     """
     if mode == "per_batch":
         words = line_tokens(lines, line, keep=())
         return count_per_batch(words, ["word"], checkpoint, output_path, available_now,
                                processing_time)
     if mode == "running":
-        result, output_mode = running_counts(line_tokens(lines, line, keep=())), "complete"
+        result = running_counts(line_tokens(lines, line, keep=()))
+        output_mode = "update" if changed_only else "complete"
     elif mode == "sliding":
         result, output_mode = sliding_counts(line_tokens(lines, line), length, slide), "complete"
     else:

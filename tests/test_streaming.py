@@ -374,3 +374,20 @@ def test_rerank_hosts_is_exact_and_idempotent(spark):
     merged = top1.join(top2.select("host").distinct(), "host", "left_anti").unionByName(top2)
     again = log_streams.rerank_hosts(second, merged)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, top2.collect()))
+
+
+def test_running_counts_changed_only(spark, scratch):
+    landing = f"{scratch}/landing"
+    for i, text in enumerate(["a b a", "b c", "a"]):
+        spark.createDataFrame([(text,)], "line string").coalesce(1).write.parquet(f"{landing}/b{i}")
+    schema = spark.createDataFrame([], "line string").schema
+    stream = landing_stream(spark, landing + "/*", schema, max_files_per_trigger=1)
+    out = f"{scratch}/out"
+    runner.run_until_done(word_streams.stream_word_count(stream, "running", f"{scratch}/ckpt", out,
+                                                         changed_only=True))
+    per_batch = {}
+    for r in runner.all_batches(spark, out, "word string, count bigint").collect():
+        per_batch.setdefault(r.batch_id, {})[r.word] = r["count"]
+    assert per_batch == {0: {"a": 2, "b": 1}, 1: {"b": 2, "c": 1}, 2: {"a": 3}}
+    final = runner.latest_per_key(spark, out, ["word"], "word string, count bigint")
+    assert {r.word: r["count"] for r in final.collect()} == {"a": 3, "b": 2, "c": 1}
