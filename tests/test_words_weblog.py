@@ -109,3 +109,24 @@ def test_top_urls_per_host_writes_folders(spark, scratch):
 def test_url_rejects_sql(spark, root, scale):
     tables = f"{root}/{scale}"
     assert_same(weblog.url_log_rejects(spark, tables), duck(tables), weblog.URL_LOG_REJECTS_SQL)
+
+
+def test_word_count_text_export_is_globally_ordered(spark, root, scratch):
+    import glob
+    out = f"{scratch}/wc"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        words.run_word_count(spark, f"{root}/sf0.01", out)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = sorted(glob.glob(f"{out}/part-*"))
+    assert len(parts) > 1
+    lines = [line.rstrip("\n") for p in parts for line in open(p, encoding="utf-8")]
+    pairs = []
+    for line in lines:
+        word, count = line[1:-1].rsplit(",", 1)
+        pairs.append((-int(count), word))
+    assert pairs == sorted(pairs)
+    assert len(pairs) == words.count_words(spark.read.parquet(f"{root}/sf0.01/text_lines.parquet")).count()
