@@ -1,0 +1 @@
+"""Batch jobs by domain: stations, web log, address ranges, people, message log, words."""

@@ -1,0 +1 @@
+"""Readers and writers: landed tables, delimited text, JSON, Parquet, JDBC, streams."""

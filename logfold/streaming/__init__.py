@@ -1,0 +1 @@
+"""Structured Streaming jobs with checkpoints and append-only, replay-safe outputs."""
