@@ -33,15 +33,27 @@ def run_sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
     return spark.sql(query)
 
 
-def join_dimension(facts: DataFrame, dim: DataFrame, on: list[str] | str) -> DataFrame:
-    """Inner equi-join of facts to a dimension table.
+# Largest dimension table (in rows) that is broadcast after counting it.
+DEFAULT_DIMENSION_ROWS = 1_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_DIMENSION_ROWS) -> DataFrame:
+    """``dim`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The rows are counted, so the decision rests on the real size rather
+    than an estimate; a larger table is joined by shuffling both sides.
+    """
+    return F.broadcast(dim) if dim.count() <= max_rows else dim
+
+
+def join_dimension(facts: DataFrame, dim: DataFrame, on: list[str] | str, how: str = "inner",
+                   max_broadcast_rows: int = DEFAULT_DIMENSION_ROWS) -> DataFrame:
+    """Equi-join of facts to a dimension table (inner by default).
 
     Facts without a match drop out and a key listed twice in the dimension
-    repeats its facts.  Spark broadcasts the dimension when its measured
-    size is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both
-    sides otherwise.
+    repeats its facts.  The dimension is broadcast only when counted small.
     """
-    return facts.join(dim, on, "inner")
+    return facts.join(broadcast_if_small(dim, max_broadcast_rows), on, how)
 
 
 def with_load_date(df: DataFrame, as_of=None, name: str = "accesse_date") -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from logfold.functions.text import decode_utf8, field, is_digits, with_parts
 from logfold.operators.rank import with_position
+from logfold.operators.relational import join_dimension
 from logfold.operators.versioned import merge_by_key, read_latest
 from logfold.sources.tables import read_table
 
@@ -79,8 +80,8 @@ def unconsumed(messages: DataFrame, commits: DataFrame, group: str,
     """Distinct messages at or after the group's start on their partition."""
     distinct = distinct_rows(messages)
     starts = start_offsets(partition_ranges(distinct), latest_positions(commits), group, reset)
-    return (distinct.join(starts.select("topic", "partition", "start_offset"),
-                          ["topic", "partition"])
+    return (join_dimension(distinct, starts.select("topic", "partition", "start_offset"),
+                           ["topic", "partition"])
                     .where(F.col("offset") >= F.col("start_offset"))
                     .drop("start_offset"))
 
@@ -101,13 +102,13 @@ def offset_gap_ranges(messages: DataFrame) -> DataFrame:
     succ = present.select("topic", "partition", (F.col("offset") - 1).alias("offset"))
     pred = present.select("topic", "partition", (F.col("offset") + 1).alias("offset"))
     # present offsets whose successor is missing: a gap starts right after
-    starts = (present.join(succ, MESSAGE_KEY, "left_anti")
-              .join(bounds, ["topic", "partition"])
+    starts = (join_dimension(present.join(succ, MESSAGE_KEY, "left_anti"), bounds,
+                             ["topic", "partition"])
               .where(F.col("offset") < F.col("hi"))
               .select("topic", "partition", (F.col("offset") + 1).alias("gap_from")))
     # present offsets whose predecessor is missing: a gap ends there
-    ends = (present.join(pred, MESSAGE_KEY, "left_anti")
-            .join(bounds, ["topic", "partition"])
+    ends = (join_dimension(present.join(pred, MESSAGE_KEY, "left_anti"), bounds,
+                           ["topic", "partition"])
             .where(F.col("offset") > F.col("lo"))
             .select("topic", "partition", F.col("offset").alias("gap_until")))
     s = with_position(starts, [F.col("topic"), F.col("partition"), F.col("gap_from")], "_k")

@@ -22,6 +22,7 @@ from logfold.functions.text import field, is_digits, strip_cr, with_parts
 from logfold.functions.timefmt import packed_date, packed_epoch_seconds
 from logfold.operators.aggregate import nest_ranked
 from logfold.operators.rank import top_k_per_group
+from logfold.operators.relational import join_dimension
 from logfold.sources.sinks import write_table, write_with_quarantine
 from logfold.sources.tables import read_table
 
@@ -115,11 +116,11 @@ def dwell_totals(events: DataFrame) -> DataFrame:
 def with_coordinates(dwell: DataFrame, sites: DataFrame) -> DataFrame:
     """Inner join on the exact station code; each matching site line is a row.
 
-    The site list is small and fixed in size, so Spark broadcasts it when its
-    measured size is under the broadcast threshold and shuffles otherwise.
+    The site list is broadcast when its counted size is small and shuffled
+    with the dwell totals otherwise.
     """
-    return (dwell.join(sites.select("lac", "lon", "lat"), "lac", "inner")
-                 .select("phone", "lac", "lon", "lat", "dwell"))
+    return (join_dimension(dwell, sites.select("lac", "lon", "lat"), "lac")
+            .select("phone", "lac", "lon", "lat", "dwell"))
 
 
 def rank_known_stations(dwell: DataFrame, sites: DataFrame, k: int = 2) -> DataFrame:
@@ -223,7 +224,7 @@ def unknown_station_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_station = events.groupBy("lac").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("phone").alias("phones"))
     sites = parsed_cell_sites(spark, tables_dir).select("lac")
-    return per_station.join(sites, "lac", "left_anti").select("lac", "events", "phones")
+    return join_dimension(per_station, sites, "lac", "left_anti").select("lac", "events", "phones")
 
 
 def station_visitor_counts(spark: SparkSession, tables_dir: str, enter_flag: str = "1") -> DataFrame:
@@ -261,7 +262,7 @@ def approx_station_dwell_quantiles(spark: SparkSession, tables_dir: str,
     events = signed_event_seconds(_lines(spark, tables_dir, "cell_log"))
     dwell = dwell_totals(events)
     known = parsed_cell_sites(spark, tables_dir).select("lac").distinct()
-    per_station = dwell.join(known, "lac", "left_semi")
+    per_station = join_dimension(dwell, known, "lac", "left_semi")
     q = F.percentile_approx("dwell", [0.5, 0.9], accuracy)
     return (per_station.groupBy("lac")
             .agg(F.count(F.lit(1)).alias("phones"), q.alias("_q"))

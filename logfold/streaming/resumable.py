@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from logfold.functions.text import decode_utf8, tokens
 from logfold.plans.message_log import (distinct_rows, latest_positions, partition_ranges,
                                        start_offsets, utf8_decode_sql)
+from logfold.operators.relational import join_dimension
 from logfold.session import scratch_path
 from logfold.sources.tables import read_parquet_if_exists, read_table
 from logfold.streaming import runner
@@ -46,8 +47,7 @@ def plan_batches(messages: DataFrame, origin: DataFrame, positions: DataFrame,
               .join(positions.select("topic", "partition", "next_offset"),
                     ["topic", "partition"], "left"))
     begin = F.greatest(F.col("origin"), F.coalesce(F.col("next_offset"), F.col("origin")))
-    return (distinct_rows(messages)
-            .join(starts, ["topic", "partition"])
+    return (join_dimension(distinct_rows(messages), starts, ["topic", "partition"])
             .where(F.col("offset") >= begin)
             .withColumn("batch_id", F.floor((F.col("offset") - F.col("origin")) / per_batch))
             .drop("next_offset"))
