@@ -5,6 +5,12 @@ import pytest
 
 from logfold.session import build_session
 
+# Python workers are started by the JVM and import the package by name, so
+# they need the repository on their path whatever the working folder is.
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    p for p in [REPO, os.environ.get("PYTHONPATH", "")] if p)
+
 # Rows collected from Spark render timestamps in the process time zone.
 os.environ["TZ"] = "UTC"
 time.tzset()
