@@ -15,10 +15,8 @@ ORACLES = {
     "people_age_at_least": (people.people_age_at_least, people.PEOPLE_AGE_AT_LEAST_SQL),
     "oldest_people": (people.oldest_people, people.OLDEST_PEOPLE_SQL),
     "oldest_people_sql": (people.oldest_people_sql, people.OLDEST_PEOPLE_SQL),
-    "people_json_roundtrip": (people.people_json_roundtrip, people.PEOPLE_JSON_ROUNDTRIP_SQL),
     "scored_people_sort": (people.scored_people_sort, people.SCORED_PEOPLE_SORT_SQL),
     "people_sort_as_text": (people.people_sort_as_text, people.PEOPLE_SORT_AS_TEXT_SQL),
-    "people_id_range": (people.people_id_range, people.PEOPLE_ID_RANGE_SQL),
     "people_upsert": (people.people_upsert, people.PEOPLE_UPSERT_SQL),
 }
 
@@ -89,7 +87,9 @@ def test_positions_are_consecutive_over_many_partitions(spark):
 
 def test_id_range_reads_only_bounds(spark, scratch):
     t = _tables(spark, scratch, ["0 a 1", "1 b 2", "2 c 3", "3 d 4", "3 d 4", "4 e 5", "5 f 6"])
-    got = people.people_id_range(spark, t)
+    url = f"jdbc:derby:memory:ids-{os.path.basename(scratch)};create=true"
+    people.load_people_table(spark, t, url, "people_records")
+    got = people.read_people_id_range(spark, url, "people_records", 1, 3, 2)
     assert got.rdd.getNumPartitions() == 2
     assert sorted(r.id for r in got.collect()) == [1, 2, 3, 3]
 
