@@ -30,12 +30,15 @@ def write_by_key(df: DataFrame, path: str, key: str, line: Column,
                  mode: str = "errorifexists") -> None:
     """One output folder per value of ``key`` (``key=value/``), lines ``line``.
 
-    Rows are hash-partitioned by the key first, so each key's folder is
-    written by one task and holds one part file; the number of keys is not
+    Rows are rebalanced by the key first: a key's rows go to one task, so
+    its folder usually holds one part file, while adaptive execution splits
+    a partition that grows past the advisory size over several tasks.  A
+    key holding a large share of the rows is then written as several part
+    files in parallel rather than by one task.  The number of keys is not
     limited by the driver.
     """
     (df.select(F.col(key), line.alias("value"))
-       .repartition(key)
+       .hint("rebalance", F.col(key))
        .write.mode(mode).partitionBy(key).text(path))
 
 
