@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from logfold.functions.text import ColumnOrName, _col, is_digits, split_fields
 
-_DOTTED_QUAD = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
-
 
 def ipv4_fold(address: ColumnOrName) -> Column:
     """Fold the '.'-separated parts: ``n = (n << 8) | part``, from 0.
@@ -23,20 +21,28 @@ def ipv4_fold(address: ColumnOrName) -> Column:
     return F.when(_col(address).isNotNull() & usable, folded)
 
 
+def _octets(address: Column) -> tuple[list[Column], Column]:
+    """The first four '.'-separated parts (null past the end) and the number of parts."""
+    parts = F.split(address, r"\.", -1)
+    return [F.get(parts, i) for i in range(4)], F.size(parts)
+
+
 def is_valid_ipv4(address: ColumnOrName) -> Column:
-    """Exactly four parts of one to three ASCII digits, each at most 255."""
-    a = _col(address)
-    octets = [F.regexp_extract(a, _DOTTED_QUAD, i).try_cast("int") for i in range(1, 5)]
-    shaped = F.coalesce(a.rlike(_DOTTED_QUAD), F.lit(False))
-    in_range = octets[0] <= 255
-    for o in octets[1:]:
-        in_range = in_range & (o <= 255)
-    return shaped & F.coalesce(in_range, F.lit(False))
+    """Exactly four parts of one to three ASCII digits, each at most 255.
+
+    A split and per-part digit tests rather than regular expressions, since
+    this runs on every access line.
+    """
+    octets, count = _octets(_col(address))
+    ok = count == 4
+    for o in octets:
+        ok = ok & is_digits(o) & (F.length(o) <= 3) & (o.try_cast("int") <= 255)
+    return F.coalesce(ok, F.lit(False))
 
 
 def ipv4_number(address: ColumnOrName) -> Column:
     """``a*16777216 + b*65536 + c*256 + d`` for a valid address, else null."""
     a = _col(address)
-    octets = [F.regexp_extract(a, _DOTTED_QUAD, i).try_cast("bigint") for i in range(1, 5)]
+    octets = [o.try_cast("bigint") for o in _octets(a)[0]]
     value = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
     return F.when(is_valid_ipv4(a), value)

@@ -22,8 +22,13 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def strip_cr(c: ColumnOrName) -> Column:
-    """Drop one trailing carriage return (a CRLF file read as LF lines)."""
-    return F.regexp_replace(_col(c), r"\r\z", "")
+    """Drop one trailing carriage return (a CRLF file read as LF lines).
+
+    A suffix test and a substring, not a regular expression: this runs on
+    every landed line.
+    """
+    s = _col(c)
+    return F.when(s.endswith("\r"), s.substr(F.lit(1), F.length(s) - 1)).otherwise(s)
 
 
 def split_fields(c: ColumnOrName, sep: str) -> Column:
@@ -32,7 +37,9 @@ def split_fields(c: ColumnOrName, sep: str) -> Column:
         raise ValueError("separator must be one character")
     s = _col(c)
     pattern = re.escape(sep)
-    trimmed = F.regexp_replace(s, f"(?:{pattern})+\\z", "")
+    # rtrim with a one-character set drops exactly the trailing run of the
+    # separator, without a regular expression.
+    trimmed = F.rtrim(s, F.lit(sep))
     return (F.when(s == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, pattern, -1)))
@@ -69,13 +76,21 @@ def tokens(line: ColumnOrName, drop_empty: bool = False) -> Column:
 
 
 def is_digits(c: ColumnOrName) -> Column:
-    """True when the text is one or more ASCII digits and nothing else."""
-    return F.coalesce(_col(c).rlike(r"^[0-9]+\z"), F.lit(False))
+    """True when the text is one or more ASCII digits and nothing else.
+
+    Deleting the ten digits with ``translate`` must leave nothing; no
+    regular expression runs per row.
+    """
+    s = _col(c)
+    return F.coalesce((F.length(s) > 0) & (F.length(F.translate(s, "0123456789", "")) == 0),
+                      F.lit(False))
 
 
 def is_integer_text(c: ColumnOrName) -> Column:
     """True for an optionally signed run of ASCII digits."""
-    return F.coalesce(_col(c).rlike(r"^[+-]?[0-9]+\z"), F.lit(False))
+    s = _col(c)
+    signed = s.startswith("+") | s.startswith("-")
+    return is_digits(F.when(signed, s.substr(F.lit(2), F.length(s))).otherwise(s))
 
 
 def decode_utf8(c: ColumnOrName) -> Column:

@@ -9,7 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logfold.functions.text import ColumnOrName, _col
+from logfold.functions.text import ColumnOrName, _col, is_digits
+
+
+def _digit_run(s: Column, n: int) -> Column:
+    """True when the text is exactly ``n`` ASCII digits."""
+    return F.coalesce((F.length(s) == n) & is_digits(s), F.lit(False))
 
 
 def _part(s: Column, start: int, length: int) -> Column:
@@ -32,20 +37,20 @@ def packed_timestamp(c: ColumnOrName, digits: int = 14) -> Column:
               else F.lit(0).cast("decimal(8,6)"))
     ts = F.try_make_timestamp(_part(s, 1, 4), _part(s, 5, 2), _part(s, 7, 2),
                               _part(s, 9, 2), minute, second, F.lit("UTC"))
-    return F.when(F.coalesce(head.rlike(f"^[0-9]{{{digits}}}\\z"), F.lit(False)), ts)
+    return F.when(_digit_run(head, digits), ts)
 
 
 def packed_epoch_seconds(c: ColumnOrName) -> Column:
     """Epoch seconds of an exact 14-digit ``yyyyMMddHHmmss`` UTC time."""
     s = _col(c)
-    exact = F.coalesce(s.rlike(r"^[0-9]{14}\z"), F.lit(False))
+    exact = _digit_run(s, 14)
     return F.when(exact, F.unix_seconds(packed_timestamp(s, 14)))
 
 
 def packed_date(c: ColumnOrName) -> Column:
     """Date of the first eight characters as ``yyyyMMdd``, null if not real."""
     head = F.substring(_col(c), 1, 8)
-    ok = F.coalesce(head.rlike(r"^[0-9]{8}\z"), F.lit(False))
+    ok = _digit_run(head, 8)
     return F.when(ok, F.try_to_date(head, "yyyyMMdd"))
 
 

@@ -7,7 +7,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from logfold.functions.netaddr import ipv4_fold, ipv4_number
-from logfold.functions.text import split_fields, strip_cr, tokens
+from logfold.functions.text import is_digits, is_integer_text, split_fields, strip_cr, tokens
+from logfold.functions.timefmt import packed_date
 from logfold.functions.urls import URL_HOST_PATTERN, url_host
 
 SETTINGS = settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
@@ -72,7 +73,7 @@ def py_number(address):
 @SETTINGS
 @given(st.lists(st.one_of(
     st.builds(lambda xs: ".".join(map(str, xs)), st.lists(st.integers(0, 300), min_size=1, max_size=5)),
-    st.text(alphabet="0123456789. x", max_size=12)), min_size=1, max_size=40))
+    st.text(alphabet="0123456789. x+\r\u0661", max_size=12)), min_size=1, max_size=40))
 def test_address_fold_and_number(spark, values):
     assert _eval(spark, values, ipv4_fold) == [py_fold(v) for v in values]
     assert _eval(spark, values, ipv4_number) == [py_number(v) for v in values]
@@ -106,3 +107,37 @@ def test_drop_empty_tokens_and_strict_hosts(spark):
     assert _eval(spark, ["http://h/x"], lambda c: url_host(c, strict=True)) == ["h"]
     with pytest.raises(Exception):
         _eval(spark, ["nourl"], lambda c: url_host(c, strict=True))
+
+
+# '\u0661' is ARABIC-INDIC DIGIT ONE: a Unicode digit that is not ASCII.
+DIGIT_TEXT = st.text(alphabet="0123456789+- a\r\u0661", max_size=10)
+
+
+@SETTINGS
+@given(st.lists(st.one_of(DIGIT_TEXT, st.none()), min_size=1, max_size=40))
+def test_digit_tests_match_patterns(spark, values):
+    def full(pattern, v):
+        return v is not None and re.fullmatch(pattern, v, flags=re.ASCII) is not None
+    assert _eval(spark, values, is_digits) == [full(r"[0-9]+", v) for v in values]
+    assert _eval(spark, values, is_integer_text) == [full(r"[+-]?[0-9]+", v) for v in values]
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.builds(lambda y, m, d, t: f"{y:04d}{m:02d}{d:02d}{t}",
+                                    st.integers(1, 9999), st.integers(0, 13),
+                                    st.integers(0, 32), DIGIT_TEXT),
+                          DIGIT_TEXT), min_size=1, max_size=40))
+def test_packed_date_needs_eight_ascii_digits(spark, values):
+    import datetime
+
+    def model(v):
+        head = v[:8]
+        if not re.fullmatch(r"[0-9]{8}", head, flags=re.ASCII):
+            return None
+        try:
+            return datetime.date(int(head[:4]), int(head[4:6]), int(head[6:8]))
+        except ValueError:
+            return None
+    # Text starting with year 0000 is left out: Python dates begin at year 1.
+    values = [v for v in values if not v.startswith("0000")] or ["x"]
+    assert _eval(spark, values, packed_date) == [model(v) for v in values]
