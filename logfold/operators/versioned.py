@@ -82,5 +82,9 @@ def _merge_bucketed(spark: SparkSession, target_path: str, updates: DataFrame,
         merged = (kept.unionByName(upd)
                       .join(newest, "bucket", "left")
                       .withColumn("version", F.coalesce(F.col("version") + 1, F.lit(1))))
-    merged.write.mode("append").partitionBy("bucket", "version").parquet(target_path)
+    # Rebalancing by bucket gives each bucket's new version about one file
+    # (adaptive execution splits an oversized bucket over several tasks),
+    # instead of one small file per task for every bucket the task holds.
+    (merged.hint("rebalance", F.col("bucket"))
+           .write.mode("append").partitionBy("bucket", "version").parquet(target_path))
     return read_latest(spark, target_path)

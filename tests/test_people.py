@@ -139,3 +139,23 @@ def test_bucketed_upsert_rewrites_only_touched_buckets(spark, scratch):
     assert 1 <= len(second_versions) <= 2
     again = {r.id: (r.name, r.age) for r in people.people_upsert(spark, t2, target, buckets=8).collect()}
     assert again == merged
+
+
+def test_bucketed_merge_writes_one_file_per_small_bucket(spark, scratch):
+    import glob
+    t = _tables(spark, f"{scratch}/a", [f"{i} p{i} {20 + i} 50" for i in range(1, 41)])
+    target = f"{scratch}/table"
+    people.people_upsert(spark, t, target, buckets=4)
+    # Rows kept from the previous version leave the merge's join spread over
+    # every shuffle partition; coalescing is off so that they stay spread.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        t2 = _tables(spark, f"{scratch}/b", [f"{i} q{i} {30 + i} 60" for i in range(1, 21)])
+        merged = people.people_upsert(spark, t2, target, buckets=4)
+        assert merged.count() == 40
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    folders = glob.glob(f"{target}/bucket=*/version=2")
+    assert folders
+    for folder in folders:
+        assert len(glob.glob(f"{folder}/part-*")) == 1
