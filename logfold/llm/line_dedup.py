@@ -62,7 +62,7 @@ def key_summary(places: DataFrame, salts: int = SALTS) -> DataFrame:
             .where("turn = 1").drop("turn"))
 
 
-def keep_bitmaps(docs: DataFrame, places: DataFrame, min_docs: int = 10,
+def keep_bitmaps(places: DataFrame, min_docs: int = 10,
                  keep_first: bool = False) -> DataFrame:
     """Bitmaps (doc_id, text_id, keep_bits) of the documents that lose lines.
 
@@ -85,34 +85,38 @@ def keep_bitmaps(docs: DataFrame, places: DataFrame, min_docs: int = 10,
 
 
 def dedupe_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = False) -> DataFrame:
-    """Documents with ``text`` reduced to its kept lines, plus n_lines and n_dropped.
+    """Each document's row with its kept text: row, text, n_lines and n_dropped.
 
-    All columns and rows of ``docs`` stay.  Null and empty texts hold one
-    empty line, which is never dropped, and become empty.  Repeated rows of
-    one ``doc_id`` count as one document; rows without an id count as one.
+    ``row`` holds all columns of ``docs`` as they were.  Null and empty texts
+    hold one empty line, which is never dropped, and become empty.  Repeated
+    rows of one ``doc_id`` count as one document; so do rows without an id.
     """
     places_path = scratch_path(docs.sparkSession, "line-places")
     line_places(docs).write.parquet(places_path)
     places = docs.sparkSession.read.parquet(places_path)
-    bitmaps = keep_bitmaps(docs, places, min_docs, keep_first).select(
-        F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"), F.col("keep_bits").alias("_keep"))
-    rows = docs.join(bitmaps, F.col("doc_id").eqNullSafe(F.col("_doc"))
-                     & (F.xxhash64("text") == F.col("_text")), "left")
-    rows = rows.withColumn("_lines", text_lines(F.col("text")))
-    kept = F.expr(f"""CASE WHEN _keep IS NULL THEN _lines ELSE filter(_lines, (line, i) ->
-        (shiftright(coalesce(get(_keep, cast(i div {WORD_BITS} AS int)), -1L), i % {WORD_BITS}) & 1L) = 1L) END""")
-    rows = rows.withColumn("_kept", kept)
-    return rows.select(
-        *[F.array_join("_kept", "\n").alias(c) if c == "text" else F.col(c) for c in docs.columns
-          if c not in ("n_lines", "n_dropped")],
-        F.size("_lines").cast("long").alias("n_lines"),
-        (F.size("_lines") - F.size("_kept")).cast("long").alias("n_dropped"))
+    bitmaps = keep_bitmaps(places, min_docs, keep_first).select(
+        F.col("doc_id").alias("bitmap_doc"), F.col("text_id").alias("bitmap_text"), "keep_bits")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.struct(*docs.columns).alias("row"))
+    rows = rows.join(bitmaps, F.col("doc_id").eqNullSafe(F.col("bitmap_doc"))
+                     & (F.col("text_id") == F.col("bitmap_text")), "left")
+    rows = rows.withColumn("lines", text_lines(F.col("row.text")))
+    kept = F.expr(f"""CASE WHEN keep_bits IS NULL THEN lines ELSE filter(lines, (line, i) ->
+        (shiftright(coalesce(get(keep_bits, cast(i div {WORD_BITS} AS int)), -1L), i % {WORD_BITS}) & 1L) = 1L) END""")
+    return rows.withColumn("kept", kept).select(
+        "row", F.array_join("kept", "\n").alias("text"), F.size("lines").cast("long").alias("n_lines"),
+        (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"))
+
+
+def without_common_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = False) -> DataFrame:
+    """The documents with ``text`` reduced to its kept lines, all other columns as they are."""
+    return dedupe_lines(docs, min_docs, keep_first).select(
+        *[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digest of every document after lines found in ten or more documents are dropped."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return dedupe_lines(docs).select("doc_id", "n_lines", "n_dropped",
+    return dedupe_lines(docs).select("row.doc_id", "n_lines", "n_dropped",
                                      F.sha2("text", 256).alias("kept_sha256"))
 
 
