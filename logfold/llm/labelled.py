@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logfold.llm.components import stored
 from logfold.llm.words import slices
 
 # Distinct features of each text of a column, and each text's offsets.
@@ -20,10 +21,19 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % folds
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, used: Column) -> DataFrame:
-    """Label (0 or 1) and text of the labelled documents for which ``used`` holds."""
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, used: Column,
+                   rows_per_label: int = 10_000) -> DataFrame:
+    """Label (0 or 1) and text of labelled documents for which ``used`` holds.
+
+    At most ``rows_per_label`` labelled rows of each label are taken, chosen
+    by the hash of their ids.  So few ids can go to every task, and the
+    corpus is scanned for their texts without a shuffle.
+    """
     known = labels.where(F.col(label).isin(0, 1) & used).select("doc_id", F.col(label).alias("label"))
-    return docs.select("doc_id", "text").where(used).join(known, "doc_id").select("doc_id", "label", "text")
+    chosen = [known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_label)
+              for value in (0, 1)]
+    texts = docs.select("doc_id", "text").where(used).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    return stored(texts.select("doc_id", "label", "text"), "labelled-texts")
 
 
 def counts_by_label(texts: DataFrame, extract: Extract, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -31,8 +31,8 @@ FOLDS, HELD_OUT = 3, 1
 class Training:
     """Bounds and strengths of the fit.
 
-    Count ratios use all labelled texts; the support vectors are sought among
-    at most ``rows_per_label`` texts of each label.
+    Count ratios use all texts given; the support vectors are sought among at
+    most ``rows_per_label`` texts of each label.
     """
 
     rows_per_label: int = 4000
@@ -84,9 +84,12 @@ def indicators(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     kinds = [(text, words.hash), (text[pair], words.hash[pair] * prime + words.hash[pair + 1]),
              (text, shape), (text[pair], shape[pair] * prime + shape[pair + 1])]
     # a shape that makes up an eighth, a quarter or half of a text's words
-    of_text, count = np.unique(np.stack([text, shape]), axis=1, return_counts=True) if len(text) else (np.zeros((2, 0), np.uint64), np.zeros(0))
-    share = count / np.maximum(np.diff(words.first), 1)[of_text[0].astype(np.int64)]
-    kinds += [(of_text[0][share >= s], of_text[1][share >= s] + np.uint64(1000 * s)) for s in (0.125, 0.25, 0.5)]
+    # (40 bits of a shape's hash tell shapes apart)
+    forty = np.uint64(40)
+    runs, count = np.unique((text << forty) | (shape >> np.uint64(24)), return_counts=True)
+    of_text = runs >> forty
+    share = count / np.maximum(np.diff(words.first), 1)[of_text.astype(np.int64)]
+    kinds += [(of_text[share >= s], (runs[share >= s] << np.uint64(24)) + np.uint64(1000 * s)) for s in (0.125, 0.25, 0.5)]
     keys = np.concatenate([(t << np.uint64(BITS)) | (mix(f + np.uint64(k)) >> np.uint64(64 - BITS))
                            for k, (t, f) in enumerate(kinds)])
     keys = np.unique(keys)

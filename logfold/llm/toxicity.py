@@ -37,7 +37,7 @@ class Training:
 
     A feature marks toxic tokens if at least ``min_texts`` toxic texts hold
     it and it is ``min_odds`` times as frequent there as in other texts.
-    Feature counts use all labelled texts, the field at most
+    Feature counts use all texts given, the field at most
     ``rows_per_label`` texts of each label.
     """
 
