@@ -37,7 +37,8 @@ def packed_timestamp(c: ColumnOrName, digits: int = 14) -> Column:
               else F.lit(0).cast("decimal(8,6)"))
     ts = F.try_make_timestamp(_part(s, 1, 4), _part(s, 5, 2), _part(s, 7, 2),
                               _part(s, 9, 2), minute, second, F.lit("UTC"))
-    return F.when(_digit_run(head, digits), ts)
+    # second 60 would roll over into the next minute
+    return F.when(_digit_run(head, digits) & (second < 60), ts)
 
 
 def packed_epoch_seconds(c: ColumnOrName) -> Column:

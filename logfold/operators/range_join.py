@@ -20,12 +20,17 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 500_000
 
 
+# Points looked up are IPv4 numbers, from 0 to this one.
+LAST_POINT = 2**32 - 1
+
+
 def bucket_ranges(ranges: DataFrame, start: str, end: str, bits: int = 16,
                   bucket: str = "_bucket") -> DataFrame:
-    """One row per (range, bucket it touches)."""
-    return ranges.withColumn(
-        bucket, F.explode(F.sequence(F.shiftright(F.col(start), bits),
-                                     F.shiftright(F.col(end), bits))))
+    """One row per (range, bucket of possible points it touches); bounds stay as given."""
+    low = F.greatest(F.col(start), F.lit(0))
+    high = F.least(F.col(end), F.lit(LAST_POINT))
+    buckets = F.sequence(F.shiftright(low, bits), F.shiftright(high, bits))
+    return ranges.withColumn(bucket, F.explode(F.when(low <= high, buckets)))
 
 
 def prepare_ranges(ranges: DataFrame, start: str, end: str, bits: int = 16,

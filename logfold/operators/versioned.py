@@ -1,90 +1,95 @@
 """Tables keyed by a column set, kept as append-only versions.
 
 Without a table format that supports ``MERGE``, a keyed table is a folder of
-``version=<n>`` partitions.  Each merge reads the newest version, combines
-it with the updates and appends the result as the next version, so readers
-of the newest version never see a half-written merge and nothing is
-deleted.  Old versions remain as history.
-
-A large table is better kept in hash buckets (``bucket=<b>/version=<n>``):
-a merge then rewrites only the buckets its updates touch, each as a new
-version of that bucket, and readers take every bucket's newest version.
+hash buckets of the key.  A merge rewrites the buckets whose rows change, in
+a new folder ``version=<n>/attempt=<id>/bucket=<b>``, and then publishes them
+with one record in ``_commits``.  Readers open the newest published folder of
+each bucket and nothing else, so an interrupted merge is never seen and old
+versions cost nothing.  Nothing is deleted; old versions remain as history.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfold.sources.tables import read_parquet_if_exists
 
+COMMITS = "_commits"
 
-def merge_by_key(spark: SparkSession, target_path: str, updates: DataFrame,
-                 key: str | list[str], buckets: int | None = None) -> DataFrame:
-    """Merge ``updates`` into a versioned table folder keyed by ``key``.
 
-    The folder holds one ``version=<n>`` partition per merge.  A merge reads
-    the newest version, replaces rows whose key appears in ``updates``,
-    inserts new keys, and appends the result as the next version; readers
-    of the newest version never see a half-written merge.  Re-merging the
-    same updates gives a version with the same rows.  With ``buckets`` the
-    table is kept in that many hash buckets of the key (fixed for the life
-    of the table) and only touched buckets are rewritten.
-    """
-    if buckets is not None:
-        return _merge_bucketed(spark, target_path, updates, key, buckets)
-    current = None
-    version = 0
-    history = read_parquet_if_exists(spark, target_path)
-    if history is not None:
-        version = history.agg(F.max("version")).first()[0]
-        current = history.where(F.col("version") == version).drop("version")
-    merged = updates
-    if current is not None:
-        kept = current.join(updates.select(key), key, "left_anti")
-        merged = kept.unionByName(updates)
-    merged.withColumn("version", F.lit(version + 1)).write.mode("append") \
-        .partitionBy("version").parquet(target_path)
-    return read_latest(spark, target_path)
+def _newest_folders(spark: SparkSession, target_path: str) -> dict[int, tuple[int, str]]:
+    """Version and folder of each bucket's newest published rows."""
+    commits = read_parquet_if_exists(spark, f"{target_path}/{COMMITS}")
+    if commits is None:
+        return {}
+    newest = commits.groupBy("bucket").agg(F.max(F.struct("version", "attempt")).alias("at"))
+    return {r.bucket: (r["at"].version, f"{target_path}/version={r['at'].version}"
+                       f"/attempt={r['at'].attempt}/bucket={r.bucket}") for r in newest.collect()}
 
 
 def read_latest(spark: SparkSession, target_path: str) -> DataFrame | None:
-    """Rows of the newest version of a table written by ``merge_by_key``."""
-    history = read_parquet_if_exists(spark, target_path)
-    if history is None:
+    """Current rows of a table written by ``merge_by_key``; None before the first merge."""
+    folders = _newest_folders(spark, target_path)
+    if not folders:
         return None
-    if "bucket" in history.columns:
-        return _latest_buckets(history).drop("bucket", "version")
-    version = history.agg(F.max("version")).first()[0]
-    return history.where(F.col("version") == version).drop("version")
+    return spark.read.parquet(*[folder for _, folder in folders.values()])
 
 
-def _latest_buckets(history: DataFrame) -> DataFrame:
-    """Rows of each bucket's newest version (one row per bucket is joined back)."""
-    newest = history.groupBy("bucket").agg(F.max("version").alias("version"))
-    return history.join(newest, ["bucket", "version"], "left_semi")
+def _digests(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key with the number of its rows and the sum of their hashes."""
+    total = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    return rows.groupBy(*keys).agg(F.struct(F.count("*"), total).alias("_digest"))
 
 
-def _merge_bucketed(spark: SparkSession, target_path: str, updates: DataFrame,
-                    key: str | list[str], buckets: int) -> DataFrame:
+def merge_by_key(spark: SparkSession, target_path: str, updates: DataFrame,
+                 key: str | list[str], buckets: int | None = None,
+                 newer: str | None = None) -> DataFrame:
+    """Merge ``updates`` into a versioned table folder keyed by ``key``.
+
+    Rows whose key appears in ``updates`` are replaced and new keys inserted;
+    a key may have several rows, which are replaced together.
+    With ``newer``, a row is only replaced by one whose value in that column
+    is at least as large, so updates may arrive late.  ``buckets`` (fixed for
+    the life of the table, one by default) lets a merge rewrite only what it
+    touches; a merge that changes nothing writes nothing.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    upd = updates.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-    history = read_parquet_if_exists(spark, target_path)
-    if history is None:
-        merged = upd.withColumn("version", F.lit(1))
-    else:
-        newest = history.groupBy("bucket").agg(F.max("version").alias("version"))
-        touched = upd.select("bucket").distinct()
-        current = (history.join(newest, ["bucket", "version"], "left_semi")
-                          .join(touched, "bucket", "left_semi")
-                          .drop("version"))
-        kept = current.join(upd.select(*keys), keys, "left_anti")
-        merged = (kept.unionByName(upd)
-                      .join(newest, "bucket", "left")
-                      .withColumn("version", F.coalesce(F.col("version") + 1, F.lit(1))))
-    # Rebalancing by bucket gives each bucket's new version about one file
-    # (adaptive execution splits an oversized bucket over several tasks),
-    # instead of one small file per task for every bucket the task holds.
-    (merged.hint("rebalance", F.col("bucket"))
-           .write.mode("append").partitionBy("bucket", "version").parquet(target_path))
-    return read_latest(spark, target_path)
+    folders = _newest_folders(spark, target_path)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets or 1)).cast("int")
+    updates = updates.persist()
+    try:
+        changed = updates
+        if folders:
+            current = spark.read.parquet(*[folder for _, folder in folders.values()])
+            if newer is not None:
+                known = current.select(*keys, F.col(newer).alias("_known"))
+                changed = updates.join(known, keys, "left").where(
+                    F.col("_known").isNull() | (F.col(newer) >= F.col("_known"))).select(updates.columns)
+            was, now = (_digests(rows.select(updates.columns), keys) for rows in (current, changed))
+            same = was.withColumnRenamed("_digest", "_was")
+            differing = now.join(same, keys, "left").where(~F.col("_digest").eqNullSafe(F.col("_was"))).select(*keys)
+            changed = changed.join(differing, keys, "left_semi").select(updates.columns)
+        changed = changed.withColumn("bucket", bucket).persist()
+        touched = [r.bucket for r in changed.select("bucket").distinct().collect()]
+        if touched:
+            merged = changed
+            rewritten = [folders[b][1] for b in touched if b in folders]
+            if rewritten:
+                kept = spark.read.parquet(*rewritten).join(changed.select(*keys), keys, "left_anti")
+                merged = kept.withColumn("bucket", bucket).unionByName(changed)
+            version = 1 + max((v for v, _ in folders.values()), default=0)
+            attempt = "a" + uuid.uuid4().hex
+            # about one file per bucket; adaptive execution splits an oversized one
+            (merged.hint("rebalance", F.col("bucket")).write.partitionBy("bucket")
+             .parquet(f"{target_path}/version={version}/attempt={attempt}"))
+            (spark.createDataFrame([(b, version, attempt) for b in touched],
+                                   "bucket int, version long, attempt string")
+             .coalesce(1).write.mode("append").parquet(f"{target_path}/{COMMITS}"))
+        changed.unpersist()
+    finally:
+        updates.unpersist()
+    latest = read_latest(spark, target_path)
+    return latest if latest is not None else updates

@@ -49,9 +49,17 @@ def classify_events(lines: DataFrame) -> DataFrame:
                         reason.alias("reason"))
 
 
-def event_rejects(lines: DataFrame) -> DataFrame:
-    """Quarantine rows: ``src_file, line_no, value, reason``."""
-    return (classify_events(lines).where(F.col("reason").isNotNull())
+def event_rejects(lines: DataFrame, real_times: bool = False) -> DataFrame:
+    """Quarantine rows: ``src_file, line_no, value, reason``.
+
+    Jobs that need real date-times set ``real_times``, which also rejects
+    lines whose time is not one (``unreal_time``).
+    """
+    events = classify_events(lines)
+    if real_times:
+        unreal = F.col("reason").isNull() & packed_epoch_seconds("time_text").isNull()
+        events = events.withColumn("reason", F.when(unreal, "unreal_time").otherwise(F.col("reason")))
+    return (events.where(F.col("reason").isNotNull())
             .select("src_file", "line_no", "value", "reason"))
 
 
@@ -197,6 +205,25 @@ def top_stations_per_phone(spark: SparkSession, tables_dir: str, k: int = 2) ->
                                parsed_cell_sites(spark, tables_dir), k)
 
 
+def top_stations_by_day(spark: SparkSession, tables_dir: str, k: int = 2) -> DataFrame:
+    """Each phone's ``k`` known stations with the longest stay per UTC day, in seconds.
+
+    Days are cut at midnight: a stay that is still open at the end of a day
+    counts up to midnight, and the leave line of the next day counts from it.
+    """
+    events = classify_events(_lines(spark, tables_dir, "cell_log")).where(F.col("reason").isNull())
+    events = events.withColumn("at", F.explode(F.array(packed_epoch_seconds("time_text")))).where(F.col("at").isNotNull())
+    enter, second = F.col("flag").eqNullSafe("1"), F.col("at") % 86400
+    stays = events.groupBy("phone", F.date_from_unix_date((F.col("at") / 86400).cast("int")).alias("day"), "lac").agg(
+        F.sum(F.when(enter, -second).otherwise(second)).alias("dwell"),
+        F.max(F.when(enter, second)).alias("entered"), F.max(F.when(~enter, second)).alias("left"))
+    open_end = F.col("entered") > F.coalesce("left", F.lit(-1))
+    stays = stays.select("phone", "day", "lac", (F.col("dwell") + F.when(open_end, 86400).otherwise(0)).alias("dwell"))
+    known = join_dimension(stays, parsed_cell_sites(spark, tables_dir).select("lac", "lon", "lat"), "lac")
+    ranked = top_k_per_group(known, ["phone", "day"], [F.col("dwell").desc(), F.col("lac"), F.col("lon"), F.col("lat")], k)
+    return ranked.select("phone", "day", "lac", "lon", "lat", "dwell", F.col("rank").cast("int").alias("rank"))
+
+
 def top_stations_by_seconds(spark: SparkSession, tables_dir: str, k: int = 2) -> DataFrame:
     """Like ``top_stations_per_phone`` with times read as UTC and dwell in seconds."""
     events = signed_event_seconds(_lines(spark, tables_dir, "cell_log"))
@@ -249,7 +276,7 @@ def approx_station_visitors(spark: SparkSession, tables_dir: str, lg_k: int = 14
     """
     events = signed_cell_events(spark, tables_dir)
     return events.groupBy("lac").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("phone", lg_k)).cast("double").alias("phones"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("p"), "phone"), lg_k)).cast("double").alias("phones"))
 
 
 def approx_station_dwell_quantiles(spark: SparkSession, tables_dir: str,
@@ -304,6 +331,14 @@ def run_top_stations(spark: SparkSession, tables_dir: str, output_dir: str, k: i
     write_table(result, f"{output_dir}/top_stations")
     return spark.read.parquet(f"{output_dir}/top_stations")
 
+def run_top_stations_by_day(spark: SparkSession, tables_dir: str, output_dir: str, k: int = 2) -> DataFrame:
+    """Write each phone's daily top stations and the lines rejected on the way."""
+    write_with_quarantine(top_stations_by_day(spark, tables_dir, k),
+                          event_rejects(_lines(spark, tables_dir, "cell_log"), real_times=True),
+                          f"{output_dir}/top_stations_by_day", f"{output_dir}/rejects")
+    return spark.read.parquet(f"{output_dir}/top_stations_by_day")
+
+
 def run_with_rejects(spark: SparkSession, tables_dir: str, job, output_path: str,
                      rejects_path: str) -> DataFrame:
     """Run a station query and write its result and the rejected event lines.
@@ -329,6 +364,26 @@ def run_parsed_cell_sites(spark: SparkSession, tables_dir: str, output_path: str
 # DuckDB over the raw line tables registered as views.  Tests compare the
 # Spark jobs with them.
 
+TOP_STATIONS_BY_DAY_SQL = r"""
+WITH e AS (
+  SELECT string_split(regexp_replace(value, '\r$', ''), ',') AS f FROM cell_log
+), v AS (
+  SELECT f[1] AS phone, f[3] AS lac, f[4] = '1' AS entering, try_strptime(f[2], '%Y%m%d%H%M%S') AS ts
+  FROM e WHERE len(f) >= 4 AND regexp_full_match(f[2], '[0-9]{14}') AND f[2][13:14] < '60'
+), d AS (
+  SELECT phone, ts::DATE AS day, lac,
+         sum(CASE WHEN entering THEN -s ELSE s END)
+         + CASE WHEN max(s) FILTER (entering) > coalesce(max(s) FILTER (NOT entering), -1) THEN 86400 ELSE 0 END AS dwell
+  FROM (SELECT *, epoch(ts)::BIGINT % 86400 AS s FROM v WHERE ts IS NOT NULL) GROUP BY ALL
+), c AS (
+  SELECT string_split(regexp_replace(value, '\r$', ''), ',') AS f FROM cell_sites
+)
+SELECT phone, day, lac, c.f[2] AS lon, c.f[3] AS lat, dwell::BIGINT AS dwell,
+       row_number() OVER (PARTITION BY phone, day ORDER BY dwell DESC, lac, c.f[2], c.f[3])::INTEGER AS rank
+FROM d JOIN c ON c.f[1] = lac AND len(c.f) >= 3
+QUALIFY rank <= 2
+"""
+
 CELL_EVENTS_SQL_CTE = r"""
 WITH ev_lines AS (
   SELECT src_file, line_no, value, regexp_replace(value, '\r$', '') AS v FROM cell_log

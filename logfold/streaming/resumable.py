@@ -3,16 +3,17 @@
 A consumer group reads a topic from its stored position in rate-limited
 batches: at most ``rate`` messages per partition per second of batch
 interval, so each batch covers at most ``rate * seconds`` offsets of every
-partition.  Each batch's word counts are written under its batch id, its
-offset range is recorded per partition, and the group's position after the
-batch is stored.  Batch ids count from the position the group started at on
-its first run (kept in the checkpoint folder), so a rerun recomputes the
-same batches: a replayed batch replaces its own output, processed batches
-are skipped, and nothing is lost or counted twice.
-
-For a landed message log the batches are planned as columns of one job
-(``batch_id = (offset - origin) div (rate * seconds)``) rather than run one
-micro-batch at a time.  ``run_resumable`` is the live-stream counterpart for
+partition.
+
+Consumption proceeds in numbered runs.  A run first records the offset range
+it will read from each partition; then it writes word counts and the ledger
+of its batches under its number; last it records that it is done, which moves
+the group's position.  A run that stopped before that is repeated with the
+same ranges and replaces its own output, so a growing log, new partitions and
+failures neither lose nor repeat messages.
+
+For a landed message log a run's batches are columns of one job rather than
+run one micro-batch at a time.  ``run_resumable`` is the live-stream counterpart for
 a Kafka or file stream with ``maxOffsetsPerTrigger``/``maxFilesPerTrigger``.
 """
 
@@ -26,31 +27,23 @@ from pyspark.sql import functions as F
 from logfold.functions.text import decode_utf8, tokens
 from logfold.plans.message_log import (distinct_rows, latest_positions, partition_ranges,
                                        start_offsets, utf8_decode_sql)
-from logfold.operators.relational import join_dimension
 from logfold.session import scratch_path
-from logfold.sources.tables import read_parquet_if_exists, read_table
+from logfold.sources.tables import read_table
 from logfold.streaming import runner
 
 
-def _committed(spark: SparkSession, path: str) -> DataFrame | None:
-    return runner.read_committed(spark, path, ["first_batch"])
-
-
-def plan_batches(messages: DataFrame, origin: DataFrame, positions: DataFrame,
-                 per_batch: int) -> DataFrame:
-    """Distinct messages at or after the stored position, with their batch id.
+def plan_batches(messages: DataFrame, ranges: DataFrame, per_batch: int) -> DataFrame:
+    """Distinct messages inside their partition's range, with their batch id.
 
-    ``origin`` has the first run's start per partition; ``positions`` the
-    group's current position (``next_offset``) per partition.
+    ``ranges`` has from_offset (inclusive), until_offset (exclusive) and
+    first_batch, the id of the batch at from_offset, per topic and partition.
     """
-    starts = (origin.select("topic", "partition", F.col("start_offset").alias("origin"))
-              .join(positions.select("topic", "partition", "next_offset"),
-                    ["topic", "partition"], "left"))
-    begin = F.greatest(F.col("origin"), F.coalesce(F.col("next_offset"), F.col("origin")))
-    return (join_dimension(distinct_rows(messages), starts, ["topic", "partition"])
-            .where(F.col("offset") >= begin)
-            .withColumn("batch_id", F.floor((F.col("offset") - F.col("origin")) / per_batch))
-            .drop("next_offset"))
+    bounds = ranges.select("topic", "partition", F.col("from_offset").alias("_from"),
+                           F.col("until_offset").alias("_until"), "first_batch")
+    return (distinct_rows(messages).join(bounds, ["topic", "partition"])
+            .where((F.col("offset") >= F.col("_from")) & (F.col("offset") < F.col("_until")))
+            .withColumn("batch_id", F.col("first_batch") + F.floor((F.col("offset") - F.col("_from")) / per_batch))
+            .drop("_from", "_until", "first_batch"))
 
 
 def batch_ledger(batched: DataFrame) -> DataFrame:
@@ -61,66 +54,68 @@ def batch_ledger(batched: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp"))
 
 
-def _commit_run(df: DataFrame, path: str, first_batch: int) -> None:
-    """Record one run's rows under ``first_batch=<n>``, superseding that run only.
+def next_run(spark: SparkSession, messages: DataFrame, commits: DataFrame, checkpoint: str,
+             group: str, reset: str, per_batch: int) -> tuple[int, DataFrame] | None:
+    """Number and offset ranges of the run to do now; None when nothing is left to read.
 
-    A run covers consecutive batches; it is keyed by its first batch id,
-    which a replay recomputes identically from the stored position, so a
-    replayed run's commit supersedes the earlier attempt (nothing is
-    deleted).  Rows keep their ``batch_id`` column: folders grow with runs,
-    not with batches.
+    A run that was planned but not finished is returned as it was planned.
+    Partitions without a position yet, new ones included, start where the
+    group's commits or ``reset`` say.
     """
-    runner.commit_attempt(df, path, {"first_batch": first_batch})
+    plans = runner.read_committed(spark, f"{checkpoint}/plans", ["run"])
+    done = runner.read_committed(spark, f"{checkpoint}/done", ["run"])
+    finished = 0 if done is None else done.agg(F.max("run")).first()[0]
+    if plans is not None:
+        planned = plans.where(F.col("run") > finished)
+        if not planned.isEmpty():
+            return finished + 1, planned
+    ranges = partition_ranges(distinct_rows(messages))
+    starts = start_offsets(ranges, latest_positions(commits), group, reset).select(
+        "topic", "partition", "start_offset")
+    first_batch = 0
+    if plans is not None:
+        read = plans.groupBy("topic", "partition").agg(F.max("until_offset").alias("position"))
+        starts = starts.join(read, ["topic", "partition"], "left").select(
+            "topic", "partition", F.coalesce("position", "start_offset").alias("start_offset"))
+        batches = F.ceil((F.col("until_offset") - F.col("from_offset")) / per_batch)
+        first_batch = plans.agg(F.max(F.col("first_batch") + batches)).first()[0]
+    plan = (ranges.select("topic", "partition", "until_offset").join(starts, ["topic", "partition"])
+            .where(F.col("start_offset") < F.col("until_offset"))
+            .select("topic", "partition", F.col("start_offset").alias("from_offset"), "until_offset",
+                    F.lit(first_batch).cast("bigint").alias("first_batch")))
+    if plan.isEmpty():
+        return None
+    runner.commit_attempt(plan, f"{checkpoint}/plans", {"run": finished + 1})
+    return finished + 1, runner.read_committed(spark, f"{checkpoint}/plans", ["run"]).where(F.col("run") == finished + 1)
 
 
 def run_paced_word_count(spark: SparkSession, messages: DataFrame, commits: DataFrame,
                          checkpoint: str, output_path: str, group: str = "wordcount",
                          topic: str = "lines", reset: str = "earliest", rate: int = 5,
-                         seconds: int = 2, max_batches: int | None = None) -> DataFrame:
-    """Consume ``topic`` for ``group`` in paced batches; return the total counts.
-
-    ``max_batches`` stops after that many batches of this run (as if the
-    job were stopped); a later run continues from the stored position.
-    """
-    per_batch = rate * seconds
-    topic_msgs = messages.where(F.col("topic") == topic)
-    origin = read_parquet_if_exists(spark, f"{checkpoint}/origin")
-    if origin is None:
-        ranges = partition_ranges(distinct_rows(topic_msgs))
-        start = start_offsets(ranges, latest_positions(commits), group, reset)
-        start.select("topic", "partition", "start_offset").write.parquet(f"{checkpoint}/origin")
-        origin = spark.read.parquet(f"{checkpoint}/origin")
-    stored = _committed(spark, f"{checkpoint}/positions")
-    if stored is None:
-        positions = origin.select("topic", "partition", F.lit(None).cast("bigint").alias("next_offset"))
-    else:
-        positions = stored.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
-
-    planned = plan_batches(topic_msgs, origin, positions, per_batch).persist()
+                         seconds: int = 2) -> DataFrame:
+    """Consume what is new in ``topic`` for ``group`` in paced batches; return the total counts."""
+    messages = messages.where(F.col("topic") == topic).select("topic", "partition", "offset", "timestamp", "value")
+    planned = next_run(spark, messages, commits, checkpoint, group, reset, rate * seconds)
+    if planned is None:
+        return word_totals(spark, output_path)
+    run, ranges = planned
+    batched = plan_batches(messages, ranges, rate * seconds).persist()
     try:
-        first = planned.agg(F.min("batch_id")).first()[0]
-        if first is None:  # nothing left to consume: every batch would be empty
-            return word_totals(spark, output_path)
-        batched = planned
-        if max_batches is not None:
-            batched = planned.where(F.col("batch_id") < first + max_batches)
         words = batched.select("batch_id", F.explode(tokens(decode_utf8("value"))).alias("word"))
         counts = words.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("count"))
-        _commit_run(counts, output_path, first)
-        ledger = batch_ledger(batched)
-        _commit_run(ledger, f"{checkpoint}/ledger", first)
-        # The group's position after each batch: the end of that batch's range.
-        after = ledger.select("batch_id", F.lit(group).alias("group_id"), "topic", "partition",
-                              F.col("until_offset").alias("next_offset"))
-        _commit_run(after, f"{checkpoint}/positions", first)
+        runner.commit_attempt(counts, output_path, {"run": run})
+        ledger = batch_ledger(batched).withColumn("group_id", F.lit(group))
+        runner.commit_attempt(ledger, f"{checkpoint}/ledger", {"run": run})
     finally:
-        planned.unpersist()
+        batched.unpersist()
+    runner.commit_attempt(ranges.select("topic", "partition", F.col("until_offset").alias("next_offset")),
+                          f"{checkpoint}/done", {"run": run})
     return word_totals(spark, output_path)
 
 
 def word_totals(spark: SparkSession, output_path: str) -> DataFrame:
     """Counts summed over every batch written to ``output_path``."""
-    batches = _committed(spark, output_path)
+    batches = runner.read_committed(spark, output_path, ["run"])
     if batches is None:
         return spark.createDataFrame([], "word string, count bigint")
     return batches.groupBy("word").agg(F.sum("count").alias("count"))
@@ -139,10 +134,8 @@ def paced_message_batches(spark: SparkSession, tables_dir: str, topic: str = "li
                           rate: int = 5, seconds: int = 2) -> DataFrame:
     """What each rate-limited batch of ``topic`` holds, read from its start."""
     messages = read_table(spark, tables_dir, "messages").where(F.col("topic") == topic)
-    ranges = partition_ranges(distinct_rows(messages))
-    origin = ranges.select("topic", "partition", F.col("from_offset").alias("start_offset"))
-    positions = origin.select("topic", "partition", F.lit(None).cast("bigint").alias("next_offset"))
-    return batch_ledger(plan_batches(messages, origin, positions, rate * seconds))
+    ranges = partition_ranges(distinct_rows(messages)).withColumn("first_batch", F.lit(0).cast("bigint"))
+    return batch_ledger(plan_batches(messages, ranges, rate * seconds))
 
 
 def run_resumable(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,

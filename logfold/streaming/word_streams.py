@@ -13,13 +13,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logfold.functions.text import decode_utf8, is_digits, tokens
+from logfold.functions.text import decode_utf8, is_digits, strip_cr, tokens
+from logfold.operators.rank import with_position
 from logfold.plans.message_log import utf8_decode_sql
 from logfold.session import scratch_path
 from logfold.sources.streams import table_stream
+from logfold.sources.tables import read_table
 from logfold.streaming import runner
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
+# End of the year 9999; a larger number is not in milliseconds.
+LAST_MILLIS = 253_402_300_799_999
 
 
 def topic_lines(messages: DataFrame, topic: str = "lines", dedupe: bool = True,
@@ -97,9 +101,12 @@ def with_window_share(counts: DataFrame) -> DataFrame:
 
 
 def hourly_distinct_words(words: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Estimated distinct tokens per UTC hour from mergeable HLL sketches."""
+    """Estimated distinct tokens per UTC hour from mergeable HLL sketches.
+
+    Sketches ignore empty strings, so every token gets a leading letter.
+    """
     est = words.groupBy(F.window("timestamp", "1 hour").alias("w")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double").alias("words"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("w"), "word"), lg_k)).cast("double").alias("words"))
     return est.select(F.col("w.start").alias("hour"), "words")
 
 
@@ -107,6 +114,7 @@ def agent_lines(events: DataFrame) -> DataFrame:
     """``event_time, line`` of log-agent events; a bad or missing time is null."""
     ts = F.try_element_at("headers", F.lit("timestamp"))
     millis = F.when(is_digits(ts), ts.try_cast("bigint"))
+    millis = F.when(millis <= LAST_MILLIS, millis)
     return events.select(F.timestamp_millis(millis).alias("timestamp"),
                          decode_utf8("body").alias("line"), "headers", "body")
 
@@ -237,7 +245,39 @@ def agent_word_count_per_batch(spark: SparkSession, tables_dir: str,
                                  "window_start timestamp, word string, count bigint")
 
 
+def arrival_batch_counts(lines: DataFrame) -> DataFrame:
+    """Word counts of each landed file, numbered from 0 in order of file name."""
+    files = with_position(lines.select("src_file").distinct(), [F.col("src_file")], "batch_id", start=0)
+    words = lines.select("src_file", F.explode(tokens(strip_cr("value"))).alias("word"))
+    counts = words.groupBy("src_file", "word").agg(F.count(F.lit(1)).alias("count"))
+    return counts.join(files, "src_file").select("batch_id", "word", "count")
+
+
+def stream_word_count_per_arrival_batch(spark: SparkSession, tables_dir: str,
+                                        output_path: str | None = None) -> DataFrame:
+    """Word counts of every arrival batch of ``text_lines``, nothing carried over.
+
+    The landed files are replayed as columns of one job instead of one
+    micro-batch each; a replay into the same output replaces what it wrote.
+    ``count_per_batch`` does the same for a live landing folder.
+    """
+    out = output_path or scratch_path(spark, "arrival-batches")
+    runner.commit_attempt(arrival_batch_counts(read_table(spark, tables_dir, "text_lines")), out, {"replay": 0})
+    return runner.read_committed(spark, out, ["replay"]).select("batch_id", "word", "count")
+
+
 # -------------------------------------------- expected-result SQL (DuckDB)
+ARRIVAL_BATCHES_SQL = r"""
+WITH l AS (
+  SELECT dense_rank() OVER (ORDER BY src_file) - 1 AS batch_id, regexp_replace(value, '\r$', '') AS v FROM text_lines
+), t AS (
+  SELECT batch_id, unnest(CASE WHEN v = '' THEN ['']
+                               WHEN regexp_replace(v, ' +$', '') = '' THEN []::VARCHAR[]
+                               ELSE string_split(regexp_replace(v, ' +$', ''), ' ') END) AS word FROM l
+)
+SELECT batch_id, word, count(*) AS count FROM t GROUP BY batch_id, word
+"""
+
 # The streams' final results over the whole table, as batch SQL.
 
 _TOPIC_WORDS_SQL_CTE = f"""

@@ -136,3 +136,11 @@ def test_counts_agree_on_broadcast_and_shuffled_paths(spark, root, monkeypatch):
     shuffled = sorted(map(tuple, shuffled_df.collect()), key=repr)
     assert broadcast == shuffled
     assert "partial_count" in plan
+
+
+def test_rule_wider_than_the_address_space(spark):
+    from logfold.operators.range_join import range_lookup
+    rules = spark.createDataFrame([(0, 99, "a"), (100, 2**63 - 1, "b")], "low long, high long, name string")
+    points = spark.createDataFrame([(7,), (2**32 - 1,)], "ip long")
+    found = range_lookup(points, rules, "ip", "low", "high").collect()
+    assert {(r.ip, r.name, r.high) for r in found} == {(7, "a", 99), (2**32 - 1, "b", 2**63 - 1)}

@@ -33,8 +33,8 @@ def test_matches_expected_sql(spark, root, scale, name):
 LINES = ["1 ann 27", "2 bob 28", "3 cyd 35", "4 dee 35 ignored", "5 eli 100", "6 fay", "7 gus x"]
 
 
-def _tables(spark, folder, lines=LINES, name="people"):
-    spark.createDataFrame([("people/a.txt", i, v) for i, v in enumerate(lines)],
+def _tables(spark, folder, lines=LINES, name="people", file="a.txt"):
+    spark.createDataFrame([(f"people/{file}", i, v) for i, v in enumerate(lines)],
                           "src_file string, line_no bigint, value string") \
         .write.parquet(f"{folder}/{name}.parquet")
     return folder
@@ -73,7 +73,7 @@ def test_sort_as_text_and_scored(spark, scratch):
     t = _tables(spark, scratch)
     ids = [r.id for r in people.people_sort_as_text(spark, t).orderBy("pos").collect()]
     assert ids[:5] == ["5", "1", "2", "3", "4"]
-    t2 = _tables(spark, f"{scratch}/b", ["1 p 25 90", "2 q 30 90", "3 r 22 95"])
+    t2 = _tables(spark, f"{scratch}/b", ["1 p 25 90", "2 q 30 90", "3 r 22 95"], file="b.txt")
     got = [(r.pos, r.id) for r in people.scored_people_sort(spark, t2).collect()]
     assert sorted(got) == [(1, 3), (2, 1), (3, 2)]
 
@@ -99,12 +99,22 @@ def test_upsert_merges_and_rerun_is_stable(spark, scratch):
     target = f"{scratch}/table"
     first = {r.id: (r.age, r.face_value) for r in people.people_upsert(spark, t, target).collect()}
     assert first == {1: (21, 51), 2: (30, 60)}
-    t2 = _tables(spark, f"{scratch}/b", ["2 bob 31 x", "3 cy 40 70"])
+    t2 = _tables(spark, f"{scratch}/b", ["2 bob 31 x", "3 cy 40 70"], file="b.txt")
     second = {r.id: (r.age, r.face_value) for r in people.people_upsert(spark, t2, target).collect()}
     assert second == {1: (21, 51), 2: (31, None), 3: (40, 70)}
     again = {r.id: (r.age, r.face_value) for r in people.people_upsert(spark, t2, target).collect()}
     assert again == second
-    assert [f for f in sorted(os.listdir(target)) if f.startswith("version=")] == ["version=1", "version=2", "version=3"]
+    assert [f for f in sorted(os.listdir(target)) if f.startswith("version=")] == ["version=1", "version=2"]
+
+
+def test_interrupted_and_late_merges(spark, scratch, monkeypatch):
+    target = f"{scratch}/table"
+    newer = _tables(spark, f"{scratch}/new", ["1 ann 40 50", "2 bob 30 60"], file="b.txt")
+    older = _tables(spark, f"{scratch}/old", ["1 ann 20 50", "3 cy 50 70"], file="a.txt")
+    people.people_upsert(spark, newer, target)
+    # files of a merge that stopped before it was published
+    spark.createDataFrame([(9, "x")], "id long, name string").write.parquet(f"{target}/version=2/attempt=a0/bucket=0")
+    assert {r.id: r.age for r in people.people_upsert(spark, older, target).collect()} == {1: 40, 2: 30, 3: 50}
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
@@ -132,10 +142,10 @@ def test_bucketed_upsert_rewrites_only_touched_buckets(spark, scratch):
     target = f"{scratch}/table"
     first = people.people_upsert(spark, t, target, buckets=8)
     assert first.count() == 40
-    t2 = _tables(spark, f"{scratch}/b", ["3 new 99 1", "41 add 30 2"])
+    t2 = _tables(spark, f"{scratch}/b", ["3 new 99 1", "41 add 30 2"], file="b.txt")
     merged = {r.id: (r.name, r.age) for r in people.people_upsert(spark, t2, target, buckets=8).collect()}
     assert len(merged) == 41 and merged[3] == ("new", 99) and merged[41] == ("add", 30) and merged[4] == ("p4", 24)
-    second_versions = glob.glob(f"{target}/bucket=*/version=2")
+    second_versions = glob.glob(f"{target}/version=2/attempt=*/bucket=*")
     assert 1 <= len(second_versions) <= 2
     again = {r.id: (r.name, r.age) for r in people.people_upsert(spark, t2, target, buckets=8).collect()}
     assert again == merged
@@ -150,12 +160,12 @@ def test_bucketed_merge_writes_one_file_per_small_bucket(spark, scratch):
     # every shuffle partition; coalescing is off so that they stay spread.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        t2 = _tables(spark, f"{scratch}/b", [f"{i} q{i} {30 + i} 60" for i in range(1, 21)])
+        t2 = _tables(spark, f"{scratch}/b", [f"{i} q{i} {30 + i} 60" for i in range(1, 21)], file="b.txt")
         merged = people.people_upsert(spark, t2, target, buckets=4)
         assert merged.count() == 40
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    folders = glob.glob(f"{target}/bucket=*/version=2")
+    folders = glob.glob(f"{target}/version=2/attempt=*/bucket=*")
     assert folders
     for folder in folders:
         assert len(glob.glob(f"{folder}/part-*")) == 1

@@ -135,3 +135,19 @@ def test_top_stations_from_line_frames(spark, scratch):
     assert plain[("u1", 1)] == 87600 and secs[("u1", 1)] == 30960
     with pytest.raises(ValueError):
         stations.top_stations(ev, sites, time_format="epoch")
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_daily_top_stations_sql(spark, root, scale):
+    tables = f"{root}/{scale}"
+    assert_same(stations.top_stations_by_day(spark, tables), duck(tables), stations.TOP_STATIONS_BY_DAY_SQL)
+
+
+def test_unreal_times_are_rejected(spark):
+    # made-up lines: second 60 and 30 February among good ones
+    times = ["20240301120059", "20240301120060", "20240230120000", "20240301120100"]
+    lines = spark.createDataFrame([("f", i, f"p,{t},A,1") for i, t in enumerate(times)],
+                                  "src_file string, line_no bigint, value string")
+    assert stations.signed_event_seconds(lines).count() == 2
+    rejects = stations.event_rejects(lines, real_times=True).collect()
+    assert {(r.line_no, r.reason) for r in rejects} == {(1, "unreal_time"), (2, "unreal_time")}

@@ -213,21 +213,41 @@ def test_resumable_word_count(spark, root, scale):
     assert got == dict(_commits_want(tables))
 
 
-def test_resumable_restart(spark, root, scratch):
-    tables = f"{root}/odd"
-    msgs = spark.read.parquet(f"{tables}/messages.parquet")
-    commits = spark.read.parquet(f"{tables}/consumer_commits.parquet")
-    ckpt, out = f"{scratch}/ckpt", f"{scratch}/out"
-    resumable.run_paced_word_count(spark, msgs, commits, ckpt, out, max_batches=3)
-    resumable.run_paced_word_count(spark, msgs, commits, ckpt, out, max_batches=5)
-    final = resumable.run_paced_word_count(spark, msgs, commits, ckpt, out)
-    again = resumable.run_paced_word_count(spark, msgs, commits, ckpt, out)
-    want = dict(_commits_want(tables))
-    assert {r.word: r["count"] for r in final.collect()} == want
-    assert {r.word: r["count"] for r in again.collect()} == want
-    ledger = spark.read.parquet(f"{ckpt}/ledger")
-    assert ledger.where(F.col("messages") > 10).count() == 0
+def _log(spark, offsets: dict[int, int]):
+    """A made-up message log with so many one-word messages per partition."""
+    rows = [("lines", p, o, f"w{p}".encode(), datetime.datetime(2024, 3, 1)) for p, n in offsets.items() for o in range(n)]
+    return spark.createDataFrame(rows, "topic string, partition int, offset bigint, value binary, timestamp timestamp")
+
+
+def test_resumable_on_a_growing_log(spark, root, scratch, monkeypatch):
+    commits = spark.read.parquet(f"{root}/odd/consumer_commits.parquet").limit(0)
+
+    def consume(name, offsets):
+        totals = resumable.run_paced_word_count(
+            spark, _log(spark, offsets), commits, f"{scratch}/{name}/ckpt", f"{scratch}/{name}/out")
+        return {int(r.word[1:]): r["count"] for r in totals.collect()}
+
+    for name, states in {"longer": [{0: 4}, {0: 7}, {0: 7}], "short one grows": [{0: 45, 1: 3}, {0: 45, 1: 4}],
+                         "new partition": [{0: 12}, {0: 12, 5: 2}]}.items():
+        for state in states:
+            assert consume(name, state) == state
+    # a run that fails after writing its counts is repeated with the same ranges
+    commit = runner.commit_attempt
+
+    def failing(df, path, key):
+        if path.endswith("/done"):
+            raise OSError("stopped")
+        commit(df, path, key)
+
+    monkeypatch.setattr(runner, "commit_attempt", failing)
+    with pytest.raises(OSError):
+        consume("failure", {0: 15})
+    monkeypatch.undo()
+    assert consume("failure", {0: 30}) == {0: 15}
+    assert consume("failure", {0: 30}) == {0: 30}
+    ledger = spark.read.parquet(f"{scratch}/failure/ckpt/ledger/run=2")
     assert ledger.where(F.col("until_offset") - F.col("from_offset") > 10).count() == 0
+    assert ledger.agg(F.min("batch_id")).first()[0] == 2
 
 
 def test_paced_batches_cover_topic(spark, root):
@@ -391,3 +411,21 @@ def test_running_counts_changed_only(spark, scratch):
     assert per_batch == {0: {"a": 2, "b": 1}, 1: {"b": 2, "c": 1}, 2: {"a": 3}}
     final = runner.latest_per_key(spark, out, ["word"], "word string, count bigint")
     assert {r.word: r["count"] for r in final.collect()} == {"a": 3, "b": 2, "c": 1}
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_arrival_batches_sql(spark, root, scale):
+    tables = f"{root}/{scale}"
+    assert_same(word_streams.stream_word_count_per_arrival_batch(spark, tables), duck(tables),
+                word_streams.ARRIVAL_BATCHES_SQL)
+
+
+def test_oversized_time_header_is_null(spark):
+    rows = [({"timestamp": t}, b"a b") for t in ("1709251200000", "1709251200000000000", "x")]
+    events = spark.createDataFrame(rows, "headers map<string,string>, body binary")
+    assert word_streams.agent_lines(events).where("timestamp IS NOT NULL").count() == 1
+
+
+def test_distinct_estimate_counts_the_empty_word(spark):
+    words = spark.createDataFrame([(datetime.datetime(2024, 3, 1), "")], "timestamp timestamp, word string")
+    assert word_streams.hourly_distinct_words(words).first().words == 1
