@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfold.functions.text import decode_utf8, field, is_digits, with_parts
-from logfold.operators.rank import with_position
-from logfold.operators.relational import join_dimension
+from logfold.operators.sequence import with_neighbours
 from logfold.operators.versioned import merge_by_key, read_latest
 from logfold.sources.tables import read_table
 
@@ -80,41 +79,22 @@ def unconsumed(messages: DataFrame, commits: DataFrame, group: str,
     """Distinct messages at or after the group's start on their partition."""
     distinct = distinct_rows(messages)
     starts = start_offsets(partition_ranges(distinct), latest_positions(commits), group, reset)
-    return (join_dimension(distinct, starts.select("topic", "partition", "start_offset"),
-                           ["topic", "partition"])
+    return (distinct.join(starts.select("topic", "partition", "start_offset"), ["topic", "partition"])
                     .where(F.col("offset") >= F.col("start_offset"))
                     .drop("start_offset"))
 
 
-def offset_gap_ranges(messages: DataFrame) -> DataFrame:
+def offset_gap_ranges(messages: DataFrame, block_offsets: int = 1_000_000) -> DataFrame:
     """Maximal runs of absent offsets inside each partition's range.
 
-    A gap starts after a present offset whose successor is absent and ends
-    at a present offset whose predecessor is absent; both are found with
-    equi anti-joins on the full message key.  Within a partition starts and
-    ends alternate, so numbering both in (topic, partition, offset) order
-    pairs the k-th start with the k-th end without grouping a partition's
-    offsets in one task.
+    Every offset is compared with the one before it.  Partitions are cut into
+    blocks of ``block_offsets``, so one of any length spreads over many
+    tasks.  A message's copies leave no gap between them.
     """
-    present = messages.select(*MESSAGE_KEY).distinct()
-    bounds = present.groupBy("topic", "partition").agg(F.min("offset").alias("lo"),
-                                                       F.max("offset").alias("hi"))
-    succ = present.select("topic", "partition", (F.col("offset") - 1).alias("offset"))
-    pred = present.select("topic", "partition", (F.col("offset") + 1).alias("offset"))
-    # present offsets whose successor is missing: a gap starts right after
-    starts = (join_dimension(present.join(succ, MESSAGE_KEY, "left_anti"), bounds,
-                             ["topic", "partition"])
-              .where(F.col("offset") < F.col("hi"))
-              .select("topic", "partition", (F.col("offset") + 1).alias("gap_from")))
-    # present offsets whose predecessor is missing: a gap ends there
-    ends = (join_dimension(present.join(pred, MESSAGE_KEY, "left_anti"), bounds,
-                           ["topic", "partition"])
-            .where(F.col("offset") > F.col("lo"))
-            .select("topic", "partition", F.col("offset").alias("gap_until")))
-    s = with_position(starts, [F.col("topic"), F.col("partition"), F.col("gap_from")], "_k")
-    e = with_position(ends, [F.col("topic"), F.col("partition"), F.col("gap_until")], "_k")
-    return (s.join(e.select("_k", "gap_until"), "_k")
-             .select("topic", "partition", "gap_from", "gap_until"))
+    present = messages.select(*MESSAGE_KEY, F.floor(F.col("offset") / block_offsets).alias("block"))
+    linked = with_neighbours(present, ["topic", "partition"], "block", ["offset"], F.col("offset"))
+    return linked.where(F.col("offset") - F.col("before") > 1).select(
+        "topic", "partition", (F.col("before") + 1).alias("gap_from"), F.col("offset").alias("gap_until"))
 
 
 def trade_keys(messages: DataFrame, topic: str = "trades") -> DataFrame:

@@ -77,14 +77,23 @@ def signed_events(lines: DataFrame, enter_flag: str = "1") -> DataFrame:
                      F.when(enter, -time).otherwise(time).alias("signed_time"))
 
 
-def signed_event_seconds(lines: DataFrame, enter_flag: str = "1") -> DataFrame:
-    """Valid lines whose time is a real UTC ``yyyyMMddHHmmss``, signed in epoch seconds."""
+def timed_events(lines: DataFrame, enter_flag: str = "1") -> DataFrame:
+    """Valid lines whose time is a real UTC ``yyyyMMddHHmmss``, as epoch seconds ``at``.
+
+    The time comes from a generator, so that filters and sums read it instead
+    of building it again.
+    """
     ev = classify_events(lines).where(F.col("reason").isNull())
-    seconds = packed_epoch_seconds("time_text")
-    enter = F.col("flag") == enter_flag
-    return (ev.where(seconds.isNotNull())
-              .select("src_file", "line_no", "phone", "lac",
-                      F.when(enter, -seconds).otherwise(seconds).alias("signed_time")))
+    return (ev.select("src_file", "line_no", "phone", "lac", (F.col("flag") == enter_flag).alias("enter"),
+                      F.explode(F.array(packed_epoch_seconds("time_text"))).alias("at"))
+              .where(F.col("at").isNotNull()))
+
+
+def signed_event_seconds(lines: DataFrame, enter_flag: str = "1") -> DataFrame:
+    """Events with a real time, signed in epoch seconds."""
+    return timed_events(lines, enter_flag).select(
+        "src_file", "line_no", "phone", "lac",
+        F.when(F.col("enter"), -F.col("at")).otherwise(F.col("at")).alias("signed_time"))
 
 
 def site_lines(lines: DataFrame) -> DataFrame:
@@ -211,9 +220,8 @@ def top_stations_by_day(spark: SparkSession, tables_dir: str, k: int = 2) -> Dat
     Days are cut at midnight: a stay that is still open at the end of a day
     counts up to midnight, and the leave line of the next day counts from it.
     """
-    events = classify_events(_lines(spark, tables_dir, "cell_log")).where(F.col("reason").isNull())
-    events = events.withColumn("at", F.explode(F.array(packed_epoch_seconds("time_text")))).where(F.col("at").isNotNull())
-    enter, second = F.col("flag").eqNullSafe("1"), F.col("at") % 86400
+    events = timed_events(_lines(spark, tables_dir, "cell_log"))
+    enter, second = F.col("enter"), F.col("at") % 86400
     stays = events.groupBy("phone", F.date_from_unix_date((F.col("at") / 86400).cast("int")).alias("day"), "lac").agg(
         F.sum(F.when(enter, -second).otherwise(second)).alias("dwell"),
         F.max(F.when(enter, second)).alias("entered"), F.max(F.when(~enter, second)).alias("left"))
