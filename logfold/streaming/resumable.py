@@ -148,8 +148,12 @@ def run_resumable(stream: DataFrame, process: Callable[[DataFrame, int], None],
     replay supersedes it (``runner.commit_attempt`` does).
     """
     def guarded(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            process(batch, batch_id)
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                process(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     return runner.start(stream, checkpoint, "append", process=guarded,
                         available_now=available_now, processing_time=processing_time)

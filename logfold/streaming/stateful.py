@@ -47,14 +47,29 @@ def add_count(previous: int, values: pd.Series) -> int:
     return int(previous) + int(len(values))
 
 
+def add_counts(previous: int, counts: pd.Series) -> int:
+    """The update for words that were counted in part: previous total plus the new counts."""
+    return int(previous) + int(counts.sum())
+
+
+def partial_counts(words: DataFrame) -> DataFrame:
+    """``word, n`` per chunk of a task, so a frequent word reaches its group as a few rows."""
+    def count(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in chunks:
+            yield chunk.groupby("word", as_index=False).size().rename(columns={"size": "n"})
+
+    return words.select("word").mapInPandas(count, "word string, n bigint")
+
+
 def running_word_count_updates(spark: SparkSession, tables_dir: str,
-                               update: Callable[[Any, pd.Series], Any] = add_count) -> DataFrame:
+                               update: Callable[[Any, pd.Series], Any] = add_counts) -> DataFrame:
     """Running word totals kept by ``update``; each batch emits the words it saw.
 
-    Returns every emitted row with its ``batch_id``.
+    ``update`` gets the previous total and the new counts of a word.  Returns
+    every emitted row with its ``batch_id``.
     """
     words = line_tokens(topic_lines(table_stream(spark, tables_dir, "messages")), keep=())
-    folded = fold_state(words, ["word"], "word", update, name="count")
+    folded = fold_state(partial_counts(words), ["word"], "n", update, name="count")
     out = scratch_path(spark, "state-words-out")
     query = runner.start(folded, scratch_path(spark, "state-words-ckpt"), "update",
                          process=runner.batch_writer(out))

@@ -429,3 +429,9 @@ def test_oversized_time_header_is_null(spark):
 def test_distinct_estimate_counts_the_empty_word(spark):
     words = spark.createDataFrame([(datetime.datetime(2024, 3, 1), "")], "timestamp timestamp, word string")
     assert word_streams.hourly_distinct_words(words).first().words == 1
+
+
+def test_frequent_word_is_counted_before_its_group(spark):
+    words = spark.range(4000).selectExpr("if(id % 2 = 0, 'hot', concat('w', id)) AS word").repartition(4)
+    parts = stateful.partial_counts(words).where("word = 'hot'").collect()
+    assert len(parts) <= 4 and sum(r.n for r in parts) == 2000
