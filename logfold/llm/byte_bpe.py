@@ -2,10 +2,12 @@
 
 Encoded stretches of text form a monoid: two neighbours are joined by
 encoding anew a window around their border, which grows until each side ends
-where a word must end whatever follows.  Tokens outside the window are then
-the same in the joined text.  A text is halved down to leaves, leaves are
-encoded on their own, and the halves are joined on the way up; a text of any
-length thus takes little more than linear time.
+where a word must end whatever follows or, inside a long unbroken run, until
+the tokens at its edges are ones that would also stand side by side on their
+own.  Tokens outside the window are then the same in the joined text.  A text
+is halved down to leaves, leaves are encoded on their own, and the halves are
+joined on the way up; a text of any length thus takes little more than linear
+time.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # No piece crosses from a letter, digit or other visible character to one of these.
 _BORDER = regex.compile(r"(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=\P{N})|(?<=\P{White_Space})(?=\p{White_Space})")
+# Runs that stay in one piece, but for up to two characters at their ends.
+_UNBROKEN = regex.compile(r"\p{L}++|\p{N}++|\p{White_Space}++|[^\p{White_Space}\p{L}\p{N}]++")
 
 LEAF_CHARS = 16384
 WINDOW_CHARS = 64
@@ -58,6 +62,9 @@ class ByteBpe:
 
     def _join(self, text: str, low: int, middle: int, high: int,
               left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        inside = self._join_inside(text, low, middle, high, left, right)
+        if inside is not None:
+            return inside
         start, end = self._last_border(text, low, middle), self._next_border(text, middle, high)
         if start == end:
             return np.concatenate([left, right])
@@ -66,6 +73,40 @@ class ByteBpe:
         between = self.base.encode_to_numpy(text[start:end], disallowed_special=())
         return np.concatenate([left[:kept_left], between, right[skipped_right:]])
 
+    def _join_inside(self, text: str, low: int, middle: int, high: int,
+                     left: np.ndarray, right: np.ndarray) -> np.ndarray | None:
+        """Joins two halves of one long piece; None if the border is not that deep inside one.
+
+        Neighbouring tokens of a piece are right if each two of them are what
+        their bytes alone encode to, so only the pairs at the window's edges
+        need a look.
+        """
+        size = self.window
+        while low <= middle - size and middle + size <= high and _UNBROKEN.fullmatch(text, middle - size, middle + size):
+            # tokens that lie in the window, less one on either side to compare with; up to two
+            # characters at a run's ends may form a piece of their own ('ll, or the last white space)
+            before = self._whole_tokens(left[::-1], text[middle - size + 2:middle]) - 1
+            after = self._whole_tokens(right, text[middle:middle + size - 2]) - 1
+            if before > 0 and after > 0:
+                kept, rest = left[:len(left) - before], right[after:]
+                between = self._piece(np.concatenate([left[len(left) - before:], right[:after]]))
+                if self._stable(kept[-1], between[0]) and self._stable(between[-1], rest[0]):
+                    return np.concatenate([kept, between, rest])
+            size *= 2
+        return None
+
+    def _piece(self, ids: np.ndarray) -> np.ndarray:
+        """Encodes the bytes of ``ids`` anew as one piece."""
+        return np.array(self.base._encode_single_piece(self.base.decode_bytes(ids)), np.uint32)
+
+    def _stable(self, a: int, b: int) -> bool:
+        return self._piece([a, b]).tolist() == [a, b]
+
+    def _whole_tokens(self, ids: np.ndarray, text: str) -> int:
+        """How many of the first ``ids`` fit into the bytes of ``text``."""
+        n_bytes = len(text.encode())
+        return int(np.searchsorted(np.cumsum(self.n_bytes[ids[:n_bytes]]), n_bytes, "right"))
+
     def _last_border(self, text: str, low: int, middle: int) -> int:
         size = self.window
         while middle - size > low:

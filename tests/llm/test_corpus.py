@@ -134,16 +134,23 @@ def test_secrets():
 
 
 def test_bpe_tree_matches_whole_texts():
-    codec = byte_bpe.ByteBpe(byte_bpe.read_ranks(), leaf=8, window=4)
+    codec = byte_bpe.ByteBpe(byte_bpe.read_ranks(), leaf=16, window=4)
     source = random.Random(1)
-    for _ in range(500):
-        letters = source.choice(["ab 's\n", "a  b1.'lré ", "你好 a,。1 ", "'l'l e'vre \t", "aaaa", "  \n x"])
+    for _ in range(1500):
+        letters = source.choice(["ab 's\n", "a  b1.'lré ", "你好 a,。1 ", "'l'l e'vre \t", "aaaa", "  \n x",
+                                 "aeiourstln", "你好世界的", "0123456789", "'!.-=", " \x1c \x85"])
         text = "".join(source.choice(letters) for _ in range(source.randint(0, 90)))
         ids = codec.encode(text)
         assert ids.tolist() == codec.base.encode_ordinary(text)
         assert codec.decode(ids) == text.encode()
 
 
+def test_bpe_of_a_long_unbroken_run():
+    codec = byte_bpe.ByteBpe(byte_bpe.read_ranks())
+    text = "".join(random.Random(2).choices("abcdefgh", k=60_000))
+    assert codec.encode(text).tolist() == codec.base.encode_ordinary(text)
+
+
 def test_token_digests(spark, root):
     row = byte_bpe.documents_tokens(spark, f"{root}/sf0.001").where("doc_id = 1").first()
     text = spark.read.parquet(f"{root}/sf0.001/documents.parquet").where("doc_id = 1").first().text
