@@ -23,6 +23,8 @@ from logfold.llm.components import connected_components, stored
 from logfold.llm.words import hash_words, mix, shingle_hashes, slices
 from logfold.sources.tables import read_table
 
+_END_BITS = np.uint64((1 << 20) - 1)
+
 
 @dataclass(frozen=True)
 class Paragraphs:
@@ -64,9 +66,13 @@ def _cut(column: pa.Array, how: Paragraphs) -> tuple[np.ndarray, np.ndarray, np.
     at = np.union1d(at, offsets[:-1][short[np.diff(offsets)[short] > 0]])
     at = at[at + per_paragraph <= offsets[text[at] + 1]]
     own = shingles[at[:, None] + np.arange(per_paragraph)] if len(at) else np.zeros((0, per_paragraph), np.uint64)
-    content = np.zeros(len(at), np.uint64)
-    for k in range(per_paragraph):
-        content = mix(content + own[:, k])
+    # The high bits stand for the set of all shingles but the last, the low bits for the last:
+    # paragraphs that differ in their end or in the order of repeated words are neighbours when sorted.
+    rest = np.sort(own[:, :-1], axis=1)
+    again = rest[:, 1:] == rest[:, :-1]
+    rest = mix(rest)
+    rest[:, 1:][again] = 0
+    content = (mix(rest.sum(axis=1, dtype=np.uint64)) & ~_END_BITS) | (own[:, -1] & _END_BITS)
     return text[at], at - offsets[text[at]], own, content
 
 
@@ -92,26 +98,36 @@ def paragraphs(docs: DataFrame, how: Paragraphs) -> DataFrame:
         cut, "doc_id long, word long, content long, bands array<long>")
 
 
-def colliding(cut: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different contents next to each other in a band's bucket, or first in it.
+def colliding(cut: DataFrame, reach: int = 4) -> DataFrame:
+    """Pairs (a, b) of different contents that share a band's bucket.
 
-    Buckets are runs of a range-partitioned sort, so one of any size spreads
-    over as many tasks as it fills.
+    A content is paired with the ``reach`` before it and with the bucket's
+    first, which is every pair of all but crowded buckets; in those the order
+    brings similar contents together.  Buckets are runs of a range-partitioned
+    sort, so one of any size spreads over as many tasks as it fills.
     """
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_band = last = first = None
+        rows, first = np.zeros((0, 2), np.int64), None
         for batch in batches:
-            band, content = batch.column("band").to_numpy(), batch.column("content").to_numpy()
-            if not len(band):
+            known = rows[-reach:]
+            rows = np.concatenate([known, np.column_stack([batch.column("band"), batch.column("content")])])
+            rows = rows[np.concatenate([[True], (rows[1:] != rows[:-1]).any(axis=1)])[:len(rows)]]
+            if not len(rows):
                 continue
-            start = np.concatenate([[band[0] != last_band], band[1:] != band[:-1]])
-            before = np.concatenate([[content[0] if last is None else last], content[:-1]])
-            run = np.maximum.accumulate(np.where(start, np.arange(len(band)), -1))
-            opening = np.where(run >= 0, content[np.maximum(run, 0)], content[0] if first is None else first)
-            links = [(x[~start & (x != content)], content[~start & (x != content)]) for x in (before, opening)]
-            last_band, last, first = band[-1], content[-1], opening[-1]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([x[side] for x in links])) for side in (0, 1)],
-                                             ["a", "b"])
+            band, content = rows.T
+            run = np.maximum.accumulate(np.where(np.append(True, band[1:] != band[:-1]), np.arange(len(rows)), 0))
+            opening = content[run]
+            if first is not None and first[0] == band[0]:
+                opening[run == 0] = first[1]
+            first = band[-1], opening[-1]
+            new = np.arange(len(known), len(rows))
+            links = [(opening[new], content[new])]
+            for back in range(1, reach + 1):
+                at = new[new >= back]
+                at = at[band[at] == band[at - back]]
+                links.append((content[at - back], content[at]))
+            a, b = np.concatenate(links, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
 
     rows = cut.select(F.explode("bands").alias("band"), "content")
     ordered = rows.repartitionByRange("band", "content").sortWithinPartitions("band", "content")
