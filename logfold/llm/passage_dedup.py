@@ -136,7 +136,11 @@ def colliding(cut: DataFrame, reach: int = 4) -> DataFrame:
 
 
 def shingles_at(docs: DataFrame, places: DataFrame, how: Paragraphs) -> DataFrame:
-    """Shingle sets of chosen paragraphs: content and its hashes, from places (content, doc_id, word)."""
+    """Shingle sets of chosen paragraphs, from places (content, doc_id): content and its shingles' hashes.
+
+    32 bits of a hash tell the few shingles of two paragraphs apart.  Repeated
+    rows of a document repeat its sets, which only repeats links.
+    """
     wanted = places.groupBy("doc_id").agg(F.collect_set("content").alias("contents"))
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
 
@@ -145,13 +149,17 @@ def shingles_at(docs: DataFrame, places: DataFrame, how: Paragraphs) -> DataFram
             text, _, own, content = _cut(batch.column("text"), how)
             wanted = [set(x) for x in batch.column("contents").to_pylist()]
             content = content.view(np.int64)
-            rows = [i for i in range(len(text)) if int(content[i]) in wanted[text[i]]]
+            rows = []
+            for i, (of_text, value) in enumerate(zip(text.tolist(), content.tolist(), strict=True)):
+                if value in wanted[of_text]:
+                    wanted[of_text].remove(value)
+                    rows.append(i)
+            sets = (own[rows] >> np.uint64(32)).astype(np.uint32).view(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(content[rows]), pa.array([x.view(np.int64) for x in own[rows]], pa.list_(pa.int64()))],
-                ["content", "shingles"])
+                [pa.array(content[rows]), pa.array(list(sets), pa.list_(pa.int32()))], ["content", "shingles"])
 
     return texts.select("text", "contents").mapInArrow(
-        read, "content long, shingles array<long>").dropDuplicates(["content"])
+        read, "content long, shingles array<int>")
 
 
 def repeated_paragraphs(docs: DataFrame, how: Paragraphs | None = None) -> DataFrame:
