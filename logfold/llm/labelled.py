@@ -22,18 +22,23 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, used: Column,
-                   rows_per_label: int = 10_000) -> DataFrame:
-    """Label (0 or 1) and text of labelled documents for which ``used`` holds.
+                   rows_per_label: int = 10_000) -> tuple[DataFrame, np.ndarray]:
+    """Label (0 or 1) and text of labelled documents for which ``used`` holds, and the rows of either label.
 
     At most ``rows_per_label`` labelled rows of each label are taken, chosen
     by the hash of their ids.  So few ids can go to every task, and the
-    corpus is scanned for their texts without a shuffle.
+    corpus is scanned for their texts without a shuffle.  The counts are
+    those of all labelled rows, so they tell how common each label is
+    whatever the bound.
     """
     known = labels.where(F.col(label).isin(0, 1) & used).select("doc_id", F.col(label).alias("label"))
+    counts = np.zeros(2, np.int64)
+    for row in known.groupBy("label").agg(F.count("*").alias("n")).collect():
+        counts[int(row["label"])] = row["n"]
     chosen = [known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_label)
               for value in (0, 1)]
     texts = docs.select("doc_id", "text").where(used).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-    return stored(texts.select("doc_id", "label", "text"), "labelled-texts")
+    return stored(texts.select("doc_id", "label", "text"), "labelled-texts"), counts
 
 
 def counts_by_label(texts: DataFrame, extract: Extract, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,6 +68,12 @@ def counts_by_label(texts: DataFrame, extract: Extract, size: int) -> tuple[np.n
     return total[0, :size], total[1, :size], total[:, size]
 
 
+def class_weights(label: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Weights, 1 on average, that give both labels of a sample the share that ``counts`` say."""
+    weight = counts[label] / np.bincount(label, minlength=2)[label]
+    return weight / weight.mean()
+
+
 def sample_texts(texts: DataFrame, rows_per_label: int) -> pa.Table:
     """Up to ``rows_per_label`` texts of each label, chosen by the hash of their ids."""
     parts = [texts.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id")

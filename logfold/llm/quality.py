@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logfold.llm.labelled import (counts_by_label, fit_logistic, fold, labelled_texts,
+from logfold.llm.labelled import (class_weights, counts_by_label, fit_logistic, fold, labelled_texts,
                                   sample_texts, sigmoid)
 from logfold.llm.words import hash_words, mix, slices, text_bytes
 from logfold.sources.tables import read_table
@@ -114,8 +114,8 @@ def dual_coordinate_descent(rows: list[np.ndarray], y: np.ndarray, ratio: np.nda
     return weights
 
 
-def train_quality(texts: DataFrame, training: Training | None = None) -> QualityModel:
-    """Fits the model to labelled texts (doc_id, label, text)."""
+def train_quality(texts: DataFrame, label_counts: np.ndarray, training: Training | None = None) -> QualityModel:
+    """Fits the model to labelled texts (doc_id, label, text), of labels as common as ``label_counts`` say."""
     training = training or Training()
     bad, good, totals = counts_by_label(texts, indicators, 1 << BITS)
     s = training.smoothing
@@ -128,9 +128,8 @@ def train_quality(texts: DataFrame, training: Training | None = None) -> Quality
         features, offsets = indicators(batch.column("text"))
         rows += [features[a:b].astype(np.int32) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
     label = sample.column("label").to_numpy()
-    # both labels weigh as much as they do among all texts
-    weight = totals[label] / np.bincount(label, minlength=2)[label]
-    weight = weight / weight.mean()
+    # both labels weigh as much as they do among all labelled rows
+    weight = class_weights(label, label_counts)
     weights = ratio * dual_coordinate_descent(rows, 2.0 * label - 1, ratio, training.penalty * weight, training.epochs)
     model = QualityModel(weights, 1.0, 0.0)
     offsets = np.concatenate([[0], np.cumsum([len(row) for row in rows])])
@@ -163,7 +162,7 @@ def keep_good(docs: DataFrame, model: QualityModel, limit: float = 0.5) -> DataF
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """The model learned from the labelled documents outside the held-out fold."""
     used = fold(F.col("doc_id"), FOLDS) != HELD_OUT
-    return train_quality(labelled_texts(docs, labels, "quality", used))
+    return train_quality(*labelled_texts(docs, labels, "quality", used))
 
 
 def documents_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logfold.llm.labelled import (counts_by_label, fit_logistic, fold, labelled_texts,
+from logfold.llm.labelled import (class_weights, counts_by_label, fit_logistic, fold, labelled_texts,
                                   sample_texts, sigmoid)
 from logfold.llm.words import Words, hash_spans, hash_words, slices, text_bytes
 from logfold.sources.tables import read_table
@@ -179,8 +179,8 @@ def summary(words: Words, share: np.ndarray) -> np.ndarray:
     return np.column_stack([np.log1p(np.maximum(total(share), 0)), 1 - none, np.clip(1 - none - one, 0, 1)])
 
 
-def train_toxicity(texts: DataFrame, training: Training | None = None) -> ToxicityModel:
-    """Fits the model to labelled texts (doc_id, label, text)."""
+def train_toxicity(texts: DataFrame, label_counts: np.ndarray, training: Training | None = None) -> ToxicityModel:
+    """Fits the model to labelled texts (doc_id, label, text), of labels as common as ``label_counts`` say."""
     training = training or Training()
     clean, toxic, totals = counts_by_label(texts, distinct_features, NONE)
     odds = (toxic / max(totals[1], 1)) / ((clean + 0.5) / max(totals[0], 1))
@@ -193,9 +193,8 @@ def train_toxicity(texts: DataFrame, training: Training | None = None) -> Toxici
     tags = (marks[features].any(axis=1) & (label[words.text_of_word()] == 1)).astype(np.int64)
     field = ChainField.blank()
     field.fit(words, features, tags, training)
-    weight = totals[label] / np.bincount(label, minlength=2)[label]
     x = summary(words, field.marginals(words, features)[0])
-    return ToxicityModel(field, fit_logistic(x, label, weight / weight.mean()))
+    return ToxicityModel(field, fit_logistic(x, label, class_weights(label, label_counts)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -236,7 +235,7 @@ def documents_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score and offending spans of every document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     used = fold(F.col("doc_id"), FOLDS) != HELD_OUT
-    labelled = labelled_texts(docs, read_table(spark, tables_dir, "labels"), "toxic", used)
-    return score_toxicity(docs, train_toxicity(labelled)).select(
+    texts, label_counts = labelled_texts(docs, read_table(spark, tables_dir, "labels"), "toxic", used)
+    return score_toxicity(docs, train_toxicity(texts, label_counts)).select(
         "doc_id", (fold(F.col("doc_id"), FOLDS) == HELD_OUT).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"), "spans")

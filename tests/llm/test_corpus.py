@@ -5,10 +5,12 @@ import random
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from logfold.llm import (byte_bpe, chat_format, decontaminate, exact_dedup, line_dedup, near_dedup,
                          passage_dedup, quality, secret_scan, toxicity)
 from logfold.llm.components import connected_components
+from logfold.llm.labelled import labelled_texts
 
 WORDS = [a + b for a in ("lo", "mi", "ta", "re", "su", "ka", "po") for b in ("ran", "vel", "dor", "nim", "tas", "gul")]
 
@@ -157,6 +159,18 @@ def test_token_digests(spark, root):
     assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_scores_follow_all_labels(spark):
+    # texts that tell nothing: the score is the share of the label, however few rows are sampled
+    docs = frame(spark, ["the same few words"] * 400)
+    labels = docs.selectExpr("doc_id", "int(doc_id % 10 = 0) AS toxic", "int(doc_id % 10 > 0) AS quality")
+    texts, counts = labelled_texts(docs, labels, "toxic", F.lit(True), rows_per_label=20)
+    assert texts.count() == 40 and counts.tolist() == [360, 40]
+    score = toxicity.score_toxicity(docs, toxicity.train_toxicity(texts, counts)).first().score
+    assert score == pytest.approx(0.1, abs=0.01)
+    model = quality.train_quality(*labelled_texts(docs, labels, "quality", F.lit(True), rows_per_label=20))
+    assert quality.score_quality(docs, model).first().score == pytest.approx(0.9, abs=0.01)
+
+
 @pytest.mark.parametrize("query, label, accuracy", [
     (quality.documents_quality, "quality", 0.97), (toxicity.documents_toxicity, "toxic", 0.95)])
 def test_held_out_accuracy(spark, root, query, label, accuracy):
