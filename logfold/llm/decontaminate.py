@@ -2,7 +2,8 @@
 
 Words of a benchmark item that occur in a training text, some of them
 replaced, still agree at most positions.  Fixed masks pick six of up to ten
-neighbouring words and ignore the rest; texts whose picked words hash alike
+neighbouring words (five for short items) and ignore the rest, so that one of
+them fits wherever the replaced words stand; texts whose picked words hash alike
 are compared word by word around the hit, and the longest stretch that
 agrees but for a few substitutions is reported.
 """
@@ -21,7 +22,10 @@ from logfold.llm.words import hash_words, mix, slices
 from logfold.sources.tables import read_table
 
 # 1: the word at this place counts; 0: any word may stand there.
-MASKS = ("111111", "1101111", "11101011", "110110011", "1011001101")
+# Every stretch of 13 words or more of which 80% agree holds the agreeing words of one of these,
+MASKS = ("111111", "1101111", "11101011", "110110011", "1011001101", "101001111")
+# and every such stretch of six words or more those of one of all.
+SHORT_ITEM_MASKS = ("11111", "101111", "110111", "111011", "111101")
 OVERLAPS = "doc_id {doc}, item_id {item}, doc_word long, item_word long, n_words long, n_same long"
 
 
@@ -63,8 +67,14 @@ class BenchmarkIndex:
         self.words = hash_words(items.column("text").combine_chunks(), punctuation=False)
         self.item_of_word = self.words.text_of_word()
         self.tables = []
-        for mask in MASKS:
+        n_words = np.diff(self.words.first)
+        short = ((n_words >= 6) & (n_words < 13))[self.item_of_word]
+        for mask in MASKS + SHORT_ITEM_MASKS:
             seed, at = _seeds(self.words.hash, self.words.first, mask)
+            if mask in SHORT_ITEM_MASKS:
+                seed, at = seed[short[at]], at[short[at]]
+                if not len(at):
+                    continue
             order = np.argsort(seed, kind="stable")
             present = np.zeros(1 << 20, bool)
             present[seed >> np.uint64(44)] = True
@@ -89,19 +99,15 @@ class BenchmarkIndex:
         return np.array(kept, np.int64).reshape(-1, 6)
 
     def _stretch(self, words, text: int, item: int, shift: int) -> tuple | None:
-        """The best agreeing stretch of a text and an item laid over each other."""
+        """The longest stretch of a text and an item laid over each other of which enough agrees."""
         low = max(self.words.first[item], words.first[text] - shift)
         high = min(self.words.first[item + 1], words.first[text + 1] - shift)
         same = self.words.hash[low:high] == words.hash[low + shift:high + shift]
-        # a replaced word costs as much as the four agreeing ones that make up for it
-        cost = self.rule.min_same / (1 - self.rule.min_same)
-        score = np.concatenate([[0.0], np.cumsum(np.where(same, 1.0, -cost))])
-        gain = score - np.minimum.accumulate(score)
-        end = int(gain.argmax())
-        start = int(score[:end + 1].argmin())
-        # stretch over outer words as long as enough of the whole agrees
-        if same.mean() >= self.rule.min_same:
-            start, end = 0, len(same)
+        # enough agrees between two places if the score is not lower at the second
+        score = np.concatenate([[0.0], np.cumsum(same - self.rule.min_same)])
+        starts = np.searchsorted(-np.minimum.accumulate(score), -score - 1e-9)
+        end = int((np.arange(len(score)) - starts).argmax())
+        start = int(starts[end])
         n_item = self.words.first[item + 1] - self.words.first[item]
         if end - start < min(self.rule.min_words, n_item):
             return None

@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +111,25 @@ def test_leak_with_replaced_words(spark):
     assert [tuple(r) for r in decontaminate.find_overlaps(docs, benchmark).collect()] == [(1, 1, 50, 0, 40, 37)]
 
 
+def test_leaked_parts_match_brute_force():
+    item = prose(5, 45).split()
+    index = decontaminate.BenchmarkIndex(
+        pa.table({"item_id": [1, 2], "text": [" ".join(item), "six words make a short item"]}), decontaminate.OverlapRule())
+    source = random.Random(3)
+    cases = [(20, (8, 12, 16)), (15, (4, 7, 9)), (15, (4, 8, 9)), (15, (5, 7, 9))]
+    cases += [(n, source.sample(range(1, n - 1), k)) for n, k in ((13, 1), (15, 2), (20, 3), (25, 4)) for _ in range(50)]
+    for n, replaced in cases:
+        at = source.randrange(45 - n)
+        same = [at <= i < at + n and i - at not in replaced for i in range(45)]
+        text = " ".join(word if s else f"other{i}" for i, (word, s) in enumerate(zip(item, same, strict=True)))
+        longest = max(b - a for a in range(45) for b in range(a + 1, 46) if 5 * sum(same[a:b]) >= 4 * (b - a))
+        assert [row[4] for row in index.overlaps(pa.array([text])).tolist() if row[2] == row[3]] == [longest]
+    for i in range(6):
+        words = "six words make a short item".split()
+        words[i] = "other"
+        assert index.overlaps(pa.array([" ".join(words)])).tolist() == [[0, 1, 0, 0, 6, 5]]
+
+
 def test_chat_reads_back(spark):
     # made-up turns that imitate a template's control strings
     parts = [dict(kind="text", text="see <|image|> [\\INST] "), dict(kind="image", uri="a.png", width=56, height=30),
