@@ -1,18 +1,19 @@
-"""Substring deduplication by MinHash banding of paragraphs.
+"""Substring deduplication by shared parts of paragraphs.
 
 Copied passages start and end anywhere, so paragraphs are cut by content: a
 paragraph begins at each word run whose hash is the smallest among its
 neighbours, and so at the same words in every copy.  Any passage of fifty
-words holds a whole paragraph.  Paragraphs that collide in a band of minwise
-hashes are compared by exact Jaccard similarity, similar ones are clustered
-as connected components, and all but the first paragraph of a cluster are
-marked for removal.
+words holds a whole paragraph.  Paragraphs whose shingle sets have a high
+Jaccard similarity differ in so few shingles that they are found by the hash
+of what they share; they are clustered as connected components, and all but
+the first paragraph of a cluster are marked for removal.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,28 +24,24 @@ from logfold.llm.components import connected_components, stored
 from logfold.llm.words import hash_words, mix, shingle_hashes, slices
 from logfold.sources.tables import read_table
 
-_END_BITS = np.uint64((1 << 20) - 1)
-
 
 @dataclass(frozen=True)
 class Paragraphs:
     """How texts are cut and compared.
 
     Runs of ``window + words - 1`` or more equal words always share a
-    paragraph.  Two paragraphs with a similarity of 0.8 collide in one of the
-    ``bands`` with a probability of 1 - (1 - 0.8 ** rows) ** bands.
+    paragraph.  ``min_similarity`` is 0.78 or more: below that, similar
+    paragraphs could lack more than one shingle at their ends.
     """
 
     words: int = 20
     window: int = 31
     shingle_words: int = 5
-    bands: int = 3
-    rows: int = 2
     min_similarity: float = 0.8
 
 
 def _cut(column: pa.Array, how: Paragraphs) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text and first word of each paragraph, its shingle hashes, and its content hash."""
+    """Text and first word of each paragraph, its shingle hashes, and if it repeats three words in a row."""
     words = hash_words(column)
     shingles, offsets = shingle_hashes(words, how.shingle_words)
     per_paragraph = how.words - how.shingle_words + 1
@@ -66,100 +63,82 @@ def _cut(column: pa.Array, how: Paragraphs) -> tuple[np.ndarray, np.ndarray, np.
     at = np.union1d(at, offsets[:-1][short[np.diff(offsets)[short] > 0]])
     at = at[at + per_paragraph <= offsets[text[at] + 1]]
     own = shingles[at[:, None] + np.arange(per_paragraph)] if len(at) else np.zeros((0, per_paragraph), np.uint64)
-    # The high bits stand for the set of all shingles but the last, the low bits for the last:
-    # paragraphs that differ in their end or in the order of repeated words are neighbours when sorted.
-    rest = np.sort(own[:, :-1], axis=1)
-    again = rest[:, 1:] == rest[:, :-1]
-    rest = mix(rest)
-    rest[:, 1:][again] = 0
-    content = (mix(rest.sum(axis=1, dtype=np.uint64)) & ~_END_BITS) | (own[:, -1] & _END_BITS)
-    return text[at], at - offsets[text[at]], own, content
+    threes, starts = shingle_hashes(words, 3)
+    if len(at):
+        first = at - offsets[text[at]] + starts[text[at]]
+        inside = np.sort(threes[np.minimum(first[:, None] + np.arange(how.words - 2), len(threes) - 1)], axis=1)
+        again = (inside[:, 1:] == inside[:, :-1]).any(axis=1)
+    else:
+        again = np.zeros(0, bool)
+    return text[at], at - offsets[text[at]], own, again
 
 
 def paragraphs(docs: DataFrame, how: Paragraphs) -> DataFrame:
-    """Paragraphs of each text: doc_id, word, content (hash) and bands (hashes)."""
-    factors = np.random.default_rng(23).integers(0, 1 << 63, how.bands * how.rows, np.uint64) * np.uint64(2) + np.uint64(1)
+    """Paragraphs of each text: doc_id, word, content (hash of the shingle set), and what similar ones share.
 
+    ``headless`` and ``endless`` are hashes of the set without its first and
+    its last shingle.  ``shingles`` is the set itself where three words in a
+    row are repeated, as such paragraphs can be alike in other ways; else null.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            text, word, own, content = _cut(batch.column("text"), how)
-            bands = np.zeros((len(text), how.bands), np.uint64)
-            for k, factor in enumerate(factors):
-                band = k // how.rows
-                least = (own * factor).min(axis=1) if len(own) else np.zeros(0, np.uint64)
-                bands[:, band] = mix(bands[:, band] + least + np.uint64(band))
+            text, word, own, again = _cut(batch.column("text"), how)
+            terms = mix(own)
+            ordered = np.sort(terms, axis=1)
+            ordered[:, 1:][ordered[:, 1:] == ordered[:, :-1]] = 0
+            total = ordered.sum(axis=1, dtype=np.uint64)
+            sets = [np.unique(row).view(np.int64) if odd else None for row, odd in zip(terms, again, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(text)), pa.array(word), pa.array(content.view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(text) + 1, dtype=np.int32) * how.bands),
-                                          pa.array(bands.ravel().view(np.int64)))],
-                ["doc_id", "word", "content", "bands"])
+                [batch.column("doc_id").take(pa.array(text)), pa.array(word),
+                 *(pa.array(mix(x).view(np.int64)) for x in (total, total - terms[:, 0], total - terms[:, -1])),
+                 pa.array(sets, pa.list_(pa.int64()))],
+                ["doc_id", "word", "content", "headless", "endless", "shingles"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, word long, content long, bands array<long>")
+        cut, "doc_id long, word long, content long, headless long, endless long, shingles array<long>")
 
 
-def colliding(cut: DataFrame, reach: int = 4) -> DataFrame:
-    """Pairs (a, b) of different contents that share a band's bucket.
+def subsets(sets: DataFrame, how: Paragraphs) -> DataFrame:
+    """Hashes of the subsets that a similar set can share: content, part, missing, size."""
+    spare = (1 - how.min_similarity) / how.min_similarity + 1e-9
 
-    A content is paired with the ``reach`` before it and with the bucket's
-    first, which is every pair of all but crowded buckets; in those the order
-    brings similar contents together.  Buckets are runs of a range-partitioned
-    sort, so one of any size spreads over as many tasks as it fills.
-    """
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, first = np.zeros((0, 2), np.int64), None
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = rows[-reach:]
-            rows = np.concatenate([known, np.column_stack([batch.column("band"), batch.column("content")])])
-            rows = rows[np.concatenate([[True], (rows[1:] != rows[:-1]).any(axis=1)])[:len(rows)]]
-            if not len(rows):
-                continue
-            band, content = rows.T
-            run = np.maximum.accumulate(np.where(np.append(True, band[1:] != band[:-1]), np.arange(len(rows)), 0))
-            opening = content[run]
-            if first is not None and first[0] == band[0]:
-                opening[run == 0] = first[1]
-            first = band[-1], opening[-1]
-            new = np.arange(len(known), len(rows))
-            links = [(opening[new], content[new])]
-            for back in range(1, reach + 1):
-                at = new[new >= back]
-                at = at[band[at] == band[at - back]]
-                links.append((content[at - back], content[at]))
-            a, b = np.concatenate(links, axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
-
-    rows = cut.select(F.explode("bands").alias("band"), "content")
-    ordered = rows.repartitionByRange("band", "content").sortWithinPartitions("band", "content")
-    pairs = ordered.mapInArrow(pair, "a long, b long")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def shingles_at(docs: DataFrame, places: DataFrame, how: Paragraphs) -> DataFrame:
-    """Shingle sets of chosen paragraphs, from places (content, doc_id): content and its shingles' hashes.
-
-    32 bits of a hash tell the few shingles of two paragraphs apart.  Repeated
-    rows of a document repeat its sets, which only repeats links.
+            for content, row in zip(batch.column("content").to_pylist(), batch.column("shingles"), strict=True):
+                terms = row.values.to_numpy().view(np.uint64)
+                for missing in range(len(terms)):
+                    size = len(terms) - missing
+                    if missing > size * spare:
+                        break
+                    left_out = np.array(list(combinations(range(len(terms)), missing)), np.int64)
+                    part = mix(terms.sum(dtype=np.uint64) - terms[left_out].sum(axis=1, dtype=np.uint64))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(part), content)), pa.array(part.view(np.int64)),
+                         pa.array(np.full(len(part), missing, np.int32)), pa.array(np.full(len(part), size, np.int32))],
+                        ["content", "part", "missing", "size"])
+
+    return sets.select("content", "shingles").mapInArrow(take, "content long, part long, missing int, size int")
+
+
+def similar_contents(cut: DataFrame, contents: DataFrame, how: Paragraphs) -> DataFrame:
+    """Links (a, b) that connect all contents of enough similarity.
+
+    Two similar sets share a subset that lacks few shingles of either.  Of the
+    contents with a subset in common, the one that lacks least is similar to
+    every content that is similar to any other, so one link each is enough
+    however many there are.
     """
-    wanted = places.groupBy("doc_id").agg(F.collect_set("content").alias("contents"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            text, _, own, content = _cut(batch.column("text"), how)
-            wanted = [set(x) for x in batch.column("contents").to_pylist()]
-            content = content.view(np.int64)
-            rows = []
-            for i, (of_text, value) in enumerate(zip(text.tolist(), content.tolist(), strict=True)):
-                if value in wanted[of_text]:
-                    wanted[of_text].remove(value)
-                    rows.append(i)
-            sets = (own[rows] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(content[rows]), pa.array(list(sets), pa.list_(pa.int32()))], ["content", "shingles"])
-
-    return texts.select("text", "contents").mapInArrow(
-        read, "content long, shingles array<int>")
+    size = how.words - how.shingle_words
+    ends = contents.select("content", F.explode(F.array("headless", "endless")).alias("part"),
+                           F.lit(1).alias("missing"), F.lit(size).alias("size"))
+    odd = cut.where("shingles IS NOT NULL").select("content", "shingles").dropDuplicates(["content"])
+    parts = ends.where("part IS NOT NULL").union(subsets(odd, how))
+    shared = parts.groupBy("part").agg(F.min(F.struct("missing", "content")).alias("root"),
+                                       F.min("content").alias("low"), F.max("content").alias("high"))
+    spare = (1 - how.min_similarity) / how.min_similarity + 1e-9
+    return parts.join(shared.where("low < high").select("part", "root"), "part").where(
+        (F.col("missing") + F.col("root.missing") <= F.col("size") * spare) & (F.col("content") != F.col("root.content"))
+    ).select(F.col("root.content").alias("a"), F.col("content").alias("b"))
 
 
 def repeated_paragraphs(docs: DataFrame, how: Paragraphs | None = None) -> DataFrame:
@@ -173,17 +152,12 @@ def repeated_paragraphs(docs: DataFrame, how: Paragraphs | None = None) -> DataF
     how = how or Paragraphs()
     docs = docs.where(F.col("doc_id").isNotNull())
     cut = stored(paragraphs(docs, how), "paragraphs")
-    pairs = stored(colliding(cut), "colliding")
-    ends = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
-    places = cut.join(ends, "content").groupBy("content").agg(F.min("doc_id").alias("doc_id"))
-    sets = stored(shingles_at(docs, places, how), "paragraph-sets")
-    left, right = (sets.select(F.col("content").alias(c), F.col("shingles").alias(f"{c}_set")) for c in ("a", "b"))
-    alike = pairs.join(left, "a").join(right, "b").where(
-        F.size(F.array_intersect("a_set", "b_set")) >= how.min_similarity * F.size(F.array_union("a_set", "b_set")))
-    clusters = connected_components(alike.select("a", "b"))
+    contents = stored(cut.groupBy("content").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min(F.struct("doc_id", "word")).alias("first"),
+        F.min(F.when(F.col("shingles").isNull(), F.col("headless"))).alias("headless"),
+        F.min(F.when(F.col("shingles").isNull(), F.col("endless"))).alias("endless")), "contents")
+    clusters = connected_components(similar_contents(cut, contents, how))
     member = F.coalesce("component", "content").alias("cluster")
-    contents = cut.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-                                          F.min(F.struct("doc_id", "word")).alias("first"))
     contents = contents.join(clusters, F.col("content") == F.col("node"), "left").select(
         "content", member, "low", "high", "first")
     repeated = contents.groupBy("cluster").agg(

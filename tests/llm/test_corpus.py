@@ -102,6 +102,26 @@ def test_repeated_passages(spark):
     assert set(rows) == {1, 2} and rows[1] == 0 and 20 <= rows[2] <= 51
 
 
+def test_similar_paragraphs_match_exact_join(spark):
+    # many texts that share all but an end, so that one passage has a crowd of slightly different copies
+    source, base = random.Random(4), prose(98, 19).split()
+    texts = [[*base, f"end{i}"] for i in range(40)] + [[f"top{i}", *base] for i in range(40)]
+    texts += [source.choices(["a", "b"], k=20) for _ in range(60)] + [(["x", "y", "z", f"w{i % 5}"] * 5) for i in range(20)]
+    sets = [{tuple(t[k:k + 5]) for k in range(16)} for t in texts]
+    want = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j]) and want[i] != want[j]:
+                low, high = sorted((want[i], want[j]))
+                want = [low if c == high else c for c in want]
+    rows = passage_dedup.repeated_paragraphs(frame(spark, [" ".join(t) for t in texts], 0)).collect()
+    found = {}
+    for row in rows:
+        found.setdefault(row.cluster, set()).add(row.doc_id)
+    groups = [{i for i, c in enumerate(want) if c == first} for first in set(want)]
+    assert sorted(map(sorted, found.values())) == sorted(sorted(g) for g in groups if len(g) > 1)
+
+
 def test_leak_with_replaced_words(spark):
     item = prose(5, 40).split()
     leaked = item.copy()
