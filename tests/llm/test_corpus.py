@@ -175,6 +175,16 @@ def test_secrets():
     assert scanner.scan("id 123e4567-e89b-12d3-a456-426614174000 some-long-path-of-words-here") == []
 
 
+def test_keys_inside_longer_runs():
+    # made-up keys
+    scanner = secret_scan.SecretScanner()
+    key, mixed = "9F86D081884C7D659A2FEAA0C55AD015", "qX7vB2mK9sL4/tR8wZ1nC6yHdJ3fG5pQ0"
+    for before in ("", "KEY=", "id=", "sample/", "sample_", "a/example/"):
+        assert [text[a:b][-32:] for text in [f"see {before}{key} end"] for a, _, b in scanner.scan(text)] == [key]
+    assert [text[a:b] for text in [f"sample/{mixed}"] for a, _, b in scanner.scan(text)] == [mixed]
+    assert scanner.scan(f"{mixed[:20]}EXAMPLEKEY id=123e4567-e89b-12d3-a456-426614174000") == []
+
+
 def test_bpe_tree_matches_whole_texts():
     codec = byte_bpe.ByteBpe(byte_bpe.read_ranks(), leaf=16, window=4)
     source = random.Random(1)
