@@ -6,7 +6,8 @@ neighbours, and so at the same words in every copy.  Any passage of fifty
 words holds a whole paragraph.  Paragraphs whose shingle sets have a high
 Jaccard similarity differ in so few shingles that they are found by the hash
 of what they share; they are clustered as connected components, and all but
-the first paragraph of a cluster are marked for removal.
+the first paragraph of a cluster are marked for removal.  A marked span
+reaches on, word by word, as far as the text agrees with another copy.
 """
 
 from __future__ import annotations
@@ -167,23 +168,81 @@ def repeated_paragraphs(docs: DataFrame, how: Paragraphs | None = None) -> DataF
         "doc_id", "word", "cluster", (F.struct("doc_id", "word") != F.col("first")).alias("removed"))
 
 
+def surroundings(docs: DataFrame, rows: DataFrame, how: Paragraphs) -> DataFrame:
+    """Words before and after each repeated paragraph: doc_id, word, cluster, removed, side, words (hashes).
+
+    Side 0 has the words before it, nearest first, and side 1 those after it.
+    A common passage has a paragraph less than a window from either end, so no more are needed.
+    """
+    wanted = rows.groupBy("doc_id").agg(F.collect_list(F.struct("word", "cluster", "removed")).alias("places"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words = hash_words(batch.column("text"))
+            hashes = (words.hash >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            places = batch.column("places")
+            text = np.repeat(np.arange(batch.num_rows), places.value_lengths().to_numpy())
+            places = places.flatten()
+            low, high = words.first[text], words.first[text + 1]
+            start = low + places.field("word").to_numpy()
+            end = start + how.words
+            before = [hashes[a:b][::-1] for a, b in zip(np.maximum(low, start - how.window), start, strict=True)]
+            after = [hashes[a:b] for a, b in zip(end, np.minimum(high, end + how.window), strict=True)]
+            for side, near in enumerate((before, after)):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(text)), *(places.field(k) for k in range(3)),
+                     pa.array(np.full(len(text), side, np.int32)), pa.array(near, pa.list_(pa.int32()))],
+                    ["doc_id", "word", "cluster", "removed", "side", "words"])
+
+    return texts.select("doc_id", "text", "places").mapInArrow(
+        read, "doc_id long, word long, cluster long, removed boolean, side int, words array<int>")
+
+
+def common_runs(near: DataFrame, how: Paragraphs) -> DataFrame:
+    """Spans of paragraphs with the words around them that other copies share: doc_id, cluster, removed, start, end.
+
+    Removed paragraphs reach as far as the text agrees with an earlier copy,
+    kept ones as far as it agrees with any.
+    """
+    near = near.withColumn("place", F.struct("doc_id", "word")).withColumn("key", F.xxhash64("cluster", "side", "words"))
+    # copies with the same surroundings agree all the way; only different surroundings are compared
+    kinds = stored(near.groupBy("key", "cluster", "side", "words").agg(
+        F.min("place").alias("first"), F.max("place").alias("last")), "surroundings")
+    several = kinds.groupBy("cluster", "side").count().where("count > 1").select("cluster", "side")
+    begins = kinds.where(F.size("words") > 0).join(several, ["cluster", "side"]).select(
+        "key", "first", "cluster", "side", "words", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("n"))
+    begins = begins.select("key", "first", "n", F.xxhash64("cluster", "side", "n", F.slice("words", 1, F.col("n"))).alias("begin"))
+    shared = begins.groupBy("begin").agg(F.min("first").alias("least"), F.count("*").alias("kinds")).where("kinds > 1")
+    agree = begins.join(shared, "begin").groupBy("key").agg(
+        F.max(F.when(F.col("least") < F.col("first"), F.col("n"))).alias("earlier"), F.max("n").alias("any"))
+    reach = kinds.select("key", "first", "last").join(agree, "key", "left")
+    more = (F.when(F.col("removed") & (F.col("place") != F.col("first")), F.size("words"))
+            .when(F.col("removed"), F.coalesce("earlier", F.lit(0)))
+            .when(F.col("first") != F.col("last"), F.size("words")).otherwise(F.coalesce("any", F.lit(0))))
+    return near.join(reach, "key").select(
+        "doc_id", "cluster", "removed", (F.col("word") - F.when(F.col("side") == 0, more).otherwise(0)).alias("start"),
+        (F.col("word") + how.words + F.when(F.col("side") == 1, more).otherwise(0)).alias("end"))
+
+
 def repeated_passages(docs: DataFrame, how: Paragraphs | None = None) -> DataFrame:
     """Per document with repeated passages: their word spans, and which of them are later copies.
 
-    Returns doc_id, passages (start, end, removed; overlapping paragraphs
-    with the same verdict are merged), clusters, and n_removed (words).
+    Returns doc_id, passages (start, end, removed; overlapping spans with
+    the same verdict are merged), clusters, and n_removed (words).
     """
     how = how or Paragraphs()
     rows = repeated_paragraphs(docs, how).distinct()
-    grouped = rows.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("removed", F.col("word").alias("start"),
-                                             (F.col("word") + how.words).alias("end")))).alias("spans"),
+    spans = common_runs(stored(surroundings(docs, rows, how), "paragraph-sides"), how)
+    grouped = spans.groupBy("doc_id").agg(
+        F.sort_array(F.collect_set(F.struct("removed", "start", "end"))).alias("spans"),
         F.array_sort(F.collect_set("cluster")).alias("clusters"))
     merged = F.expr("""aggregate(spans, cast(array() AS array<struct<removed:boolean,start:bigint,end:bigint>>),
         (done, s) -> CASE WHEN size(done) > 0 AND element_at(done, -1).removed = s.removed
                            AND element_at(done, -1).end >= s.start
                      THEN concat(slice(done, 1, size(done) - 1), array(named_struct('removed', s.removed,
-                          'start', element_at(done, -1).start, 'end', s.end)))
+                          'start', element_at(done, -1).start,
+                          'end', greatest(element_at(done, -1).end, s.end))))
                      ELSE concat(done, array(s)) END)""")
     return grouped.select("doc_id", merged.alias("passages"), "clusters").select(
         "doc_id", "passages", "clusters",

@@ -98,8 +98,17 @@ def test_odd_rows_pass_every_operator(spark):
 def test_repeated_passages(spark):
     passage = prose(99, 51)
     docs = frame(spark, [f"{prose(1, 70)} {passage} {prose(2, 30)}", f"{prose(3, 11)} {passage}", prose(4, 200)])
-    rows = {r.doc_id: r.n_removed for r in passage_dedup.repeated_passages(docs).collect()}
-    assert set(rows) == {1, 2} and rows[1] == 0 and 20 <= rows[2] <= 51
+    rows = {r.doc_id: r for r in passage_dedup.repeated_passages(docs).collect()}
+    assert set(rows) == {1, 2} and rows[1].n_removed == 0 and rows[2].n_removed == 51
+    assert [tuple(p) for p in rows[1].passages + rows[2].passages] == [(False, 70, 121), (True, 11, 62)]
+
+
+def test_whole_passages_are_marked(spark):
+    # the second and third text share more with each other than with the first
+    passage, more = prose(97, 120), prose(96, 9)
+    docs = frame(spark, [f"{passage} one {prose(1, 40)}", f"two {passage} {more} three", f"{prose(3, 33)} four {passage} {more} five"])
+    rows = {r.doc_id: [tuple(p) for p in r.passages if p.removed] for r in passage_dedup.repeated_passages(docs).collect()}
+    assert rows == {1: [], 2: [(True, 1, 121)], 3: [(True, 34, 163)]}
 
 
 def test_similar_paragraphs_match_exact_join(spark):
