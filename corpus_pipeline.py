@@ -40,8 +40,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encodes the texts; returns doc_id, ids and n_tokens."""
-    return byte_bpe.encode_documents(docs).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Encodes the texts and decodes them again; returns doc_id, ids, n_tokens and the decoded bytes' digest."""
+    encoded = byte_bpe.encode_documents(docs).select(
+        "doc_id", F.col("ids").alias("tokens"), F.size("ids").cast("long").alias("n_tokens"), "ids")
+    return byte_bpe.decode_documents(encoded).select(
+        "doc_id", F.col("tokens").alias("ids"), "n_tokens", F.sha2("data", 256).alias("decoded_sha256"))
 
 
 STAGES = [

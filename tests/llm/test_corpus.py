@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from logfold.llm import (byte_bpe, chat_format, decontaminate, exact_dedup, line_dedup, near_dedup,
                          passage_dedup, quality, secret_scan, toxicity)
 from logfold.llm.components import connected_components
@@ -230,6 +231,12 @@ def test_scores_follow_all_labels(spark):
     assert quality.score_quality(docs, model).first().score == pytest.approx(0.9, abs=0.01)
 
 
+def test_pipeline_tokens_decode_to_the_text(spark):
+    row = corpus_pipeline.tokenize(spark, frame(spark, ["Some words, été."]), "").first()
+    assert row.n_tokens == len(row.ids) > 0
+    assert row.decoded_sha256 == hashlib.sha256("Some words, été.".encode()).hexdigest()
+
+
 @pytest.mark.parametrize("query, label, accuracy", [
     (quality.documents_quality, "quality", 0.97), (toxicity.documents_toxicity, "toxic", 0.95)])
 def test_held_out_accuracy(spark, root, query, label, accuracy):
