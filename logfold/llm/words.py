@@ -17,7 +17,7 @@ import pyarrow as pa
 
 # Text bytes handled at once; bounds the memory of a task, except that one
 # longer text is handled whole.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _BLOCK = 1 << 18
 
 _SPACE = np.zeros(256, bool)
