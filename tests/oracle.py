@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["cell_log", "cell_sites", "url_log", "access_log", "ip_rules", "people",
-          "text_lines", "messages", "consumer_commits", "agent_events"]
+          "text_lines", "messages", "consumer_commits", "agent_events", "documents"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
