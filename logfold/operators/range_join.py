@@ -14,10 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest bucketed range table that is broadcast (rows of two longs and a few
-# short text fields, well under 100 MB); beyond it the lookup is a shuffled
-# join on the bucket, with adaptive skew handling for hot buckets.
-DEFAULT_BROADCAST_ROWS = 500_000
+from logfold.operators.relational import measured_bytes
+
+# Largest bucketed range table that is broadcast; beyond it the lookup is a
+# shuffled join on the bucket, with adaptive skew handling for hot buckets.
+DEFAULT_BROADCAST_BYTES = 128 << 20
 
 
 # Points looked up are IPv4 numbers, from 0 to this one.
@@ -34,14 +35,14 @@ def bucket_ranges(ranges: DataFrame, start: str, end: str, bits: int = 16,
 
 
 def prepare_ranges(ranges: DataFrame, start: str, end: str, bits: int = 16,
-                   broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Bucket the ranges and decide, from their counted size, whether to broadcast.
+                   broadcast_bytes: int | None = DEFAULT_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
+    """Bucket the ranges and decide, from their measured size, whether to broadcast.
 
     Returns the bucketed table (with a broadcast hint when small) and the
     decision, so callers can shape the rest of the plan around it.
     """
     bucketed = bucket_ranges(ranges, start, end, bits)
-    small = broadcast_rows is not None and bucketed.count() <= broadcast_rows
+    small = broadcast_bytes is not None and measured_bytes(bucketed) <= broadcast_bytes
     return (F.broadcast(bucketed) if small else bucketed), small
 
 
@@ -65,7 +66,7 @@ def lookup_prepared(points: DataFrame, bucketed: DataFrame, point: str, start: s
 
 def range_lookup(points: DataFrame, ranges: DataFrame, point: str, start: str, end: str,
                  bits: int = 16, on_miss: str = "null",
-                 broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                 broadcast_bytes: int | None = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Attach the range with ``start <= point <= end`` to every point row.
 
     ``ranges`` must be disjoint; its other columns come along.  ``on_miss``
@@ -73,8 +74,8 @@ def range_lookup(points: DataFrame, ranges: DataFrame, point: str, start: str, e
     ``"error"`` (fail on the first point without a range).
 
     The bucketed range table is counted before the join: it is broadcast
-    only when that count is at most ``broadcast_rows``; otherwise both sides
+    only when that count is at most ``broadcast_bytes``; otherwise both sides
     are shuffled on the bucket.
     """
-    bucketed, _ = prepare_ranges(ranges, start, end, bits, broadcast_rows)
+    bucketed, _ = prepare_ranges(ranges, start, end, bits, broadcast_bytes)
     return lookup_prepared(points, bucketed, point, start, end, bits, on_miss)

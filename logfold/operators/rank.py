@@ -40,7 +40,7 @@ def sort_multi(df: DataFrame, order: list[Column]) -> DataFrame:
 
 def top_n(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     """The first ``n`` rows by ``order``; plans as ``TakeOrderedAndProject``."""
-    return df.orderBy(*order).limit(n)
+    return sort_multi(df, order).limit(n)
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "pos",

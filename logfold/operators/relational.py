@@ -33,27 +33,34 @@ def run_sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
     return spark.sql(query)
 
 
-# Largest dimension table (in rows) that is broadcast after counting it.
-DEFAULT_DIMENSION_ROWS = 1_000_000
+# Largest table (in bytes) that is broadcast after measuring it.
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_DIMENSION_ROWS) -> DataFrame:
-    """``dim`` with a broadcast hint when it has at most ``max_rows`` rows.
+def measured_bytes(df: DataFrame) -> int:
+    """Bytes that the rows take in memory: 16 for each field and the length of texts and binary values."""
+    texts = [f.name for f in df.schema if f.dataType.typeName() in ("string", "binary")]
+    row = sum((F.coalesce(F.octet_length(F.col(f"`{c}`")), F.lit(0)) for c in texts), F.lit(16 * len(df.columns)))
+    return df.agg(F.sum(row.cast("bigint"))).first()[0] or 0
 
-    The rows are counted, so the decision rests on the real size rather
+
+def broadcast_if_small(dim: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``dim`` with a broadcast hint when it takes at most ``max_bytes``.
+
+    The rows are measured, so the decision rests on the real size rather
     than an estimate; a larger table is joined by shuffling both sides.
     """
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
+    return F.broadcast(dim) if measured_bytes(dim) <= max_bytes else dim
 
 
 def join_dimension(facts: DataFrame, dim: DataFrame, on: list[str] | str, how: str = "inner",
-                   max_broadcast_rows: int = DEFAULT_DIMENSION_ROWS) -> DataFrame:
+                   max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Equi-join of facts to a dimension table (inner by default).
 
     Facts without a match drop out and a key listed twice in the dimension
     repeats its facts.  The dimension is broadcast only when counted small.
     """
-    return facts.join(broadcast_if_small(dim, max_broadcast_rows), on, how)
+    return facts.join(broadcast_if_small(dim, max_broadcast_bytes), on, how)
 
 
 def with_load_date(df: DataFrame, as_of=None, name: str = "accesse_date") -> DataFrame:

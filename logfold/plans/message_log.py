@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from logfold.functions.text import decode_utf8, field, is_digits, with_parts
 from logfold.operators.sequence import with_neighbours
-from logfold.operators.versioned import merge_by_key, read_latest
+from logfold.operators.merge import merge_table
 from logfold.sources.tables import read_table
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -213,14 +213,10 @@ def decoded_agent_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_positions(spark: SparkSession, target_path: str, commits: DataFrame) -> DataFrame:
     """Merge commits into a positions table keyed by group, topic and partition.
 
-    The newest version of the table and the new commits are reduced
-    together, so a position is only ever replaced by a later commit.
+    A position is only ever replaced by a later commit.
     """
-    current = read_latest(spark, target_path)
-    both = commits.select(*POSITION_KEY, "next_offset", "committed_at")
-    if current is not None:
-        both = both.unionByName(current)
-    return merge_by_key(spark, target_path, latest_positions(both), POSITION_KEY)
+    return merge_table(spark, target_path, commits.select(*POSITION_KEY, "next_offset", "committed_at"),
+                       POSITION_KEY, ["committed_at", "next_offset"])
 
 
 # -------------------------------------------- expected-result SQL (DuckDB)

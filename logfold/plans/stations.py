@@ -221,8 +221,8 @@ def top_stations_by_day(spark: SparkSession, tables_dir: str, k: int = 2) -> Dat
     counts up to midnight, and the leave line of the next day counts from it.
     """
     events = timed_events(_lines(spark, tables_dir, "cell_log"))
-    enter, second = F.col("enter"), F.col("at") % 86400
-    stays = events.groupBy("phone", F.date_from_unix_date((F.col("at") / 86400).cast("int")).alias("day"), "lac").agg(
+    enter, second = F.col("enter"), F.pmod("at", F.lit(86400))
+    stays = events.groupBy("phone", F.date_from_unix_date(F.floor(F.col("at") / 86400).cast("int")).alias("day"), "lac").agg(
         F.sum(F.when(enter, -second).otherwise(second)).alias("dwell"),
         F.max(F.when(enter, second)).alias("entered"), F.max(F.when(~enter, second)).alias("left"))
     open_end = F.col("entered") > F.coalesce("left", F.lit(-1))

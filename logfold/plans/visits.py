@@ -30,8 +30,8 @@ def pair_visits(events: DataFrame) -> DataFrame:
     # the time, doubled, plus one for an enter: sorts events and tells their direction
     step = F.col("at") * 2 + F.col("enter").cast("int")
     linked = with_neighbours(events.withColumn("step", step), ["phone", "lac"], "day", ["step"], F.col("step"))
-    left = F.when(F.col("after") % 2 == 0, F.floor(F.col("after") / 2))
-    follows_enter = F.coalesce(F.col("before") % 2 == 1, F.lit(False))
+    left = F.when(F.pmod("after", F.lit(2)) == 0, F.floor(F.col("after") / 2))
+    follows_enter = F.coalesce(F.pmod("before", F.lit(2)) == 1, F.lit(False))
     return linked.where(F.col("enter") | ~follows_enter).select(
         "phone", "lac", F.timestamp_seconds(F.when(F.col("enter"), F.col("at"))).alias("entered_at"),
         F.timestamp_seconds(F.when(F.col("enter"), left).otherwise(F.col("at"))).alias("left_at"),

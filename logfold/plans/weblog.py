@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logfold.functions.text import field, with_parts
 from logfold.functions.timefmt import packed_epoch_seconds
 from logfold.functions.urls import ascii_lower, url_host
-from logfold.operators.aggregate import count_by
+from logfold.operators.aggregate import count_by, distinct_keys
 from logfold.operators.rank import top_k_per_group
 from logfold.sources.sinks import tuple_text, write_by_key, write_table
 from logfold.sources.tables import read_table
@@ -67,7 +67,7 @@ def url_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct hosts, compared exactly."""
     hosts = count_urls(_log(spark, tables_dir)).select(url_host("url").alias("host"))
-    return hosts.where(F.col("host").isNotNull()).distinct()
+    return distinct_keys(hosts.where(F.col("host").isNotNull()), "host")
 
 
 def host_request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logfold.functions.text import strip_cr, tokens
 from logfold.operators.aggregate import count_by
-from logfold.operators.rank import sort_by_measure
+from logfold.operators.rank import sort_by_measure, top_n
 from logfold.sources.sinks import write_text
 from logfold.sources.tables import read_table
 
@@ -56,7 +56,7 @@ def approx_top_words(spark: SparkSession, tables_dir: str, n: int = 100) -> Data
     counts satisfy any estimate bound and never miss a frequent word.
     """
     counts = count_words(read_table(spark, tables_dir, "text_lines"))
-    top = counts.orderBy(F.col("count").desc(), F.col("word")).limit(n)
+    top = top_n(counts, [F.col("count").desc(), F.col("word")], n)
     return top.select("word", F.col("count").cast("double").alias("count"))
 
 

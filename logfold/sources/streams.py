@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logfold.functions.text import decode_utf8
@@ -76,17 +75,3 @@ def stream_kafka(spark: SparkSession, brokers: str, topics: list[str],
     raw = reader.load()
     return raw.select(decode_utf8("key").alias("key"), decode_utf8("value").alias("value"),
                       "topic", "partition", "offset", "timestamp")
-
-
-def agent_event_stream(spark: SparkSession, folder: str, schema: StructType,
-                       max_files_per_trigger: int | None = None,
-                       file_glob: str | None = None) -> DataFrame:
-    """Log-agent events ``(headers, body)`` landing as Parquet files, body decoded."""
-    events = landing_stream(spark, folder, schema, max_files_per_trigger=max_files_per_trigger,
-                            file_glob=file_glob)
-    return events.withColumn("text", decode_utf8("body"))
-
-
-def with_arrival_time(stream: DataFrame, name: str = "arrival") -> DataFrame:
-    """Stamp rows with the processing time of their batch (for live sources)."""
-    return stream.withColumn(name, F.current_timestamp())

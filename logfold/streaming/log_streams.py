@@ -17,9 +17,9 @@ from logfold.plans.geoip import (REQUESTS_BY_PROVINCE_SQL, access_addresses, loo
 from logfold.plans.stations import DWELL_BY_PHONE_STATION_SQL, classify_events
 from logfold.functions.urls import url_host
 from logfold.operators.rank import top_k_per_group
-from logfold.operators.versioned import merge_by_key, read_latest
 from logfold.plans.weblog import TOP_URLS_PER_HOST_SQL, request_urls
 from logfold.session import scratch_path
+from logfold.sources import batches
 from logfold.sources.streams import table_stream
 from logfold.sources.tables import read_table
 from logfold.streaming import runner
@@ -45,7 +45,7 @@ def run_station_dwell(lines: DataFrame, checkpoint: str, output_path: str, rejec
     rejects = runner.start(event_line_rejects(lines), f"{checkpoint}/rejects", "append",
                            sink_path=rejects_path, available_now=available_now)
     dwell = runner.start(running_dwell(lines), f"{checkpoint}/dwell", "update",
-                         process=runner.batch_writer(output_path), available_now=available_now)
+                         process=runner.batch_writer(output_path, ["phone", "lac"]), available_now=available_now)
     runner.run_until_done(rejects, dwell)
 
 
@@ -87,44 +87,36 @@ def rerank_hosts(updated_counts: DataFrame, previous_top: DataFrame | None, k: i
     return ranked.select("host", "url", "count", F.col("rank").cast("int").alias("rank"))
 
 
-def run_top_urls(lines: DataFrame, checkpoint: str, table_path: str, k: int = 2,
-                 buckets: int = 16, available_now: bool = True) -> None:
+def run_top_urls(lines: DataFrame, checkpoint: str, output_path: str, k: int = 2,
+                 available_now: bool = True) -> None:
     """Running URL counts in state; each batch re-ranks only the hosts it touched.
 
-    The per-host top-``k`` table at ``table_path`` is a bucketed versioned
-    table keyed by host, so a batch rewrites only the buckets of its hosts.
+    A batch's result has one row per touched host with its ``top`` URLs, so
+    the newest row of each host makes up the current ranking.
     """
     counts = request_urls(lines).groupBy("url").agg(F.count(F.lit(1)).alias("count"))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            top = rerank_hosts(batch, read_latest(spark, table_path), k)
-            merge_by_key(spark, table_path, top, "host", buckets)
-        finally:
-            batch.unpersist()
+    def rerank(batch: DataFrame, batch_id: int) -> DataFrame:
+        before = batches.latest_per_key(batch.sparkSession, output_path, ["host"], batch_id)
+        top = rerank_hosts(batch, None if before is None else before.select("host", F.inline("top")), k)
+        return top.groupBy("host").agg(F.collect_list(F.struct("url", "count", "rank")).alias("top"))
 
-    runner.run_until_done(runner.start(counts, checkpoint, "update", process=process,
-                                       available_now=available_now))
+    runner.run_until_done(runner.start(counts, checkpoint, "update", available_now=available_now,
+                                       process=runner.batch_writer(output_path, ["host"], transform=rerank)))
 
 
-def top_urls_result(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current top URLs of every host from the table kept by ``run_top_urls``."""
-    current = read_latest(spark, table_path)
-    if current is None:
-        return spark.createDataFrame([], "host string, url string, count bigint, rank int")
-    return current.select("host", "url", "count", "rank")
+def top_urls_result(spark: SparkSession, output_path: str) -> DataFrame:
+    """Current top URLs of every host, as ``run_top_urls`` keeps them."""
+    return runner.latest_per_key(spark, output_path, ["host"],
+                                 "host string, top array<struct<url: string, count: bigint, rank: int>>"
+                                 ).select("host", F.inline("top"))
 
 
 def stream_top_urls_per_host(spark: SparkSession, tables_dir: str, k: int = 2) -> DataFrame:
-    """Replay ``url_log`` as a stream; the kept per-host table is the result."""
-    table = scratch_path(spark, "stream-urls-table")
-    run_top_urls(table_stream(spark, tables_dir, "url_log"), scratch_path(spark, "stream-urls-ckpt"),
-                 table, k)
-    return top_urls_result(spark, table)
+    """Replay ``url_log`` as a stream; the ranking kept after the last batch is the result."""
+    output = scratch_path(spark, "stream-urls")
+    run_top_urls(table_stream(spark, tables_dir, "url_log"), scratch_path(spark, "stream-urls-ckpt"), output, k)
+    return top_urls_result(spark, output)
 
 
 def running_region_counts(lines: DataFrame, rules: DataFrame) -> DataFrame:

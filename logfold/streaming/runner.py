@@ -1,70 +1,49 @@
 """Running stream queries with checkpoints and replay-safe outputs.
 
 Every query keeps a checkpoint, so a stopped query resumes where it left
-off.  Outputs are append-only: each batch is written as a new *attempt*
-folder (``batch_id=<n>/attempt=<id>``) and then recorded in a small commit
-log (``_commits``).  Readers take, for every batch, the latest committed
-attempt, so a batch replayed after a failure supersedes its earlier output
-without anything being deleted, and an attempt that died before its commit
-is never read.
+off.  Each batch's result is kept under the batch's number, so a batch that is
+replayed after a failure replaces its earlier output.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logfold.sources.tables import read_parquet_if_exists
+from logfold.sources import batches
 
-COMMITS = "_commits"
+SNAPSHOT_EVERY = 16
 
 
-def commit_attempt(df: DataFrame, output_path: str, key: dict[str, int]) -> None:
-    """Write ``df`` as a new attempt for ``key`` and record it as committed.
+def batch_writer(output_path: str, keys: list[str] | None = None, skip_empty: bool = True,
+                 transform: Callable[[DataFrame, int], DataFrame] | None = None,
+                 snapshot_every: int = SNAPSHOT_EVERY) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that keeps each batch's rows, or what ``transform`` makes of them.
 
-    ``key`` names the unit being (re)written, such as ``{"batch_id": 7}``.
-    The attempt id starts with a letter so that it is never read back as a
-    number.
+    With ``keys`` the batches hold the rows that changed, and every
+    ``snapshot_every`` batches their newest state is kept as a snapshot, so
+    that ``latest_per_key`` never reads more batches than that.  A snapshot
+    covers the batches before the current one, which are never replayed.
     """
-    attempt = "a" + uuid.uuid4().hex
-    folder = "/".join(f"{k}={v}" for k, v in key.items())
-    df.write.mode("errorifexists").parquet(f"{output_path}/{folder}/attempt={attempt}")
-    schema = ", ".join([f"{k} bigint" for k in key] + ["attempt string", "committed_ns bigint"])
-    record = [tuple(int(v) for v in key.values()) + (attempt, time.time_ns())]
-    df.sparkSession.createDataFrame(record, schema).coalesce(1).write.mode("append") \
-        .parquet(f"{output_path}/{COMMITS}")
-
-
-def read_committed(spark: SparkSession, output_path: str, keys: list[str]) -> DataFrame | None:
-    """Rows of the latest committed attempt of every key; None before any commit."""
-    commits = read_parquet_if_exists(spark, f"{output_path}/{COMMITS}")
-    if commits is None:
-        return None
-    latest = commits.groupBy(*keys).agg(F.max_by("attempt", "committed_ns").alias("attempt"))
-    data = spark.read.parquet(output_path)
-    cast_keys = [F.col(k).cast("bigint").alias(k) for k in keys]
-    data = data.select(*[c for c in data.columns if c not in keys], *cast_keys)
-    return data.join(latest, [*keys, "attempt"]).drop("attempt")
-
-
-def batch_writer(output_path: str, skip_empty: bool = True,
-                 transform: Callable[[DataFrame], DataFrame] | None = None
-                 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function committing each batch as a new attempt."""
+    snapshot = None
+
     def write(batch: DataFrame, batch_id: int) -> None:
+        nonlocal snapshot
+        spark = batch.sparkSession
+        if keys and batch_id >= snapshot_every:
+            if snapshot is None:
+                snapshot = max(batches.committed_folders(spark, f"{output_path}/{batches.SNAPSHOTS}"), default=-1)
+            if batch_id - snapshot > snapshot_every:
+                batches.take_snapshot(spark, output_path, keys, batch_id)
+                snapshot = batch_id - 1
         # The batch is used twice (emptiness check, write); persist it so the
         # stateful part of the plan runs once per batch.
         batch = batch.persist()
         try:
-            if skip_empty and batch.isEmpty():
-                return
-            result = transform(batch) if transform is not None else batch
-            commit_attempt(result, output_path, {"batch_id": batch_id})
+            if not (skip_empty and batch.isEmpty()):
+                batches.commit_batch(transform(batch, batch_id) if transform else batch, output_path, batch_id)
         finally:
             batch.unpersist()
     return write
@@ -104,36 +83,43 @@ def run_until_done(*queries: StreamingQuery) -> None:
             raise query.exception()
 
 
-def _batches(spark: SparkSession, output_path: str) -> DataFrame | None:
-    return read_committed(spark, output_path, ["batch_id"])
+def run_resumable(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+                  processing_time: str | None = "2 seconds", available_now: bool = False) -> StreamingQuery:
+    """Run ``process(batch, batch_id)`` on every non-empty batch of a live stream.
+
+    The checkpoint records each batch's source offsets before it runs and
+    its completion after, so a restart replays an unfinished batch with the
+    same id; ``process`` should keep its output under that id, as
+    ``commit_batch`` does.
+    """
+    def guarded(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return start(stream, checkpoint, "append", process=guarded,
+                 available_now=available_now, processing_time=processing_time)
 
 
 def latest_batch(spark: SparkSession, output_path: str, schema: str) -> DataFrame:
-    """Rows of the newest committed batch (a complete-mode result)."""
-    batches = _batches(spark, output_path)
-    if batches is None:
-        return spark.createDataFrame([], schema)
-    newest = batches.agg(F.max("batch_id")).first()[0]
-    return batches.where(F.col("batch_id") == newest).drop("batch_id")
+    """Rows of the newest finished batch (a complete-mode result)."""
+    newest = batches.newest_batch(spark, output_path)
+    return newest[1] if newest else spark.createDataFrame([], schema)
 
 
 def latest_per_key(spark: SparkSession, output_path: str, keys: list[str], schema: str) -> DataFrame:
-    """Newest row of every key over all committed batches (an update-mode result)."""
-    batches = _batches(spark, output_path)
-    if batches is None:
-        return spark.createDataFrame([], schema)
-    values = [c for c in batches.columns if c not in keys and c != "batch_id"]
-    latest = batches.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    """Newest row of every key over all finished batches (an update-mode result)."""
+    rows = batches.latest_per_key(spark, output_path, keys)
+    return rows if rows is not None else spark.createDataFrame([], schema)
 
 
 def all_batches(spark: SparkSession, output_path: str, schema: str) -> DataFrame:
-    """Every committed row with its ``batch_id``."""
-    batches = _batches(spark, output_path)
-    if batches is None:
-        return spark.createDataFrame([], schema + ", batch_id bigint")
-    return batches
+    """Every finished batch's rows with their ``batch_id``."""
+    rows = batches.read_batches(spark, output_path)
+    return rows if rows is not None else spark.createDataFrame([], schema + ", batch_id bigint")
 
 
 def print_stream(stream: DataFrame, checkpoint: str, n: int = 10, output_mode: str = "append",

@@ -12,13 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logfold.functions.text import decode_utf8, is_digits, strip_cr, tokens
-from logfold.operators.rank import with_position
 from logfold.plans.message_log import utf8_decode_sql
 from logfold.session import scratch_path
-from logfold.sources.streams import table_stream
-from logfold.sources.tables import read_table
+from logfold.sources.streams import landing_stream, table_stream
 from logfold.streaming import runner
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -132,7 +131,7 @@ def count_per_batch(stream: DataFrame, keys: list[str], checkpoint: str, output_
     The aggregation runs inside ``foreachBatch`` on each batch alone, so no
     state is kept; a replayed batch's commit supersedes its earlier attempt.
     """
-    def per_batch(batch: DataFrame) -> DataFrame:
+    def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
         return batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
     return runner.start(stream, checkpoint, "append",
@@ -163,16 +162,16 @@ def stream_word_count(lines: DataFrame, mode: str, checkpoint: str, output_path:
         result, output_mode = sliding_counts(line_tokens(lines, line), length, slide), "complete"
     else:
         raise ValueError("mode must be 'per_batch', 'running' or 'sliding'")
-    return runner.start(result, checkpoint, output_mode, process=runner.batch_writer(output_path),
+    keys = ["word"] if output_mode == "update" else None
+    return runner.start(result, checkpoint, output_mode, process=runner.batch_writer(output_path, keys),
                         available_now=available_now, processing_time=processing_time)
 
 # ------------------------------------------------------- table replays
 
 
-def _run(spark: SparkSession, stream: DataFrame, mode: str, purpose: str, transform=None) -> str:
+def _run(spark: SparkSession, stream: DataFrame, mode: str, purpose: str, keys: list[str] | None = None) -> str:
     out = scratch_path(spark, f"{purpose}-out")
-    query = runner.start(stream, scratch_path(spark, f"{purpose}-ckpt"), mode,
-                         process=runner.batch_writer(out, transform=transform))
+    query = runner.start(stream, scratch_path(spark, f"{purpose}-ckpt"), mode, process=runner.batch_writer(out, keys))
     runner.run_until_done(query)
     return out
 
@@ -193,7 +192,8 @@ def sliding_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     Update mode: each batch writes only the (window, word) counts it
     changed, and the result is the newest count of every pair.
     """
-    out = _run(spark, sliding_counts(_topic_words(spark, tables_dir)), "update", "sliding-words")
+    out = _run(spark, sliding_counts(_topic_words(spark, tables_dir)), "update", "sliding-words",
+               ["window_start", "window_end", "word"])
     return runner.latest_per_key(
         spark, out, ["window_start", "window_end", "word"],
         "window_start timestamp, window_end timestamp, word string, count bigint")
@@ -201,7 +201,8 @@ def sliding_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens per sliding window (update mode, newest total per window)."""
-    out = _run(spark, window_totals(_topic_words(spark, tables_dir)), "update", "window-totals")
+    out = _run(spark, window_totals(_topic_words(spark, tables_dir)), "update", "window-totals",
+               ["window_start", "window_end"])
     return runner.latest_per_key(spark, out, ["window_start", "window_end"],
                                  "window_start timestamp, window_end timestamp, total bigint")
 
@@ -219,7 +220,7 @@ def window_word_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_words_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct words per hour of message time (newest estimate per hour)."""
     out = _run(spark, hourly_distinct_words(_topic_words(spark, tables_dir)), "update",
-               "hourly-distinct")
+               "hourly-distinct", ["hour"])
     return runner.latest_per_key(spark, out, ["hour"], "hour timestamp, words double")
 
 
@@ -239,31 +240,22 @@ def agent_word_count_per_batch(spark: SparkSession, tables_dir: str,
     counts = interval_counts(line_tokens(events.where(F.col("timestamp").isNotNull())))
     out = scratch_path(spark, "agent-intervals-out")
     intervals = runner.start(counts, scratch_path(spark, "agent-intervals-ckpt"), "update",
-                             process=runner.batch_writer(out))
+                             process=runner.batch_writer(out, ["window_start", "word"]))
     runner.run_until_done(rejects, intervals)
     return runner.latest_per_key(spark, out, ["window_start", "word"],
                                  "window_start timestamp, word string, count bigint")
 
 
-def arrival_batch_counts(lines: DataFrame) -> DataFrame:
-    """Word counts of each landed file, numbered from 0 in order of file name."""
-    files = with_position(lines.select("src_file").distinct(), [F.col("src_file")], "batch_id", start=0)
-    words = lines.select("src_file", F.explode(tokens(strip_cr("value"))).alias("word"))
-    counts = words.groupBy("src_file", "word").agg(F.count(F.lit(1)).alias("count"))
-    return counts.join(files, "src_file").select("batch_id", "word", "count")
+def word_count_per_arrival_batch(spark: SparkSession, folder: str, checkpoint: str, output_path: str) -> DataFrame:
+    """Word counts of every file of landed lines in ``folder``, nothing carried over.
 
-
-def stream_word_count_per_arrival_batch(spark: SparkSession, tables_dir: str,
-                                        output_path: str | None = None) -> DataFrame:
-    """Word counts of every arrival batch of ``text_lines``, nothing carried over.
-
-    The landed files are replayed as columns of one job instead of one
-    micro-batch each; a replay into the same output replaces what it wrote.
-    ``count_per_batch`` does the same for a live landing folder.
+    Each file is one batch, in the order in which they landed.  Another call
+    with the same checkpoint counts the files that landed since.
     """
-    out = output_path or scratch_path(spark, "arrival-batches")
-    runner.commit_attempt(arrival_batch_counts(read_table(spark, tables_dir, "text_lines")), out, {"replay": 0})
-    return runner.read_committed(spark, out, ["replay"]).select("batch_id", "word", "count")
+    schema = StructType().add("src_file", "string").add("line_no", "long").add("value", "string")
+    lines = landing_stream(spark, folder, schema, max_files_per_trigger=1).select(strip_cr("value").alias("line"))
+    runner.run_until_done(stream_word_count(lines, "per_batch", checkpoint, output_path))
+    return runner.all_batches(spark, output_path, "word string, count bigint").select("batch_id", "word", "count")
 
 
 # -------------------------------------------- expected-result SQL (DuckDB)

@@ -82,7 +82,7 @@ def test_range_lookup_equals_naive_join_without_broadcast(spark):
     ranges = spark.createDataFrame([(0, 99, "a"), (100, 100, "b"), (70000, 200000, "c"),
                                     (300000, 300010, "d")], "s bigint, e bigint, tag string")
     points = spark.range(0, 310000, 997).withColumnRenamed("id", "p")
-    fast = range_lookup(points, ranges, "p", "s", "e", broadcast_rows=0)
+    fast = range_lookup(points, ranges, "p", "s", "e", broadcast_bytes=0)
     naive = points.join(ranges, (points.p >= ranges.s) & (points.p <= ranges.e), "left")
     assert sorted(fast.select("p", "tag").collect()) == sorted(naive.select("p", "tag").collect())
     with pytest.raises(Exception):
@@ -129,7 +129,7 @@ def test_counts_agree_on_broadcast_and_shuffled_paths(spark, root, monkeypatch):
     from logfold.operators import range_join
     tables = f"{root}/odd"
     broadcast = sorted(map(tuple, geoip.requests_by_province(spark, tables).collect()), key=repr)
-    monkeypatch.setattr(range_join, "DEFAULT_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(range_join, "DEFAULT_BROADCAST_BYTES", 0)
     monkeypatch.setattr(range_join.prepare_ranges, "__defaults__", (16, 0))
     shuffled_df = geoip.requests_by_province(spark, tables)
     plan = shuffled_df._jdf.queryExecution().executedPlan().toString()

@@ -104,7 +104,6 @@ def test_upsert_merges_and_rerun_is_stable(spark, scratch):
     assert second == {1: (21, 51), 2: (31, None), 3: (40, 70)}
     again = {r.id: (r.age, r.face_value) for r in people.people_upsert(spark, t2, target).collect()}
     assert again == second
-    assert [f for f in sorted(os.listdir(target)) if f.startswith("version=")] == ["version=1", "version=2"]
 
 
 def test_interrupted_and_late_merges(spark, scratch, monkeypatch):
@@ -112,8 +111,8 @@ def test_interrupted_and_late_merges(spark, scratch, monkeypatch):
     newer = _tables(spark, f"{scratch}/new", ["1 ann 40 50", "2 bob 30 60"], file="b.txt")
     older = _tables(spark, f"{scratch}/old", ["1 ann 20 50", "3 cy 50 70"], file="a.txt")
     people.people_upsert(spark, newer, target)
-    # files of a merge that stopped before it was published
-    spark.createDataFrame([(9, "x")], "id long, name string").write.parquet(f"{target}/version=2/attempt=a0/bucket=0")
+    # files of a merge that stopped before it was recorded
+    spark.createDataFrame([(9, "x")], "id long, name string").write.parquet(f"{target}/batch_id=1/attempt=a0")
     assert {r.id: r.age for r in people.people_upsert(spark, older, target).collect()} == {1: 40, 2: 30, 3: 50}
 
 
@@ -134,38 +133,3 @@ def test_positions_of_empty_input(spark):
     from logfold.operators.rank import with_position
     empty = spark.createDataFrame([], "v bigint")
     assert with_position(empty, [F.col("v")]).count() == 0
-
-
-def test_bucketed_upsert_rewrites_only_touched_buckets(spark, scratch):
-    import glob
-    t = _tables(spark, f"{scratch}/a", [f"{i} p{i} {20 + i} 50" for i in range(1, 41)])
-    target = f"{scratch}/table"
-    first = people.people_upsert(spark, t, target, buckets=8)
-    assert first.count() == 40
-    t2 = _tables(spark, f"{scratch}/b", ["3 new 99 1", "41 add 30 2"], file="b.txt")
-    merged = {r.id: (r.name, r.age) for r in people.people_upsert(spark, t2, target, buckets=8).collect()}
-    assert len(merged) == 41 and merged[3] == ("new", 99) and merged[41] == ("add", 30) and merged[4] == ("p4", 24)
-    second_versions = glob.glob(f"{target}/version=2/attempt=*/bucket=*")
-    assert 1 <= len(second_versions) <= 2
-    again = {r.id: (r.name, r.age) for r in people.people_upsert(spark, t2, target, buckets=8).collect()}
-    assert again == merged
-
-
-def test_bucketed_merge_writes_one_file_per_small_bucket(spark, scratch):
-    import glob
-    t = _tables(spark, f"{scratch}/a", [f"{i} p{i} {20 + i} 50" for i in range(1, 41)])
-    target = f"{scratch}/table"
-    people.people_upsert(spark, t, target, buckets=4)
-    # Rows kept from the previous version leave the merge's join spread over
-    # every shuffle partition; coalescing is off so that they stay spread.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        t2 = _tables(spark, f"{scratch}/b", [f"{i} q{i} {30 + i} 60" for i in range(1, 21)], file="b.txt")
-        merged = people.people_upsert(spark, t2, target, buckets=4)
-        assert merged.count() == 40
-    finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    folders = glob.glob(f"{target}/version=2/attempt=*/bucket=*")
-    assert folders
-    for folder in folders:
-        assert len(glob.glob(f"{folder}/part-*")) == 1

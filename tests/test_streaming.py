@@ -1,6 +1,8 @@
 """Streaming jobs: final results against batch versions, batches and restarts."""
 
 import datetime
+import subprocess
+import sys
 from collections import Counter
 
 import duckdb
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logfold.plans import geoip, stations, weblog
 from logfold.sources.streams import landing_stream
-from logfold.streaming import log_streams, resumable, runner, stateful, word_streams
+from logfold.streaming import live, log_streams, runner, stateful, word_streams
 from tests.oracle import assert_same, duck, norm
 
 EPOCH = datetime.datetime(1970, 1, 1)
@@ -209,54 +211,10 @@ def _commits_want(tables, group="wordcount"):
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 def test_resumable_word_count(spark, root, scale):
     tables = f"{root}/{scale}"
-    got = {r.word: r["count"] for r in resumable.resumable_word_count(spark, tables).collect()}
+    got = {r.word: r["count"] for r in live.resumable_word_count(spark, tables).collect()}
     assert got == dict(_commits_want(tables))
 
 
-def _log(spark, offsets: dict[int, int]):
-    """A made-up message log with so many one-word messages per partition."""
-    rows = [("lines", p, o, f"w{p}".encode(), datetime.datetime(2024, 3, 1)) for p, n in offsets.items() for o in range(n)]
-    return spark.createDataFrame(rows, "topic string, partition int, offset bigint, value binary, timestamp timestamp")
-
-
-def test_resumable_on_a_growing_log(spark, root, scratch, monkeypatch):
-    commits = spark.read.parquet(f"{root}/odd/consumer_commits.parquet").limit(0)
-
-    def consume(name, offsets):
-        totals = resumable.run_paced_word_count(
-            spark, _log(spark, offsets), commits, f"{scratch}/{name}/ckpt", f"{scratch}/{name}/out")
-        return {int(r.word[1:]): r["count"] for r in totals.collect()}
-
-    for name, states in {"longer": [{0: 4}, {0: 7}, {0: 7}], "short one grows": [{0: 45, 1: 3}, {0: 45, 1: 4}],
-                         "new partition": [{0: 12}, {0: 12, 5: 2}]}.items():
-        for state in states:
-            assert consume(name, state) == state
-    # a run that fails after writing its counts is repeated with the same ranges
-    commit = runner.commit_attempt
-
-    def failing(df, path, key):
-        if path.endswith("/done"):
-            raise OSError("stopped")
-        commit(df, path, key)
-
-    monkeypatch.setattr(runner, "commit_attempt", failing)
-    with pytest.raises(OSError):
-        consume("failure", {0: 15})
-    monkeypatch.undo()
-    assert consume("failure", {0: 30}) == {0: 15}
-    assert consume("failure", {0: 30}) == {0: 30}
-    ledger = spark.read.parquet(f"{scratch}/failure/ckpt/ledger/run=2")
-    assert ledger.where(F.col("until_offset") - F.col("from_offset") > 10).count() == 0
-    assert ledger.agg(F.min("batch_id")).first()[0] == 2
-
-
-def test_paced_batches_cover_topic(spark, root):
-    tables = f"{root}/odd"
-    b = resumable.paced_message_batches(spark, tables)
-    assert b.agg(F.sum("messages")).first()[0] == len(topic_messages(tables))
-    assert b.where(F.col("messages") > 10).count() == 0
-
-
 def test_per_batch_counts_carry_nothing_over(spark, scratch):
     landing = f"{scratch}/landing"
     for i, text in enumerate(["a b a", "b c", "a", "c c"]):
@@ -319,21 +277,6 @@ def test_running_counts_with_rocksdb_state(spark, scratch):
         spark.conf.set(key, before)
 
 
-def test_replayed_batch_supersedes_without_deleting(spark, scratch):
-    import os
-    out = f"{scratch}/out"
-    first = spark.createDataFrame([("a", 1)], "word string, count bigint")
-    replay = spark.createDataFrame([("a", 2)], "word string, count bigint")
-    runner.commit_attempt(first, out, {"batch_id": 0})
-    runner.commit_attempt(spark.createDataFrame([("b", 5)], "word string, count bigint"), out, {"batch_id": 1})
-    runner.commit_attempt(replay, out, {"batch_id": 0})
-    # an attempt that died before its commit: data written, no commit record
-    replay.write.parquet(f"{out}/batch_id=0/attempt=aorphan")
-    rows = sorted((r.batch_id, r.word, r["count"]) for r in runner.all_batches(spark, out, "word string, count bigint").collect())
-    assert rows == [(0, "a", 2), (1, "b", 5)]
-    assert len([d for d in os.listdir(f"{out}/batch_id=0") if d.startswith("attempt=")]) == 3
-
-
 def test_table_replay_of_a_folder_table(spark, root, scratch):
     """A landed table stored as a folder of part files streams all of its parts."""
     tables = f"{root}/odd"
@@ -350,7 +293,7 @@ STREAM_ORACLES = {
     "window_word_share": (word_streams.window_word_share, word_streams.WINDOW_WORD_SHARE_SQL),
     "agent_word_count_per_batch": (word_streams.agent_word_count_per_batch,
                                    word_streams.AGENT_WORD_COUNT_PER_BATCH_SQL),
-    "resumable_word_count": (resumable.resumable_word_count, resumable.RESUMABLE_WORD_COUNT_SQL),
+    "resumable_word_count": (live.resumable_word_count, live.RESUMABLE_WORD_COUNT_SQL),
 }
 
 
@@ -413,13 +356,6 @@ def test_running_counts_changed_only(spark, scratch):
     assert {r.word: r["count"] for r in final.collect()} == {"a": 3, "b": 2, "c": 1}
 
 
-@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
-def test_arrival_batches_sql(spark, root, scale):
-    tables = f"{root}/{scale}"
-    assert_same(word_streams.stream_word_count_per_arrival_batch(spark, tables), duck(tables),
-                word_streams.ARRIVAL_BATCHES_SQL)
-
-
 def test_oversized_time_header_is_null(spark):
     rows = [({"timestamp": t}, b"a b") for t in ("1709251200000", "1709251200000000000", "x")]
     events = spark.createDataFrame(rows, "headers map<string,string>, body binary")
@@ -435,3 +371,26 @@ def test_frequent_word_is_counted_before_its_group(spark):
     words = spark.range(4000).selectExpr("if(id % 2 = 0, 'hot', concat('w', id)) AS word").repartition(4)
     parts = stateful.partial_counts(words).where("word = 'hot'").collect()
     assert len(parts) <= 4 and sum(r.n for r in parts) == 2000
+
+
+CONSOLE_JOB = """
+import sys
+from logfold.session import build_session
+from logfold.sources.streams import landing_stream
+from logfold.streaming import runner
+spark = build_session("local[1]", conf={"spark.sql.shuffle.partitions": "1"})
+schema = spark.createDataFrame([], "line string").schema
+stream = landing_stream(spark, sys.argv[1] + "/in", schema, max_files_per_trigger=1)
+query = runner.print_stream(stream, sys.argv[1] + "/ckpt", n=1, processing_time=None)
+query.processAllAvailable()
+query.stop()
+"""
+
+
+def test_console_shows_each_batch(spark, scratch):
+    # lines made up for the test; the console is that of a process of its own
+    for lines in (["first line", "second"], ["third"]):
+        spark.createDataFrame([(v,) for v in lines], "line string").coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    shown = subprocess.run([sys.executable, "-c", CONSOLE_JOB, scratch], capture_output=True, text=True, timeout=120).stdout
+    assert "Batch: 0" in shown and "first line" in shown and "second" not in shown
+    assert "Batch: 1" in shown and "third" in shown

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logfold.operators.sequence import with_neighbours
-from logfold.plans import sessions, visits
+from logfold.plans import sessions, stations, visits
 from tests.oracle import assert_same, duck
 
 JOBS = {
@@ -49,3 +49,16 @@ def test_visits_are_written_with_their_rejects(spark, scratch):
     written = visits.run_station_visits(spark, scratch, f"{scratch}/out")
     assert sorted(r.seconds or 0 for r in written.collect()) == [0, 120]
     assert [(r.line_no, r.reason) for r in spark.read.parquet(f"{scratch}/out/rejects").collect()] == [(3, "unreal_time")]
+
+
+def test_days_before_1970(spark, scratch):
+    # events made up for the test: a visit on the last day of 1969 and one over midnight
+    lines = ["p,19691231100001,A,1", "p,19691231100101,A,0", "p,19691231235901,B,1", "p,19700101000101,B,0"]
+    for table, rows in {"cell_log": lines, "cell_sites": ["A,1,1", "B,2,2"]}.items():
+        spark.createDataFrame([("f", i, v) for i, v in enumerate(rows)], "src_file string, line_no long, value string") \
+            .write.parquet(f"{scratch}/{table}.parquet")
+    found = visits.station_visits(spark, scratch).collect()
+    assert sorted((r.lac, r.seconds) for r in found) == [("A", 60), ("B", 120)]
+    days = stations.top_stations_by_day(spark, scratch).collect()
+    assert sorted((r.day.isoformat(), r.lac, r.dwell) for r in days) == [
+        ("1969-12-31", "A", 60), ("1969-12-31", "B", 59), ("1970-01-01", "B", 61)]
