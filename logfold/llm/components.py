@@ -14,11 +14,23 @@ from pyspark.sql import functions as F
 from logfold.session import scratch_path
 
 
+# Drops the shuffle files of a finished write from the executors' disks.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """The rows of ``df``, written to a new folder in shared storage and read back."""
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """The rows of ``df``, written to a new folder in shared storage and read back.
+
+    What was shuffled on the way is not needed again and frees its disk.
+    """
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, purpose)
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.parquet(path)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

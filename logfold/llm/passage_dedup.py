@@ -1,12 +1,16 @@
-"""Substring deduplication by shared parts of paragraphs.
+"""Substring deduplication by MinHash banding of paragraphs.
 
 Copied passages start and end anywhere, so paragraphs are cut by content: a
 paragraph begins at each word run whose hash is the smallest among its
 neighbours, and so at the same words in every copy.  Any passage of fifty
-words holds a whole paragraph.  Paragraphs whose shingle sets have a high
-Jaccard similarity differ in so few shingles that they are found by the hash
-of what they share; they are clustered as connected components, and all but
-the first paragraph of a cluster are marked for removal.  A marked span
+words holds a whole paragraph.
+
+Each distinct paragraph has several bands of minwise values of its shingle
+set.  Paragraphs that collide in a band are joined and linked if the exact
+Jaccard similarity of their sets is high enough.  Few bucket-mates are
+compared exhaustively; those of crowded buckets are found by what their sets
+share, so no bucket is too large.  Clusters are connected components, and all
+but the first paragraph of a cluster are marked for removal.  A marked span
 reaches on, word by word, as far as the text agrees with another copy.
 """
 
@@ -14,14 +18,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logfold.llm.components import connected_components, stored
+from logfold.llm.near_dedup import whole_groups
 from logfold.llm.words import hash_words, mix, shingle_hashes, slices
 from logfold.sources.tables import read_table
 
@@ -31,21 +35,26 @@ class Paragraphs:
     """How texts are cut and compared.
 
     Runs of ``window + words - 1`` or more equal words always share a
-    paragraph.  ``min_similarity`` is 0.78 or more: below that, similar
-    paragraphs could lack more than one shingle at their ends.
+    paragraph.  With six bands of two values, 99.8 percent of the pairs at a
+    similarity of 0.8 collide.  Buckets of up to ``bucket`` paragraphs are
+    compared exhaustively.
     """
 
     words: int = 20
     window: int = 31
     shingle_words: int = 5
     min_similarity: float = 0.8
+    bands: int = 6
+    bucket: int = 64
 
+    @property
+    def shingles(self) -> int:
+        return self.words - self.shingle_words + 1
 
-def _cut(column: pa.Array, how: Paragraphs) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text and first word of each paragraph, its shingle hashes, and if it repeats three words in a row."""
-    words = hash_words(column)
-    shingles, offsets = shingle_hashes(words, how.shingle_words)
-    per_paragraph = how.words - how.shingle_words + 1
+
+def _cut(column: pa.Array, how: Paragraphs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text and first word of each paragraph, and its shingle hashes."""
+    shingles, offsets = shingle_hashes(hash_words(column), how.shingle_words)
     text = np.repeat(np.arange(len(column)), np.diff(offsets))
     at = np.zeros(0, np.int64)
     if len(shingles) >= how.window:
@@ -62,86 +71,135 @@ def _cut(column: pa.Array, how: Paragraphs) -> tuple[np.ndarray, np.ndarray, np.
     # texts shorter than a window are cut at their start
     short = np.flatnonzero(np.diff(offsets) < how.window)
     at = np.union1d(at, offsets[:-1][short[np.diff(offsets)[short] > 0]])
-    at = at[at + per_paragraph <= offsets[text[at] + 1]]
-    own = shingles[at[:, None] + np.arange(per_paragraph)] if len(at) else np.zeros((0, per_paragraph), np.uint64)
-    threes, starts = shingle_hashes(words, 3)
-    if len(at):
-        first = at - offsets[text[at]] + starts[text[at]]
-        inside = np.sort(threes[np.minimum(first[:, None] + np.arange(how.words - 2), len(threes) - 1)], axis=1)
-        again = (inside[:, 1:] == inside[:, :-1]).any(axis=1)
-    else:
-        again = np.zeros(0, bool)
-    return text[at], at - offsets[text[at]], own, again
+    at = at[at + how.shingles <= offsets[text[at] + 1]]
+    own = shingles[at[:, None] + np.arange(how.shingles)] if len(at) else np.zeros((0, how.shingles), np.uint64)
+    return text[at], at - offsets[text[at]], own
 
 
-def paragraphs(docs: DataFrame, how: Paragraphs) -> DataFrame:
-    """Paragraphs of each text: doc_id, word, content (hash of the shingle set), and what similar ones share.
+def _binary(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as binary values."""
+    return pa.FixedSizeBinaryArray.from_buffers(
+        pa.binary(matrix.dtype.itemsize * matrix.shape[1]), len(matrix),
+        [None, pa.py_buffer(np.ascontiguousarray(matrix).tobytes())]).cast(pa.binary())
 
-    ``headless`` and ``endless`` are hashes of the set without its first and
-    its last shingle.  ``shingles`` is the set itself where three words in a
-    row are repeated, as such paragraphs can be alike in other ways; else null.
-    """
+
+def paragraphs(docs: DataFrame, how: Paragraphs) -> DataFrame:
+    """Paragraphs of each text: doc_id, word, content (hash of the shingle set) and the set (sorted 32-bit hashes)."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            text, word, own, again = _cut(batch.column("text"), how)
-            terms = mix(own)
-            ordered = np.sort(terms, axis=1)
-            ordered[:, 1:][ordered[:, 1:] == ordered[:, :-1]] = 0
-            total = ordered.sum(axis=1, dtype=np.uint64)
-            sets = [np.unique(row).view(np.int64) if odd else None for row, odd in zip(terms, again, strict=True)]
+            text, word, own = _cut(batch.column("text"), how)
+            ordered = np.sort(own, axis=1)
+            # a repeated shingle counts once
+            terms = mix(ordered)
+            terms[:, 1:][ordered[:, 1:] == ordered[:, :-1]] = 0
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(text)), pa.array(word),
-                 *(pa.array(mix(x).view(np.int64)) for x in (total, total - terms[:, 0], total - terms[:, -1])),
-                 pa.array(sets, pa.list_(pa.int64()))],
-                ["doc_id", "word", "content", "headless", "endless", "shingles"])
+                [batch.column("doc_id").take(pa.array(text)), pa.array(word.astype(np.int32)),
+                 pa.array(mix(terms.sum(axis=1, dtype=np.uint64)).view(np.int64)),
+                 _binary((ordered >> np.uint64(32)).astype(np.uint32))],
+                ["doc_id", "word", "content", "shingles"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, word long, content long, headless long, endless long, shingles array<long>")
+        cut, "doc_id long, word int, content long, shingles binary")
+
 
+def _sets(column: pa.Array, how: Paragraphs) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, how.shingles)
 
-def subsets(sets: DataFrame, how: Paragraphs) -> DataFrame:
-    """Hashes of the subsets that a similar set can share: content, part, missing, size."""
-    spare = (1 - how.min_similarity) / how.min_similarity + 1e-9
 
-    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def band_keys(contents: DataFrame, how: Paragraphs) -> DataFrame:
+    """One row (key, content) for each band of each distinct paragraph; similar ones share keys."""
+    factors = np.random.default_rng(22).integers(0, 1 << 63, (how.bands, 2), np.uint64) * np.uint64(2) + np.uint64(1)
+
+    def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content, row in zip(batch.column("content").to_pylist(), batch.column("shingles"), strict=True):
-                terms = row.values.to_numpy().view(np.uint64)
-                for missing in range(len(terms)):
-                    size = len(terms) - missing
-                    if missing > size * spare:
-                        break
-                    left_out = np.array(list(combinations(range(len(terms)), missing)), np.int64)
-                    part = mix(terms.sum(dtype=np.uint64) - terms[left_out].sum(axis=1, dtype=np.uint64))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(part), content)), pa.array(part.view(np.int64)),
-                         pa.array(np.full(len(part), missing, np.int32)), pa.array(np.full(len(part), size, np.int32))],
-                        ["content", "part", "missing", "size"])
-
-    return sets.select("content", "shingles").mapInArrow(take, "content long, part long, missing int, size int")
-
-
-def similar_contents(cut: DataFrame, contents: DataFrame, how: Paragraphs) -> DataFrame:
-    """Links (a, b) that connect all contents of enough similarity.
-
-    Two similar sets share a subset that lacks few shingles of either.  Of the
-    contents with a subset in common, the one that lacks least is similar to
-    every content that is similar to any other, so one link each is enough
-    however many there are.
+            sets = mix(_sets(batch.column("shingles"), how).astype(np.uint64))
+            for k, pair in enumerate(factors):
+                first, second = (mix(sets * factor).min(axis=1, initial=np.iinfo(np.uint64).max) for factor in pair)
+                keys = mix(first * np.uint64(31) + second + np.uint64(k))
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column("content")], ["key", "content"])
+
+    return contents.select("content", "shingles").mapInArrow(band, "key long, content long")
+
+
+def _similar(a: np.ndarray, b: np.ndarray, how: Paragraphs) -> np.ndarray:
+    """Which rows of two matrices of sorted shingles have a high enough Jaccard similarity."""
+    new_a, new_b = (np.column_stack([np.ones(len(x), bool), x[:, 1:] != x[:, :-1]]) for x in (a, b))
+    common = ((a[:, :, None] == b[:, None, :]).any(axis=2) & new_a).sum(axis=1)
+    return common >= how.min_similarity * (new_a.sum(axis=1) + new_b.sum(axis=1) - common) - 1e-9
+
+
+def bucket_links(members: DataFrame, how: Paragraphs) -> DataFrame:
+    """Links (a, b) that connect the similar paragraphs of each bucket (key, content, shingles)."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, starts in whole_groups(batches, "key"):
+            sets, content = _sets(batch.column("shingles"), how), batch.column("content").to_numpy()
+            root = np.arange(len(sets))
+            bucket = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+            links = []
+            # each paragraph meets the one ``step`` places before it, in all buckets at once
+            for step in range(1, how.bucket):
+                later = np.arange(step, len(sets))
+                later = later[bucket[later] == bucket[later - step]]
+                if not len(later):
+                    break
+                for at in np.array_split(later, len(later) // 4096 + 1):
+                    for i in at[_similar(sets[at - step], sets[at], how)].tolist():
+                        x, y = i - step, i
+                        while root[x] != x:
+                            x = root[x]
+                        while root[y] != y:
+                            y = root[y]
+                        if x != y:
+                            root[max(x, y)] = min(x, y)
+                            links.append((i - step, i))
+            pairs = np.array(links, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(content[pairs[:, 0]]), pa.array(content[pairs[:, 1]])], ["a", "b"])
+
+    rows = members.select("key", "content", "shingles").repartition("key").sortWithinPartitions("key")
+    return rows.mapInArrow(compare, "a long, b long")
+
+
+def crowd_links(contents: DataFrame, how: Paragraphs) -> DataFrame:
+    """Links that connect the similar ones of any number of paragraphs (content, shingles).
+
+    Sets of so few shingles are similar if they are equal but for one shingle
+    on either side.  So each is listed by its hash without one of its
+    shingles, and with all of them; of those in one list, the one that lacks
+    least is linked with every other.
     """
-    size = how.words - how.shingle_words
-    ends = contents.select("content", F.explode(F.array("headless", "endless")).alias("part"),
-                           F.lit(1).alias("missing"), F.lit(size).alias("size"))
-    odd = cut.where("shingles IS NOT NULL").select("content", "shingles").dropDuplicates(["content"])
-    parts = ends.where("part IS NOT NULL").union(subsets(odd, how))
-    shared = parts.groupBy("part").agg(F.min(F.struct("missing", "content")).alias("root"),
-                                       F.min("content").alias("low"), F.max("content").alias("high"))
-    spare = (1 - how.min_similarity) / how.min_similarity + 1e-9
-    return parts.join(shared.where("low < high").select("part", "root"), "part").where(
-        (F.col("missing") + F.col("root.missing") <= F.col("size") * spare) & (F.col("content") != F.col("root.content"))
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = _sets(batch.column("shingles"), how)
+            terms = mix(sets.astype(np.uint64))
+            terms[:, 1:][sets[:, 1:] == sets[:, :-1]] = 0
+            total, size = terms.sum(axis=1, dtype=np.uint64), (terms != 0).sum(axis=1)
+            for k in range(-1, how.shingles):
+                part = total if k < 0 else total - terms[:, k]
+                there = np.flatnonzero(terms[:, k]) if k >= 0 else np.arange(len(sets))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(mix(part[there]).view(np.int64)), batch.column("content").take(pa.array(there)),
+                     pa.array(np.full(len(there), int(k >= 0))), pa.array(size[there] - (k >= 0))],
+                    ["part", "content", "missing", "size"])
+
+    parts = contents.select("content", "shingles").mapInArrow(lists, "part long, content long, missing long, size long")
+    shared = parts.groupBy("part").agg(F.min(F.struct("missing", "content")).alias("root"), F.count("*").alias("times"))
+    union = F.col("size") + F.col("missing") + F.col("root.missing")
+    return parts.join(shared.where("times > 1").select("part", "root"), "part").where(
+        (F.col("size") >= how.min_similarity * union - 1e-9) & (F.col("content") != F.col("root.content"))
     ).select(F.col("root.content").alias("a"), F.col("content").alias("b"))
 
 
+def similar_contents(contents: DataFrame, how: Paragraphs) -> DataFrame:
+    """Links (a, b) that connect distinct paragraphs (content, shingles) of enough similarity."""
+    keys = band_keys(contents, how)
+    buckets = stored(keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
+    members = stored(keys.join(buckets, "key"), "bucket-members")
+    few = members.where(F.col("size") <= how.bucket).select("key", "content").join(
+        contents.select("content", "shingles"), "content")
+    crowd = contents.join(members.where(F.col("size") > how.bucket).select("content").distinct(), "content", "left_semi")
+    return bucket_links(few, how).union(crowd_links(crowd, how))
+
+
 def repeated_paragraphs(docs: DataFrame, how: Paragraphs | None = None) -> DataFrame:
     """Places of paragraphs found in more than one document: doc_id, word, cluster, removed.
 
@@ -154,27 +212,39 @@ def repeated_paragraphs(docs: DataFrame, how: Paragraphs | None = None) -> DataF
     docs = docs.where(F.col("doc_id").isNotNull())
     cut = stored(paragraphs(docs, how), "paragraphs")
     contents = stored(cut.groupBy("content").agg(
-        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min(F.struct("doc_id", "word")).alias("first"),
-        F.min(F.when(F.col("shingles").isNull(), F.col("headless"))).alias("headless"),
-        F.min(F.when(F.col("shingles").isNull(), F.col("endless"))).alias("endless")), "contents")
-    clusters = connected_components(similar_contents(cut, contents, how))
+        F.min(F.struct("doc_id", "word")).alias("first"), F.max("doc_id").alias("high"),
+        F.any_value("shingles").alias("shingles")), "contents")
+    clusters = connected_components(similar_contents(contents, how))
     member = F.coalesce("component", "content").alias("cluster")
-    contents = contents.join(clusters, F.col("content") == F.col("node"), "left").select(
-        "content", member, "low", "high", "first")
-    repeated = contents.groupBy("cluster").agg(
-        F.min("low").alias("low"), F.max("high").alias("high"), F.min("first").alias("first")).where("low < high")
+    contents = contents.join(clusters, F.col("content") == F.col("node"), "left").select("content", member, "high", "first")
+    repeated = contents.groupBy("cluster").agg(F.max("high").alias("high"), F.min("first").alias("first")).where("first.doc_id < high")
     known = stored(contents.select("content", "cluster").join(repeated.select("cluster", "first"), "cluster"), "repeated")
     return cut.select("content", "doc_id", "word").join(known, "content").select(
-        "doc_id", "word", "cluster", (F.struct("doc_id", "word") != F.col("first")).alias("removed"))
+        "doc_id", F.col("word").cast("long").alias("word"), "cluster",
+        (F.struct("doc_id", "word") != F.col("first")).alias("removed"))
+
+
+def with_open_sides(rows: DataFrame, how: Paragraphs) -> DataFrame:
+    """Adds ``before`` and ``after``: if the words on that side of a place must be looked at.
+
+    They need not where another repeated paragraph of the same verdict reaches
+    over the side at every place of the cluster.
+    """
+    near = Window.partitionBy("doc_id", "removed").orderBy("word")
+    rows = rows.select("*", F.coalesce(F.col("word") - F.lag("word").over(near) > how.words, F.lit(True)).alias("_before"),
+                       F.coalesce(F.lead("word").over(near) - F.col("word") > how.words, F.lit(True)).alias("_after"))
+    sides = rows.groupBy("cluster").agg(F.bool_or("_before").alias("before"), F.bool_or("_after").alias("after"))
+    return rows.drop("_before", "_after").join(sides, "cluster")
 
 
 def surroundings(docs: DataFrame, rows: DataFrame, how: Paragraphs) -> DataFrame:
-    """Words before and after each repeated paragraph: doc_id, word, cluster, removed, side, words (hashes).
+    """Words on the open sides of each repeated paragraph: doc_id, word, cluster, removed, side, words (hashes).
 
     Side 0 has the words before it, nearest first, and side 1 those after it.
     A common passage has a paragraph less than a window from either end, so no more are needed.
     """
-    wanted = rows.groupBy("doc_id").agg(F.collect_list(F.struct("word", "cluster", "removed")).alias("places"))
+    wanted = rows.where("before OR after").groupBy("doc_id").agg(F.collect_list(
+        F.struct("word", "cluster", "removed", "before", "after")).alias("places"))
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,9 +260,12 @@ def surroundings(docs: DataFrame, rows: DataFrame, how: Paragraphs) -> DataFrame
             before = [hashes[a:b][::-1] for a, b in zip(np.maximum(low, start - how.window), start, strict=True)]
             after = [hashes[a:b] for a, b in zip(end, np.minimum(high, end + how.window), strict=True)]
             for side, near in enumerate((before, after)):
+                open_side = pa.array(np.flatnonzero(places.field(3 + side).to_numpy(zero_copy_only=False)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(text)), *(places.field(k) for k in range(3)),
-                     pa.array(np.full(len(text), side, np.int32)), pa.array(near, pa.list_(pa.int32()))],
+                    [batch.column("doc_id").take(pa.array(text)).take(open_side),
+                     *(places.field(k).take(open_side) for k in range(3)),
+                     pa.array(np.full(len(open_side), side, np.int32)),
+                     pa.array(near, pa.list_(pa.int32())).take(open_side)],
                     ["doc_id", "word", "cluster", "removed", "side", "words"])
 
     return texts.select("doc_id", "text", "places").mapInArrow(
@@ -232,8 +305,9 @@ def repeated_passages(docs: DataFrame, how: Paragraphs | None = None) -> DataFra
     the same verdict are merged), clusters, and n_removed (words).
     """
     how = how or Paragraphs()
-    rows = repeated_paragraphs(docs, how).distinct()
-    spans = common_runs(stored(surroundings(docs, rows, how), "paragraph-sides"), how)
+    rows = stored(with_open_sides(repeated_paragraphs(docs, how).distinct(), how), "repeated-places")
+    spans = common_runs(stored(surroundings(docs, rows, how), "paragraph-sides"), how).union(rows.select(
+        "doc_id", "cluster", "removed", F.col("word").alias("start"), (F.col("word") + how.words).alias("end")))
     grouped = spans.groupBy("doc_id").agg(
         F.sort_array(F.collect_set(F.struct("removed", "start", "end"))).alias("spans"),
         F.array_sort(F.collect_set("cluster")).alias("clusters"))
