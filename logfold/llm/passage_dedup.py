@@ -210,8 +210,9 @@ def repeated_paragraphs(docs: DataFrame, how: Paragraphs | None = None) -> DataF
     """
     how = how or Paragraphs()
     docs = docs.where(F.col("doc_id").isNotNull())
-    cut = stored(paragraphs(docs, how), "paragraphs")
-    contents = stored(cut.groupBy("content").agg(
+    cut = stored(paragraphs(docs, how).select("doc_id", "word", "content"), "paragraphs")
+    # cutting the texts again is cheaper than keeping the set of every copy
+    contents = stored(paragraphs(docs, how).groupBy("content").agg(
         F.min(F.struct("doc_id", "word")).alias("first"), F.max("doc_id").alias("high"),
         F.any_value("shingles").alias("shingles")), "contents")
     clusters = connected_components(similar_contents(contents, how))
@@ -280,20 +281,21 @@ def common_runs(near: DataFrame, how: Paragraphs) -> DataFrame:
     """
     near = near.withColumn("place", F.struct("doc_id", "word")).withColumn("key", F.xxhash64("cluster", "side", "words"))
     # copies with the same surroundings agree all the way; only different surroundings are compared
-    kinds = stored(near.groupBy("key", "cluster", "side", "words").agg(
-        F.min("place").alias("first"), F.max("place").alias("last")), "surroundings")
+    kinds = near.groupBy("key", "cluster", "side", "words").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    # sorted first, so that an earlier place has a smaller number
+    kinds = stored(kinds.orderBy("first").withColumn("kind", F.monotonically_increasing_id()), "surroundings")
     several = kinds.groupBy("cluster", "side").count().where("count > 1").select("cluster", "side")
     begins = kinds.where(F.size("words") > 0).join(several, ["cluster", "side"]).select(
-        "key", "first", "cluster", "side", "words", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("n"))
-    begins = begins.select("key", "first", "n", F.xxhash64("cluster", "side", "n", F.slice("words", 1, F.col("n"))).alias("begin"))
-    shared = begins.groupBy("begin").agg(F.min("first").alias("least"), F.count("*").alias("kinds")).where("kinds > 1")
-    agree = begins.join(shared, "begin").groupBy("key").agg(
-        F.max(F.when(F.col("least") < F.col("first"), F.col("n"))).alias("earlier"), F.max("n").alias("any"))
-    reach = kinds.select("key", "first", "last").join(agree, "key", "left")
-    more = (F.when(F.col("removed") & (F.col("place") != F.col("first")), F.size("words"))
+        "kind", "cluster", "side", "words", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("n"))
+    begins = begins.select("kind", "n", F.xxhash64("cluster", "side", "n", F.slice("words", 1, F.col("n"))).alias("begin"))
+    shared = begins.groupBy("begin").agg(F.min("kind").alias("least"), F.max("kind").alias("most")).where("least < most")
+    agree = begins.join(shared.select("begin", "least"), "begin").groupBy("kind").agg(
+        F.max(F.when(F.col("least") < F.col("kind"), F.col("n"))).alias("earlier"), F.max("n").alias("any"))
+    reach = kinds.select("key", "kind", "first", "last").join(stored(agree, "agreements"), "kind", "left")
+    more = (F.when(F.col("removed") & (F.col("place") != F.col("first")), F.col("words"))
             .when(F.col("removed"), F.coalesce("earlier", F.lit(0)))
-            .when(F.col("first") != F.col("last"), F.size("words")).otherwise(F.coalesce("any", F.lit(0))))
-    return near.join(reach, "key").select(
+            .when(F.col("first") != F.col("last"), F.col("words")).otherwise(F.coalesce("any", F.lit(0))))
+    return near.withColumn("words", F.size("words")).join(reach, "key").select(
         "doc_id", "cluster", "removed", (F.col("word") - F.when(F.col("side") == 0, more).otherwise(0)).alias("start"),
         (F.col("word") + how.words + F.when(F.col("side") == 1, more).otherwise(0)).alias("end"))
 
