@@ -192,11 +192,14 @@ def crowd_links(contents: DataFrame, how: Paragraphs) -> DataFrame:
 def similar_contents(contents: DataFrame, how: Paragraphs) -> DataFrame:
     """Links (a, b) that connect distinct paragraphs (content, shingles) of enough similarity."""
     keys = band_keys(contents, how)
-    buckets = stored(keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
+    buckets = keys.groupBy("key").agg(F.count("*").alias("size"), F.bit_xor("content").alias("held")).where("size > 1")
+    # similar paragraphs collide in several bands; a bucket that holds the same ones is compared once
+    buckets = stored(buckets.groupBy("size", "held").agg(F.min("key").alias("key")).select("key", "size"), "buckets")
     members = stored(keys.join(buckets, "key"), "bucket-members")
-    few = members.where(F.col("size") <= how.bucket).select("key", "content").join(
-        contents.select("content", "shingles"), "content")
-    crowd = contents.join(members.where(F.col("size") > how.bucket).select("content").distinct(), "content", "left_semi")
+    # most paragraphs meet no other; the rest of the work is on those that do
+    sets = stored(contents.select("content", "shingles").join(members.select("content"), "content", "left_semi"), "member-sets")
+    few = members.where(F.col("size") <= how.bucket).select("key", "content").join(sets, "content")
+    crowd = sets.join(members.where(F.col("size") > how.bucket).select("content"), "content", "left_semi")
     return bucket_links(few, how).union(crowd_links(crowd, how))
 
 
