@@ -39,7 +39,9 @@ class SimilarityJoin:
     intersection is at least ``percent`` times their union.  A pair at
     exactly that similarity is missed by one tree with a probability of
     1 - (percent / 100) ** depth, and ``tree_rounds`` lists how many trees
-    each round adds.
+    each round adds.  In crowds of half similar documents, even similar ones
+    often part before they reach a leaf, so the last round is repeated with
+    new trees until it links fewer than ``few_links`` of all distinct sets.
     """
 
     shingle_words: int = 5
@@ -47,6 +49,7 @@ class SimilarityJoin:
     tree_rounds: tuple[int, ...] = (4, 16)
     depth: int = 16
     leaf_size: int = 96
+    few_links: float = 0.002
     # sketches let through pairs this far below the limit, over four standard errors
     sketch_margin: float = 0.16
 
@@ -100,17 +103,17 @@ def _binary(matrix: np.ndarray) -> pa.Array:
         None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(matrix).tobytes())])
 
 
-def tree_paths(sets: DataFrame, join: SimilarityJoin) -> DataFrame:
+def tree_paths(sets: DataFrame, join: SimilarityJoin, trees: range) -> DataFrame:
     """One row per set and tree: tree, path (chosen tokens), set_id and a sketch."""
-    order = np.random.default_rng(21).permuted(np.tile(np.arange(COORDINATES), (join.trees, 1)), axis=1)
+    order = {tree: np.random.default_rng([21, tree]).permutation(COORDINATES) for tree in trees}
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             minwise = _matrix(batch.column("minwise"), np.uint32, COORDINATES)
             bits = np.stack([minwise & 1, (minwise >> 1) & 1], axis=2).astype(np.uint8)
             sketch = _binary(np.packbits(bits.reshape(len(minwise), 2 * COORDINATES), axis=1))
-            for tree in range(join.trees):
-                tokens = minwise[:, order[tree, :join.depth]]
+            for tree in trees:
+                tokens = minwise[:, order[tree][:join.depth]]
                 # the first token counts in full, later ones by 16 bits, high bytes first
                 path = np.concatenate([tokens[:, :1] >> 16, tokens & 0xFFFF], axis=1).astype(">u2")
                 yield pa.RecordBatch.from_arrays(
@@ -209,6 +212,25 @@ def _find(parent: dict, x: int) -> int:
     return x
 
 
+def _leaf_pairs(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """All pairs of a large leaf's sets that are similar, from one product of their incidence matrix."""
+    size = np.array([len(s) for s in sets])
+    _, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), size)
+    # only shingles of several sets count for an intersection
+    column = np.cumsum(times > 1) - 1
+    several = times[place] > 1
+    owner, place = owner[several], column[place[several]]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int((times > 1).sum()), 4096):
+        inside = (place >= low) & (place < low + 4096)
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[owner[inside], place[inside] - low] = 1
+        common += held @ held.T
+    similar = 100 * common.astype(np.int64) >= percent * (size[:, None] + size - common.astype(np.int64))
+    yield from zip(*(side.tolist() for side in np.nonzero(np.triu(similar, 1))), strict=True)
+
+
 def confirm_links(members: DataFrame, join: SimilarityJoin) -> DataFrame:
     """Links (a, b) that connect the similar sets of each leaf.
 
@@ -222,6 +244,13 @@ def confirm_links(members: DataFrame, join: SimilarityJoin) -> DataFrame:
             links = []
             for low, high in zip(groups[:-1].tolist(), groups[1:].tolist(), strict=True):
                 parent = {components[i]: components[i] for i in range(low, high)}
+                if high - low > 16:
+                    for i, j in _leaf_pairs(sets[low:high], join.percent):
+                        x, y = _find(parent, components[low + i]), _find(parent, components[low + j])
+                        if x != y:
+                            parent[x] = y
+                            links.append((ids[low + i], ids[low + j]))
+                    continue
                 order = sorted(range(low, high), key=lambda i: len(sets[i]))
                 for n, i in enumerate(order):
                     for j in order[n + 1:]:
@@ -244,6 +273,22 @@ def confirm_links(members: DataFrame, join: SimilarityJoin) -> DataFrame:
     return grouped.select("leaf", "set_id", "component", "text").mapInArrow(compare, "a long, b long")
 
 
+def leaf_texts(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """One text for each set of ``members``."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("set_id"), "text").where(F.col("text").isNotNull())
+    return stored(texts.join(members.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]), "leaf-texts")
+
+
+def new_links(members: DataFrame, texts: DataFrame, components: DataFrame, join: SimilarityJoin) -> DataFrame:
+    """Links found in leaves whose sets are not all connected yet."""
+    leaves = members.select("leaf", "set_id").distinct().join(
+        components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+        "component", F.coalesce("component", "set_id"))
+    open_leaves = leaves.groupBy("leaf").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    leaves = leaves.join(open_leaves.where("low < high").select("leaf"), "leaf", "left_semi")
+    return stored(confirm_links(leaves.join(texts, "set_id"), join), "links")
+
+
 def near_duplicates(docs: DataFrame, join: SimilarityJoin | None = None) -> DataFrame:
     """Every document with its group of near copies.
 
@@ -261,24 +306,20 @@ def near_duplicates(docs: DataFrame, join: SimilarityJoin | None = None) -> Data
     # the smallest id stands for all rows with the same set
     sets = usable.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.first("minwise").alias("minwise"))
     sets = stored(sets, "distinct-sets")
-    members = stored(leaf_members(tree_paths(sets, join), join), "leaves")
-    texts = docs.select(F.col("doc_id").cast("long").alias("set_id"), "text").where(F.col("text").isNotNull())
-    texts = stored(texts.join(members.select("set_id").distinct(), "set_id", "left_semi")
-                   .dropDuplicates(["set_id"]), "leaf-texts")
-
-    links, components, first_tree = no_links(docs.sparkSession), None, 0
+    members = stored(leaf_members(tree_paths(sets, join, range(join.trees)), join), "leaves")
+    texts = leaf_texts(docs, members)
+    links, first_tree = no_links(docs.sparkSession), 0
+    components = links.toDF("node", "component")
     for n_trees in join.tree_rounds:
-        leaves = (members.where(F.col("tree").between(first_tree, first_tree + n_trees - 1))
-                  .select("leaf", "set_id").distinct())
+        found = new_links(members.where(F.col("tree").between(first_tree, first_tree + n_trees - 1)), texts, components, join)
+        first_tree += n_trees
+        links = links.union(found)
+        components = connected_components(links)
+    few = join.few_links * sets.count()
+    while found.count() > few:
+        members = stored(leaf_members(tree_paths(sets, join, range(first_tree, first_tree + n_trees)), join), "leaves")
+        found = new_links(members, leaf_texts(docs, members), components, join)
         first_tree += n_trees
-        if components is None:
-            leaves = leaves.withColumn("component", F.col("set_id"))
-        else:
-            leaves = leaves.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-                "component", F.coalesce("component", "set_id"))
-            open_leaves = leaves.groupBy("leaf").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            leaves = leaves.join(open_leaves.where("low < high").select("leaf"), "leaf", "left_semi")
-        found = stored(confirm_links(leaves.join(texts, "set_id"), join), "links")
         links = links.union(found)
         components = connected_components(links)
     groups = sets.select("digest", "set_id").join(components, F.col("set_id") == F.col("node"), "left").select(
