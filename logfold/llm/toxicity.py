@@ -25,7 +25,7 @@ from logfold.sources.tables import read_table
 
 BITS = 18
 PREFIX_BYTES = (4, 5, 6, 7, 8)
-# Words tagged as one chain; a text is a row of such chains.
+# Words handled step by step; the links of a text's chain pass on what they know to their neighbours.
 CHAIN = 32
 FOLDS, HELD_OUT = 4, 2
 NONE = 1 << BITS
@@ -73,14 +73,18 @@ def distinct_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys & ((1 << (BITS + 1)) - 1), offsets
 
 
-def _chains(words: Words) -> np.ndarray:
-    """Word numbers laid out as rows of CHAIN words of one text; -1 where there is none."""
+def _chains(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Word numbers laid out as rows of CHAIN words of one text, -1 where there is none, and each row's place in its text."""
     count = np.diff(words.first)
     chains = -(-count // CHAIN)
     text = np.repeat(np.arange(len(count)), chains)
     nth = np.arange(chains.sum()) - np.repeat(np.cumsum(chains) - chains, chains)
     at = (words.first[text] + nth * CHAIN)[:, None] + np.arange(CHAIN)
-    return np.where(at < words.first[text + 1][:, None], at, -1)
+    return np.where(at < words.first[text + 1][:, None], at, -1), nth
+
+
+def _scaled(x: np.ndarray) -> np.ndarray:
+    return x / x.sum(axis=tuple(range(1, x.ndim)), keepdims=True)
 
 
 @dataclass
@@ -96,41 +100,51 @@ class ChainField:
 
     def marginals(self, words: Words, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Probability that each word is toxic, and the expected number of each tag pair."""
-        chains = _chains(words)
+        chains, nth = _chains(words)
         there = chains >= 0
         potential = np.exp(np.clip(self.emission[features].sum(axis=1), -30, 30))
         toxic = np.where(there, potential[chains], 1.0) if len(potential) else np.ones(chains.shape)
+        weight = np.stack([np.ones(toxic.shape), toxic], axis=2)
         move = np.exp(self.transition)
         n = len(chains)
+        # what each row makes of the tag before it, then the states at the rows' borders
+        through = np.tile(np.eye(2), (n, 1, 1)) * weight[:, :1]
+        for t in range(1, CHAIN):
+            through = np.where(there[:, t, None, None], _scaled(through @ move * weight[:, t, None]), through)
+        order = np.argsort(nth, kind="stable")
+        rows = np.split(order, np.cumsum(np.bincount(nth))[:-1]) if n else []
+        before, after = np.ones((n, 2)), np.ones((n, 2))
+        for later in rows[1:]:
+            before[later] = _scaled((before[later - 1, None] @ through[later - 1])[:, 0] @ move)
+        for later in reversed(rows[1:]):
+            after[later - 1] = _scaled((through[later] @ after[later, :, None])[:, :, 0] @ move.T)
         forward, backward = np.ones((CHAIN, n, 2)), np.ones((CHAIN, n, 2))
         for t in range(CHAIN):
-            ahead = forward[t - 1] @ move if t else np.ones((n, 2))
-            ahead[:, 1] *= toxic[:, t]
-            forward[t] = ahead / ahead.sum(axis=1, keepdims=True)
+            ahead = forward[t - 1] @ move if t else before
+            forward[t] = _scaled(ahead * weight[:, t])
+        backward[-1] = after
         for t in range(CHAIN - 2, -1, -1):
-            after = backward[t + 1] * np.stack([np.ones(n), toxic[:, t + 1]], axis=1)
-            after = after @ move.T
-            # nothing follows the last word of a chain
-            backward[t] = np.where(there[:, t + 1, None], after / after.sum(axis=1, keepdims=True), 1.0)
+            behind = _scaled((backward[t + 1] * weight[:, t + 1]) @ move.T)
+            backward[t] = np.where(there[:, t + 1, None], behind, after)
         both = forward * backward
         share = (both[..., 1] / both.sum(axis=2)).T
         pairs = np.zeros((2, 2))
-        for t in range(1, CHAIN):
-            right = backward[t] * np.stack([np.ones(n), toxic[:, t]], axis=1)
-            joint = forward[t - 1][:, :, None] * move * right[:, None, :]
-            joint /= joint.sum(axis=(1, 2), keepdims=True)
-            pairs += joint[there[:, t]].sum(axis=0)
+        for t in range(CHAIN):
+            # a row's first word follows the last one of the row before
+            right = np.flatnonzero(there[:, t] if t else nth > 0)
+            left = forward[t - 1, right] if t else forward[-1, right - 1]
+            joint = left[:, :, None] * move * (backward[t, right] * weight[right, t])[:, None, :]
+            pairs += _scaled(joint).sum(axis=0)
         out = np.zeros(len(words.start))
         out[chains[there]] = share[there]
         return out, pairs
 
     def fit(self, words: Words, features: np.ndarray, tags: np.ndarray, training: Training) -> None:
         """Adaptive gradient ascent on the conditional likelihood of the tags."""
-        chains = _chains(words)
-        before, after = chains[:, :-1].ravel(), chains[:, 1:].ravel()
-        linked = after >= 0
+        text = words.text_of_word()
+        follows = np.flatnonzero(text[1:] == text[:-1])
         seen = np.zeros((2, 2))
-        np.add.at(seen, (tags[before[linked]], tags[after[linked]]), 1)
+        np.add.at(seen, (tags[follows], tags[follows + 1]), 1)
         flat = features.ravel()
         observed = np.bincount(flat, np.repeat(tags, features.shape[1]), NONE + 1)
         emission_scale, transition_scale = np.full(NONE + 1, 1e-6), np.full((2, 2), 1e-6)
