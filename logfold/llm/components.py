@@ -8,6 +8,8 @@ collected; each round is written to shared storage, which cuts its lineage.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +32,26 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(_CLEANUP, before)
+    _written.add(path)
     return spark.read.parquet(path)
 
 
+# Folders that ``stored`` made in this run.
+_written: set[str] = set()
+
+
+def discard(*tables: DataFrame) -> None:
+    """Deletes tables that ``stored`` returned in this run and that nothing reads any more."""
+    for table in tables:
+        jvm = table.sparkSession._jvm
+        for folder in {os.path.dirname(file) for file in table.inputFiles()}:
+            made = next((path for path in _written if os.path.basename(path) == os.path.basename(folder)), None)
+            if made is not None:
+                path = jvm.org.apache.hadoop.fs.Path(made)
+                path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+                _written.remove(made)
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.union(links.select("b", "a"))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))

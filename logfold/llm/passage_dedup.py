@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logfold.llm.components import connected_components, stored
+from logfold.llm.components import connected_components, discard, stored
 from logfold.llm.near_dedup import whole_groups
 from logfold.llm.words import hash_words, mix, shingle_hashes, slices
 from logfold.sources.tables import read_table
@@ -200,7 +200,9 @@ def similar_contents(contents: DataFrame, how: Paragraphs) -> DataFrame:
     sets = stored(contents.select("content", "shingles").join(members.select("content"), "content", "left_semi"), "member-sets")
     few = members.where(F.col("size") <= how.bucket).select("key", "content").join(sets, "content")
     crowd = sets.join(members.where(F.col("size") > how.bucket).select("content"), "content", "left_semi")
-    return bucket_links(few, how).union(crowd_links(crowd, how))
+    links = stored(bucket_links(few, how).union(crowd_links(crowd, how)), "similar-contents")
+    discard(buckets, members, sets)
+    return links
 
 
 def repeated_paragraphs(docs: DataFrame, how: Paragraphs | None = None) -> DataFrame:
@@ -215,10 +217,13 @@ def repeated_paragraphs(docs: DataFrame, how: Paragraphs | None = None) -> DataF
     docs = docs.where(F.col("doc_id").isNotNull())
     cut = stored(paragraphs(docs, how).select("doc_id", "word", "content"), "paragraphs")
     # cutting the texts again is cheaper than keeping the set of every copy
-    contents = stored(paragraphs(docs, how).groupBy("content").agg(
+    distinct = stored(paragraphs(docs, how).groupBy("content").agg(
         F.min(F.struct("doc_id", "word")).alias("first"), F.max("doc_id").alias("high"),
-        F.any_value("shingles").alias("shingles")), "contents")
-    clusters = connected_components(similar_contents(contents, how))
+        F.any_value("shingles").alias("shingles")), "paragraph-sets")
+    contents = stored(distinct.select("content", "first", "high"), "contents")
+    clusters = connected_components(similar_contents(distinct, how))
+    # the sets take the most room and are not needed any more
+    discard(distinct)
     member = F.coalesce("component", "content").alias("cluster")
     contents = contents.join(clusters, F.col("content") == F.col("node"), "left").select("content", member, "high", "first")
     repeated = contents.groupBy("cluster").agg(F.max("high").alias("high"), F.min("first").alias("first")).where("first.doc_id < high")
