@@ -151,7 +151,7 @@ WITH p AS (
               ELSE string_split(regexp_replace(value, '\t+$', ''), chr(9)) END AS f
   FROM url_log
 ), u AS (
-  SELECT f[1] AS time_text, f[2] AS url,
+  SELECT f[1] AS time_text, f[2] AS url, f[4] AS status,
          nullif(regexp_extract(f[2], '^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)', 1), '') AS host
   FROM p WHERE len(f) >= 2
 )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logfold.functions.text import strip_cr, tokens
 from logfold.operators.aggregate import count_by
-from logfold.operators.rank import sort_by_measure, top_n
+from logfold.operators.rank import sort_by_measure, top_k_per_group, top_n
 from logfold.sources.sinks import write_text
 from logfold.sources.tables import read_table
 
@@ -60,6 +60,27 @@ def approx_top_words(spark: SparkSession, tables_dir: str, n: int = 100) -> Data
     return top.select("word", F.col("count").cast("double").alias("count"))
 
 
+def keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words of each file that are frequent in it and rare in the others.
+
+    A word's score is its count in the file times the logarithm of the number
+    of files over those that hold the word.  Files without words count too.
+    """
+    files = lines.select("src_file").distinct().count()
+    words = lines.select("src_file", F.explode(tokens(strip_cr("value"), drop_empty=True)).alias("word"))
+    counts = words.groupBy("src_file", "word").agg(F.count("*").alias("count"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("files"))
+    score = F.round(F.col("count") * F.ln(F.lit(files) / F.col("files")), 6)
+    scored = counts.join(spread, "word").withColumn("score", score)
+    ranked = top_k_per_group(scored, ["src_file"], [F.desc("score"), F.col("word")], k)
+    return ranked.select("src_file", F.col("rank").cast("int").alias("rank"), "word", "count", "score")
+
+
+def file_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """What each file of ``text_lines`` is about, in ``k`` words."""
+    return keywords(read_table(spark, tables_dir, "text_lines"), k)
+
+
 # -------------------------------------------- expected-result SQL (DuckDB)
 
 TEXT_TOKENS_SQL_CTE = r"""
@@ -84,3 +105,14 @@ LINE_TOKENS_SQL = TEXT_TOKENS_SQL_CTE + r"""
 SELECT src_file, line_no, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS token
 FROM t
 """
+
+FILE_KEYWORDS_SQL = TEXT_TOKENS_SQL_CTE + r"""
+, c AS (
+  SELECT src_file, word, count(*) AS count FROM (SELECT src_file, unnest(toks) AS word FROM t) WHERE word <> '' GROUP BY ALL
+), s AS (
+  SELECT *, round(count * ln((SELECT count(DISTINCT src_file) FROM text_lines) / count(*) OVER (PARTITION BY word)), 6) AS score
+  FROM c
+)
+SELECT src_file, CAST(row_number() OVER w AS INTEGER) AS rank, word, count, score FROM s
+WINDOW w AS (PARTITION BY src_file ORDER BY score DESC, word) QUALIFY row_number() OVER w <= 10
+"""

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from logfold.functions.netaddr import ipv4_number
 from logfold.plans.geoip import (REQUESTS_BY_PROVINCE_SQL, access_addresses, lookup,
                                  parse_rules)
-from logfold.plans.stations import DWELL_BY_PHONE_STATION_SQL, classify_events
+from logfold.plans.stations import DWELL_BY_PHONE_STATION_SQL, classify_events, event_rejects, timed_events
+from logfold.plans.visits import TIMED_EVENTS_SQL_CTE
 from logfold.functions.urls import url_host
 from logfold.operators.rank import top_k_per_group
 from logfold.plans.weblog import TOP_URLS_PER_HOST_SQL, request_urls
@@ -64,6 +65,41 @@ def stream_station_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_dwell_result(spark, out)
 
 
+def last_stations(lines: DataFrame) -> DataFrame:
+    """Latest event of every phone of a stream of event lines, however late it lands.
+
+    In the same second an enter counts more than a leave, then the least
+    station.  The state holds one event a phone.
+    """
+    latest = F.min(F.struct((-F.col("at")).alias("before"), (~F.col("enter")).alias("left"), "lac"))
+    return timed_events(lines).groupBy("phone").agg(latest.alias("last")).select(
+        "phone", "last.lac", F.timestamp_seconds(-F.col("last.before")).alias("seen_at"), (~F.col("last.left")).alias("present"))
+
+
+def run_last_stations(lines: DataFrame, checkpoint: str, output_path: str, rejects_path: str,
+                      available_now: bool = True) -> None:
+    """Keep every phone's last station and quarantine rejected lines, both checkpointed."""
+    rejects = runner.start(event_rejects(lines, real_times=True), f"{checkpoint}/rejects", "append",
+                           sink_path=rejects_path, available_now=available_now)
+    last = runner.start(last_stations(lines), f"{checkpoint}/last", "update",
+                        process=runner.batch_writer(output_path, ["phone"]), available_now=available_now)
+    runner.run_until_done(rejects, last)
+
+
+def last_station_result(spark: SparkSession, output_path: str) -> DataFrame:
+    """Where every phone is now, as ``run_last_stations`` keeps it."""
+    return runner.latest_per_key(spark, output_path, ["phone"],
+                                 "phone string, lac string, seen_at timestamp, present boolean")
+
+
+def stream_last_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay ``cell_log`` as a stream; every phone's last known station is the result."""
+    out = scratch_path(spark, "last-station")
+    run_last_stations(table_stream(spark, tables_dir, "cell_log"), scratch_path(spark, "last-station-ckpt"), out,
+                      scratch_path(spark, "last-station-rejects"))
+    return last_station_result(spark, out)
+
+
 def rerank_hosts(updated_counts: DataFrame, previous_top: DataFrame | None, k: int = 2) -> DataFrame:
     """New top-``k`` rows of every host touched by ``updated_counts``.
 
@@ -151,3 +187,7 @@ def stream_requests_by_province(spark: SparkSession, tables_dir: str) -> DataFra
 RUNNING_DWELL_SQL = "SELECT phone, lac, dwell FROM (" + DWELL_BY_PHONE_STATION_SQL + ")"
 STREAM_TOP_URLS_PER_HOST_SQL = TOP_URLS_PER_HOST_SQL
 STREAM_REQUESTS_BY_PROVINCE_SQL = REQUESTS_BY_PROVINCE_SQL
+LAST_STATION_SQL = TIMED_EVENTS_SQL_CTE + """
+SELECT phone, lac, ts AS seen_at, enter AS present FROM e
+QUALIFY row_number() OVER (PARTITION BY phone ORDER BY ts DESC, enter DESC, lac) = 1
+"""
