@@ -35,6 +35,19 @@ def commit_batch(df: DataFrame, path: str, batch_id: int) -> None:
     record.coalesce(1).write.mode("append").parquet(f"{path}/{COMMITS}/batch_id={batch_id}")
 
 
+def commit_batches(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the results of all the batches that its ``batch_id`` names, each as ``commit_batch`` would."""
+    attempt = f"a{uuid.uuid4().hex}"
+    df = df.repartition("batch_id").persist()       # one file for each batch
+    try:
+        df.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("batch_id", "attempt").parquet(path)
+        records = df.select("batch_id").distinct().select(
+            "batch_id", F.lit(attempt).alias("attempt"), F.lit(time.time_ns()).alias("committed_ns"))
+        records.write.mode("append").partitionBy("batch_id").parquet(f"{path}/{COMMITS}")
+    finally:
+        df.unpersist()
+
+
 def committed_folders(spark: SparkSession, path: str, after: int | None = None, before: int | None = None) -> dict[int, str]:
     """Folder of each finished batch, or of those after and before the given numbers."""
     commits = read_parquet_if_exists(spark, f"{path}/{COMMITS}")

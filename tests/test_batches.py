@@ -86,3 +86,17 @@ def test_arrival_batches_are_counted_on_their_own(spark, scratch):
     # a batch that is replayed replaces its own counts only
     batches.commit_batch(counts(spark, x=7), f"{scratch}/out", 0)
     assert count() == [(0, "x", 7), (2, "x", 1)]
+
+
+def test_files_taken_together_stay_batches_of_their_own(spark, scratch):
+    schema = "src_file string, line_no long, value string"
+    for name in "abcdefg":
+        line = "" if name == "c" else f"{name} x"
+        spark.createDataFrame([(name, 0, line)] if name != "d" else [(name, 0, " ")], schema).coalesce(1).write.mode(
+            "append").parquet(f"{scratch}/in")
+    rows = word_streams.word_count_per_arrival_batch(
+        spark, f"{scratch}/in", f"{scratch}/ckpt", f"{scratch}/out", files_at_once=4).collect()
+    expected = [(i, word, 1) for i, name in enumerate("abcdefg") if name not in "cd" for word in (name, "x")]
+    assert sorted(map(tuple, rows)) == sorted([*expected, (2, "", 1)])
+    taken = [f for f in os.listdir(f"{scratch}/ckpt/commits") if f.isdigit()]
+    assert sorted(taken) == ["0", "1"]
