@@ -17,18 +17,24 @@ from logfold.functions.text import decode_utf8
 
 def landing_stream(spark: SparkSession, folder: str, schema: StructType,
                    fmt: str = "parquet", max_files_per_trigger: int | None = None,
-                   file_glob: str | None = None) -> DataFrame:
-    """Stream the files that land in ``folder`` (oldest first)."""
+                   file_glob: str | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Stream the files that land in ``folder`` (oldest first).
+
+    A batch is bounded by a number of files or by their bytes, not by both; it
+    takes one file at least.
+    """
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.load(folder)
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Stream a landed table stored as ``<tables_dir>/<name>.parquet``.
 
     A folder table streams its part files; a single-file table streams from
@@ -36,10 +42,10 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
     """
     path = os.path.join(tables_dir, f"{name}.parquet")
     schema = spark.read.parquet(path).schema
+    pace = {"max_files_per_trigger": max_files_per_trigger, "max_bytes_per_trigger": max_bytes_per_trigger}
     if os.path.isdir(path):
-        return landing_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
-    return landing_stream(spark, tables_dir, schema, max_files_per_trigger=max_files_per_trigger,
-                          file_glob=f"{name}.parquet")
+        return landing_stream(spark, path, schema, **pace)
+    return landing_stream(spark, tables_dir, schema, file_glob=f"{name}.parquet", **pace)
 
 
 def stream_lines(spark: SparkSession, source: str = "text", **options: str) -> DataFrame:

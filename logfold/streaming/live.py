@@ -26,6 +26,7 @@ from logfold.streaming import runner
 
 LEDGER = ("topic string, partition int, position long, earliest long, until_offset long, "
           "messages long, words long")
+BATCH_BYTES = 64 << 20
 
 
 def group_positions(commits: DataFrame, group: str) -> DataFrame:
@@ -114,8 +115,11 @@ def consumed(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 
 def _replay(spark: SparkSession, tables_dir: str, group: str, topic: str | None = None) -> tuple[str, str]:
-    """Consume the landed message log as a live stream, one landed file a batch; checkpoint and output folders."""
-    messages = table_stream(spark, tables_dir, "messages", max_files_per_trigger=1)
+    """Consume the landed message log as a live stream, ``BATCH_BYTES`` of files a batch; checkpoint and output folders.
+
+    A batch has a fixed cost, so the log is paced by size, however many files it came in.
+    """
+    messages = table_stream(spark, tables_dir, "messages", max_bytes_per_trigger=BATCH_BYTES)
     if topic is not None:
         messages = messages.where(F.col("topic") == topic)
     positions = group_positions(read_table(spark, tables_dir, "consumer_commits"), group)

@@ -112,3 +112,14 @@ def test_kafka_options(spark, monkeypatch):
     assert told == {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "subscribe": "t,u",
                     "startingOffsets": offsets, "maxOffsetsPerTrigger": "30"}
     assert stream.select("key", "value").first() == ("k", "é")
+
+
+def test_small_files_of_a_log_share_a_batch(spark, scratch):
+    for i in range(6):
+        rows = spark.createDataFrame([("t", 0, i, b"a b")], SCHEMA)     # messages made up for the test
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch}/messages.parquet")
+    commits = "group_id string, topic string, partition int, next_offset long, committed_at string"
+    spark.createDataFrame([("g", "t", 0, 2, "2024-03-01")], commits).write.parquet(f"{scratch}/consumer_commits.parquet")
+    checkpoint, output = live._replay(spark, scratch, "g")
+    assert [tuple(r) for r in live.batch_ledger(spark, checkpoint).collect()] == [(0, "t", 0, 0, 6, 4, 8)]
+    assert {r.word: r["count"] for r in live.word_totals(spark, output).collect()} == {"a": 4, "b": 4}
