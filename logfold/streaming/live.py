@@ -72,10 +72,12 @@ def consume(messages: DataFrame, positions: DataFrame, checkpoint: str, output_p
     rows = rows.dropDuplicates(MESSAGE_KEY) if dedupe else rows
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.join(positions, ["topic", "partition"], "left").withColumn(
+        # the state has as many partitions as the whole log needs; one batch is small
+        tasks = positions.sparkSession.sparkContext.defaultParallelism
+        batch = batch.coalesce(tasks).join(positions, ["topic", "partition"], "left").withColumn(
             "new", F.col("offset") >= F.coalesce("position", "offset"))
         counts = batch.where("new").select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("count"))
-        commit_batch(counts, output_path, batch_id)
+        commit_batch(counts.repartition(tasks), output_path, batch_id)
         n_words = F.when(F.col("new"), F.size("words"))
         held = batch.groupBy("topic", "partition").agg(
             F.first("position").alias("position"), F.min("offset").alias("earliest"),

@@ -1,5 +1,7 @@
 """Live consumption from stored positions: restarts, failures, late partitions and the Kafka options."""
 
+import glob
+
 import pytest
 
 from logfold.functions.text import decode_utf8
@@ -123,3 +125,20 @@ def test_small_files_of_a_log_share_a_batch(spark, scratch):
     checkpoint, output = live._replay(spark, scratch, "g")
     assert [tuple(r) for r in live.batch_ledger(spark, checkpoint).collect()] == [(0, "t", 0, 0, 6, 4, 8)]
     assert {r.word: r["count"] for r in live.word_totals(spark, output).collect()} == {"a": 4, "b": 4}
+
+
+@pytest.fixture
+def many_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_counts_of_a_batch_take_few_files(spark, scratch, many_partitions):
+    log = Log(spark, scratch)
+    log.land(*((0, i, f"w{i}".encode()) for i in range(300)))
+    log.consume()
+    assert log.words() == {f"w{i}": 1 for i in range(300)}
+    files = glob.glob(f"{scratch}/out/batch_id=0/*/part-*")
+    assert len(files) <= min(spark.sparkContext.defaultParallelism, 32)
