@@ -72,9 +72,11 @@ def consume(messages: DataFrame, positions: DataFrame, checkpoint: str, output_p
     rows = rows.dropDuplicates(MESSAGE_KEY) if dedupe else rows
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        spark = positions.sparkSession
         # the state has as many partitions as the whole log needs; one batch is small
-        tasks = positions.sparkSession.sparkContext.defaultParallelism
-        batch = batch.coalesce(tasks).join(positions, ["topic", "partition"], "left").withColumn(
+        tasks = spark.sparkContext.defaultParallelism
+        stored = spark.createDataFrame(positions.collect(), positions.schema)     # one row per partition
+        batch = batch.coalesce(tasks).join(F.broadcast(stored), ["topic", "partition"], "left").withColumn(
             "new", F.col("offset") >= F.coalesce("position", "offset"))
         counts = batch.where("new").select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("count"))
         commit_batch(counts.repartition(tasks), output_path, batch_id)
@@ -82,7 +84,7 @@ def consume(messages: DataFrame, positions: DataFrame, checkpoint: str, output_p
         held = batch.groupBy("topic", "partition").agg(
             F.first("position").alias("position"), F.min("offset").alias("earliest"),
             (F.max("offset") + 1).alias("until_offset"), F.count_if("new").alias("messages"),
-            F.sum(F.coalesce(n_words, F.lit(0))).cast("bigint").alias("words")).persist()
+            F.sum(F.coalesce(n_words, F.lit(0))).cast("bigint").alias("words")).repartition(1).persist()
         commit_batch(held, f"{checkpoint}/ledger", batch_id)
         reached = held.select(F.lit(group).alias("group_id"), "topic", "partition",
                               F.greatest("until_offset", "position").alias("next_offset"),

@@ -142,3 +142,12 @@ def test_counts_of_a_batch_take_few_files(spark, scratch, many_partitions):
     assert log.words() == {f"w{i}": 1 for i in range(300)}
     files = glob.glob(f"{scratch}/out/batch_id=0/*/part-*")
     assert len(files) <= min(spark.sparkContext.defaultParallelism, 32)
+
+
+def test_ledger_of_a_batch_takes_one_file(spark, scratch, many_partitions):
+    log = Log(spark, scratch, [(p, 1) for p in range(5)])
+    log.land(*((p, i, b"a") for p in range(9) for i in range(2)))
+    log.consume()
+    assert log.report() == [(p, "stored", 1, 2, 1, 1) if p < 5 else (p, "reset", 0, 2, 2, 2) for p in range(9)]
+    for kept in ("ledger", "positions"):
+        assert len(glob.glob(f"{scratch}/ckpt/{kept}/batch_id=0/*/part-*")) == 1
