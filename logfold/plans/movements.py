@@ -133,7 +133,11 @@ def too_fast(events: DataFrame, positions: DataFrame, max_kmh: float = 1000.0) -
     Of stations with several positions the closest ones count.
     """
     known = join_dimension(events.select("phone", "lac", "at"), positions.select("lac"), "lac", "left_semi")
-    sightings = known.withColumn("day", F.floor(F.col("at") / DAY_SECONDS)).repartition("phone", "day").distinct()
+    # copies of a sighting follow each other, so the order that finds neighbours finds them too
+    in_order = Window.partitionBy("phone", "day").orderBy("at", "lac")
+    days = known.withColumn("day", F.floor(F.col("at") / DAY_SECONDS)).withColumn(
+        "copied", F.lag(F.struct("at", "lac")).over(in_order))
+    sightings = days.where(~F.struct("at", "lac").eqNullSafe(F.col("copied"))).drop("copied")
     linked = with_neighbours(sightings, ["phone"], "day", ["at", "lac"], F.struct("lac", "at"))
     moves = linked.where(F.col("before.lac") != F.col("lac")).select(
         "phone", F.col("before.lac").alias("from_lac"), F.col("before.at").alias("from_at"),

@@ -116,3 +116,14 @@ def test_last_station_of_late_lines_over_restarts(spark, scratch):
         seen.append({r.phone: (r.lac, r.present) for r in log_streams.last_station_result(spark, f"{scratch}/out").collect()})
     assert seen == [{"p": ("B", False), "q": ("A", True)}] * 2 + [{"p": ("C", True), "q": ("A", True)}]
     assert [r.reason for r in spark.read.parquet(f"{scratch}/rejects").collect()] == ["bad_time"]
+
+
+def test_copied_sightings_are_found_in_order(spark, capsys):
+    rows = [("p", lac, at) for lac, at in (("A", 10), ("B", 20), ("B", 20), ("A", 86_400), ("A", 86_400), ("B", 86_401))]
+    events = spark.createDataFrame(rows + rows[:1], "phone string, lac string, at long")
+    positions = spark.createDataFrame([("A", [(0.0, 0.0)]), ("B", [(9.0, 0.0)])],
+                                      "lac string, positions array<struct<lon double, lat double>>")
+    found = movements.too_fast(events, positions)
+    assert sorted((r.from_lac, r.to_lac, r.to_at.timestamp()) for r in found.collect()) == [("A", "B", 20), ("A", "B", 86_401)]
+    found.explain()
+    assert "Aggregate" not in capsys.readouterr().out       # a table of all sightings would fill a task's memory
