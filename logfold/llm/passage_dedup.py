@@ -112,13 +112,14 @@ def band_keys(contents: DataFrame, how: Paragraphs) -> DataFrame:
 
     def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = mix(_sets(batch.column("shingles"), how).astype(np.uint64))
+            # one row for each shingle of the sets, which numpy compares faster than short columns
+            sets = mix(np.ascontiguousarray(_sets(batch.column("shingles"), how).T).astype(np.uint64))
             for k, pair in enumerate(factors):
-                first, second = (mix(sets * factor).min(axis=1, initial=np.iinfo(np.uint64).max) for factor in pair)
+                first, second = (mix(sets * factor).min(axis=0, initial=np.iinfo(np.uint64).max) for factor in pair)
                 keys = mix(first * np.uint64(31) + second + np.uint64(k))
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column("content")], ["key", "content"])
 
-    return contents.select("content", "shingles").mapInArrow(band, "key long, content long")
+    return contents.select("content", "shingles").mapInArrow(band, "key long NOT NULL, content long NOT NULL")
 
 
 def _similar(a: np.ndarray, b: np.ndarray, how: Paragraphs) -> np.ndarray:
@@ -189,20 +190,24 @@ def crowd_links(contents: DataFrame, how: Paragraphs) -> DataFrame:
     ).select(F.col("root.content").alias("a"), F.col("content").alias("b"))
 
 
-def similar_contents(contents: DataFrame, how: Paragraphs) -> DataFrame:
-    """Links (a, b) that connect distinct paragraphs (content, shingles) of enough similarity."""
-    keys = band_keys(contents, how)
+def bucket_members(contents: DataFrame, how: Paragraphs) -> tuple[DataFrame, DataFrame]:
+    """Which of the distinct paragraphs (content, shingles) collide: their buckets (key, content, size) and their sets."""
+    # dealt by key once, for the sizes of the buckets and for their members
+    keys = band_keys(contents, how).repartition("key")
     buckets = keys.groupBy("key").agg(F.count("*").alias("size"), F.bit_xor("content").alias("held")).where("size > 1")
     # similar paragraphs collide in several bands; a bucket that holds the same ones is compared once
-    buckets = stored(buckets.groupBy("size", "held").agg(F.min("key").alias("key")).select("key", "size"), "buckets")
+    buckets = buckets.groupBy("size", "held").agg(F.min("key").alias("key")).select("key", "size")
     members = stored(keys.join(buckets, "key"), "bucket-members")
     # most paragraphs meet no other; the rest of the work is on those that do
     sets = stored(contents.select("content", "shingles").join(members.select("content"), "content", "left_semi"), "member-sets")
+    return members, sets
+
+
+def similar_contents(members: DataFrame, sets: DataFrame, how: Paragraphs) -> DataFrame:
+    """Links (a, b) that connect the paragraphs of enough similarity among those that ``bucket_members`` found."""
     few = members.where(F.col("size") <= how.bucket).select("key", "content").join(sets, "content")
     crowd = sets.join(members.where(F.col("size") > how.bucket).select("content"), "content", "left_semi")
-    links = stored(bucket_links(few, how).union(crowd_links(crowd, how)), "similar-contents")
-    discard(buckets, members, sets)
-    return links
+    return bucket_links(few, how).union(crowd_links(crowd, how))
 
 
 def repeated_paragraphs(docs: DataFrame, how: Paragraphs | None = None) -> DataFrame:
@@ -215,22 +220,27 @@ def repeated_paragraphs(docs: DataFrame, how: Paragraphs | None = None) -> DataF
     """
     how = how or Paragraphs()
     docs = docs.where(F.col("doc_id").isNotNull())
-    cut = stored(paragraphs(docs, how).select("doc_id", "word", "content"), "paragraphs")
-    # cutting the texts again is cheaper than keeping the set of every copy
     distinct = stored(paragraphs(docs, how).groupBy("content").agg(
         F.min(F.struct("doc_id", "word")).alias("first"), F.max("doc_id").alias("high"),
         F.any_value("shingles").alias("shingles")), "paragraph-sets")
+    members, sets = bucket_members(distinct, how)
     contents = stored(distinct.select("content", "first", "high"), "contents")
-    clusters = connected_components(similar_contents(distinct, how))
-    # the sets take the most room and are not needed any more
+    # the sets of all paragraphs take the most room, and only those that collide are compared
     discard(distinct)
+    links = stored(similar_contents(members, sets, how), "similar-contents")
+    discard(members, sets)
+    clusters = connected_components(links)
     member = F.coalesce("component", "content").alias("cluster")
     contents = contents.join(clusters, F.col("content") == F.col("node"), "left").select("content", member, "high", "first")
     repeated = contents.groupBy("cluster").agg(F.max("high").alias("high"), F.min("first").alias("first")).where("first.doc_id < high")
     known = stored(contents.select("content", "cluster").join(repeated.select("cluster", "first"), "cluster"), "repeated")
-    return cut.select("content", "doc_id", "word").join(known, "content").select(
+    discard(contents)
+    # cutting the texts again is cheaper than keeping every place
+    places = stored(paragraphs(docs, how).select("content", "doc_id", "word").join(known, "content").select(
         "doc_id", F.col("word").cast("long").alias("word"), "cluster",
-        (F.struct("doc_id", "word") != F.col("first")).alias("removed"))
+        (F.struct("doc_id", "word") != F.col("first")).alias("removed")), "places")
+    discard(known)
+    return places
 
 
 def with_open_sides(rows: DataFrame, how: Paragraphs) -> DataFrame:
@@ -281,6 +291,48 @@ def surroundings(docs: DataFrame, rows: DataFrame, how: Paragraphs) -> DataFrame
         read, "doc_id long, word long, cluster long, removed boolean, side int, words array<int>")
 
 
+def agreements(kinds: DataFrame) -> DataFrame:
+    """How many first words surroundings share with others of their cluster and side: kind, earlier, any.
+
+    ``kinds`` has distinct surroundings (kind, cluster, side, words).
+    ``earlier`` counts the words shared with one of a smaller kind, ``any``
+    those shared with any other; both are null or missing if there is none.
+    """
+    first = kinds.groupBy("cluster", "side").agg(
+        F.min(F.struct("kind", "words")).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
+    differs = F.array_position(F.zip_with("words", "first.words", lambda a, b: a.eqNullSafe(b)), F.lit(False))
+    met = stored(kinds.select("kind", "cluster", "side", "words").join(first, ["cluster", "side"]).where(
+        "kind <> first.kind").select("kind", F.col("first.kind").alias("least"), "words", differs.cast("int").alias("next"),
+                                     F.xxhash64("cluster", "side", F.slice("words", 1, differs.cast("int"))).alias("branch")),
+                 "met-surroundings")
+    begins = open_beginnings(met)
+    shared = begins.groupBy("begin").agg(F.min("kind").alias("least"), F.max("kind").alias("most")).where("least < most")
+    further = begins.join(shared.select("begin", "least"), "begin").select(
+        "kind", F.when(F.col("least") < F.col("kind"), F.col("n")).alias("earlier"), F.col("n").alias("any"))
+    with_first = met.select("kind", (F.col("next") - 1).alias("earlier"), (F.col("next") - 1).alias("any"))
+    of_first = met.groupBy("least").agg(F.max("next").alias("next")).select(
+        F.col("least").alias("kind"), F.lit(None).cast("int").alias("earlier"), (F.col("next") - 1).alias("any"))
+    found = stored(further.union(with_first).union(of_first).groupBy("kind").agg(
+        F.max("earlier").alias("earlier"), F.max("any").alias("any")), "agreements")
+    discard(met)
+    return found
+
+
+def open_beginnings(met: DataFrame) -> DataFrame:
+    """Beginnings that surroundings may share with others than the first of their cluster: kind, n (words), begin (hash).
+
+    ``next`` is the first word in which they differ from that one.  Others
+    can only agree with them further if they leave it at the same word and
+    for the same one, which gives them an equal ``branch``.
+    """
+    left = met.where(F.col("next") <= F.size("words"))
+    several = left.groupBy("branch").count().where("count > 1")
+    lengths = left.join(several, "branch", "left_semi").select(
+        "kind", "branch", "next", "words", F.explode(F.sequence("next", F.size("words"))).alias("n"))
+    rest = F.slice("words", F.col("next") + 1, F.col("n") - F.col("next"))
+    return lengths.select("kind", "n", F.xxhash64("branch", "n", rest).alias("begin"))
+
+
 def common_runs(near: DataFrame, how: Paragraphs) -> DataFrame:
     """Spans of paragraphs with the words around them that other copies share: doc_id, cluster, removed, start, end.
 
@@ -292,14 +344,7 @@ def common_runs(near: DataFrame, how: Paragraphs) -> DataFrame:
     kinds = near.groupBy("key", "cluster", "side", "words").agg(F.min("place").alias("first"), F.max("place").alias("last"))
     # sorted first, so that an earlier place has a smaller number
     kinds = stored(kinds.orderBy("first").withColumn("kind", F.monotonically_increasing_id()), "surroundings")
-    several = kinds.groupBy("cluster", "side").count().where("count > 1").select("cluster", "side")
-    begins = kinds.where(F.size("words") > 0).join(several, ["cluster", "side"]).select(
-        "kind", "cluster", "side", "words", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("n"))
-    begins = begins.select("kind", "n", F.xxhash64("cluster", "side", "n", F.slice("words", 1, F.col("n"))).alias("begin"))
-    shared = begins.groupBy("begin").agg(F.min("kind").alias("least"), F.max("kind").alias("most")).where("least < most")
-    agree = begins.join(shared.select("begin", "least"), "begin").groupBy("kind").agg(
-        F.max(F.when(F.col("least") < F.col("kind"), F.col("n"))).alias("earlier"), F.max("n").alias("any"))
-    reach = kinds.select("key", "kind", "first", "last").join(stored(agree, "agreements"), "kind", "left")
+    reach = kinds.select("key", "kind", "first", "last").join(agreements(kinds), "kind", "left")
     more = (F.when(F.col("removed") & (F.col("place") != F.col("first")), F.col("words"))
             .when(F.col("removed"), F.coalesce("earlier", F.lit(0)))
             .when(F.col("first") != F.col("last"), F.col("words")).otherwise(F.coalesce("any", F.lit(0))))
@@ -315,8 +360,11 @@ def repeated_passages(docs: DataFrame, how: Paragraphs | None = None) -> DataFra
     the same verdict are merged), clusters, and n_removed (words).
     """
     how = how or Paragraphs()
-    rows = stored(with_open_sides(repeated_paragraphs(docs, how).distinct(), how), "repeated-places")
-    spans = common_runs(stored(surroundings(docs, rows, how), "paragraph-sides"), how).union(rows.select(
+    places = repeated_paragraphs(docs, how)
+    rows = stored(with_open_sides(places.distinct(), how), "repeated-places")
+    discard(places)
+    # those with an open side are among the common runs already
+    spans = common_runs(stored(surroundings(docs, rows, how), "paragraph-sides"), how).union(rows.where("NOT (before OR after)").select(
         "doc_id", "cluster", "removed", F.col("word").alias("start"), (F.col("word") + how.words).alias("end")))
     grouped = spans.groupBy("doc_id").agg(
         F.sort_array(F.collect_set(F.struct("removed", "start", "end"))).alias("spans"),

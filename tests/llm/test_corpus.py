@@ -1,6 +1,7 @@
 """Corpus operators on small made-up rows, odd ones included, and on the landed tables."""
 
 import hashlib
+import os
 import random
 
 import duckdb
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from logfold.llm import (byte_bpe, chat_format, decontaminate, exact_dedup, line_dedup, near_dedup,
+from logfold.llm import (byte_bpe, chat_format, components, decontaminate, exact_dedup, line_dedup, near_dedup,
                          passage_dedup, quality, secret_scan, toxicity)
 from logfold.llm.components import connected_components
 from logfold.llm.labelled import labelled_texts
@@ -132,6 +133,48 @@ def test_similar_paragraphs_match_exact_join(spark):
     assert sorted(map(sorted, found.values())) == sorted(sorted(g) for g in groups if len(g) > 1)
 
 
+def test_agreements_match_brute_force(spark):
+    source, rows = random.Random(8), []
+    for cluster in range(4):
+        for side in (0, 1):
+            words = {tuple(source.choices(range(2), k=source.randrange(9))) for _ in range((1, 2, 12, 60)[cluster])}
+            rows += [(cluster, side, list(w)) for w in sorted(words)]
+    source.shuffle(rows)
+    rows = [(kind, *row) for kind, row in enumerate(rows)]
+    want = {}
+    for kind, cluster, side, words in rows:
+        shared = [(other, len(os.path.commonprefix([words, w]))) for other, c, s, w in rows
+                  if (c, s) == (cluster, side) and other != kind]
+        want[kind] = max((n for other, n in shared if other < kind), default=0), max((n for _, n in shared), default=0)
+    kinds = spark.createDataFrame(rows, "kind long, cluster long, side int, words array<int>")
+    found = {r.kind: (r.earlier or 0, r.any or 0) for r in passage_dedup.agreements(kinds).collect()}
+    assert {kind: found.get(kind, (0, 0)) for kind in want} == want
+
+
+def test_passage_search_keeps_little(spark, monkeypatch):
+    kept, opened = {}, []
+    store, begin = passage_dedup.stored, passage_dedup.open_beginnings
+    before = set(components._written)
+
+    def watched_store(df, purpose):
+        kept[purpose] = " ".join(components._written - before)
+        return store(df, purpose)
+
+    def watched_beginnings(met):
+        opened.append((met.count(), begin(met).count()))
+        return begin(met)
+
+    monkeypatch.setattr(passage_dedup, "stored", watched_store)
+    monkeypatch.setattr(passage_dedup, "open_beginnings", watched_beginnings)
+    texts = [f"{prose(2 * i, 60)} {prose(95, 60)} {prose(2 * i + 1, 60)}" for i in range(50, 54)]
+    assert passage_dedup.repeated_passages(frame(spark, texts)).count() == 4
+    # the sets of all paragraphs are gone before similar ones are searched
+    assert "member-sets" in kept["similar-contents"] and "paragraph-sets" not in kept["similar-contents"]
+    # copies that go on in their own ways are only compared with the first one
+    (met, beginnings), = opened
+    assert met > 0 and beginnings < 2 * met
+
+
 def test_leak_with_replaced_words(spark):
     item = prose(5, 40).split()
     leaked = item.copy()
