@@ -1,7 +1,8 @@
 """Numbered results in append-only folders.
 
 Every result is written as a new attempt, ``batch_id=<n>/attempt=<id>``, and
-then recorded in ``_commits``.  Readers open the newest recorded attempt of a
+then recorded in ``_commits``, or in one file of ``_group_commits`` for all the
+batches written together.  Readers open the newest recorded attempt of a
 number and nothing else, so a batch that is repeated after a failure replaces
 what it wrote before, and an attempt that died is never read.  Nothing is
 deleted.
@@ -15,13 +16,14 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfold.sources.tables import read_parquet_if_exists
 
-COMMITS, SNAPSHOTS = "_commits", "_snapshots"
+COMMITS, GROUP_COMMITS, SNAPSHOTS = "_commits", "_group_commits", "_snapshots"
 
 
 def commit_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -35,24 +37,27 @@ def commit_batch(df: DataFrame, path: str, batch_id: int) -> None:
     record.coalesce(1).write.mode("append").parquet(f"{path}/{COMMITS}/batch_id={batch_id}")
 
 
-def commit_batches(df: DataFrame, path: str) -> None:
-    """Write ``df`` as the results of all the batches that its ``batch_id`` names, each as ``commit_batch`` would."""
+def commit_batches(df: DataFrame, path: str, numbers: DataFrame) -> None:
+    """Write ``df`` as the results of all the batches that its ``batch_id`` names, each as ``commit_batch`` would.
+
+    ``numbers`` lists these batches (``batch_id``), so that ``df`` is computed
+    only once.
+    """
     attempt = f"a{uuid.uuid4().hex}"
-    df = df.repartition("batch_id").persist()       # one file for each batch
-    try:
-        df.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("batch_id", "attempt").parquet(path)
-        records = df.select("batch_id").distinct().select(
-            "batch_id", F.lit(attempt).alias("attempt"), F.lit(time.time_ns()).alias("committed_ns"))
-        records.write.mode("append").partitionBy("batch_id").parquet(f"{path}/{COMMITS}")
-    finally:
-        df.unpersist()
+    # one file for each batch
+    df.repartition("batch_id").withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(
+        "batch_id", "attempt").parquet(path)
+    records = numbers.select("batch_id", F.lit(attempt).alias("attempt"), F.lit(time.time_ns()).alias("committed_ns"))
+    records.coalesce(1).write.mode("append").parquet(f"{path}/{GROUP_COMMITS}")
 
 
 def committed_folders(spark: SparkSession, path: str, after: int | None = None, before: int | None = None) -> dict[int, str]:
     """Folder of each finished batch, or of those after and before the given numbers."""
-    commits = read_parquet_if_exists(spark, f"{path}/{COMMITS}")
-    if commits is None:
+    records = [read_parquet_if_exists(spark, f"{path}/{folder}") for folder in (COMMITS, GROUP_COMMITS)]
+    records = [some for some in records if some is not None]
+    if not records:
         return {}
+    commits = reduce(DataFrame.unionByName, records)
     for limit, inside in ((after, F.col("batch_id") > after), (before, F.col("batch_id") < before)):
         commits = commits if limit is None else commits.where(inside)
     newest = commits.groupBy("batch_id").agg(F.max_by("attempt", "committed_ns").alias("attempt"))

@@ -100,3 +100,14 @@ def test_files_taken_together_stay_batches_of_their_own(spark, scratch):
     assert sorted(map(tuple, rows)) == sorted([*expected, (2, "", 1)])
     taken = [f for f in os.listdir(f"{scratch}/ckpt/commits") if f.isdigit()]
     assert sorted(taken) == ["0", "1"]
+
+
+def test_batches_taken_together_are_recorded_in_one_file(spark, scratch):
+    schema = "src_file string, line_no long, value string"
+    for name, line in [("a", "x y"), ("b", None), ("c", "x"), ("d", "x")]:
+        spark.createDataFrame([(name, 0, line)] * 2, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    rows = word_streams.word_count_per_arrival_batch(spark, f"{scratch}/in", f"{scratch}/ckpt", f"{scratch}/out").collect()
+    assert sorted(map(tuple, rows)) == [(0, "x", 2), (0, "y", 2), (2, "x", 2), (3, "x", 2)]
+    records = [f for _, _, files in os.walk(f"{scratch}/out") for f in files if f.endswith(".parquet")]
+    # the counts of three files, their record, and the numbers of all four with the record of these
+    assert len(records) == 3 + 1 + 2
