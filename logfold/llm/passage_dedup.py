@@ -190,8 +190,8 @@ def crowd_links(contents: DataFrame, how: Paragraphs) -> DataFrame:
     ).select(F.col("root.content").alias("a"), F.col("content").alias("b"))
 
 
-def bucket_members(contents: DataFrame, how: Paragraphs) -> tuple[DataFrame, DataFrame]:
-    """Which of the distinct paragraphs (content, shingles) collide: their buckets (key, content, size) and their sets."""
+def bucket_members(contents: DataFrame, how: Paragraphs) -> DataFrame:
+    """Which of the distinct paragraphs (content, shingles) collide: a row (key, size, content, shingles) for each bucket of each."""
     # dealt by key once, for the sizes of the buckets and for their members
     keys = band_keys(contents, how).repartition("key")
     buckets = keys.groupBy("key").agg(F.count("*").alias("size"), F.bit_xor("content").alias("held")).where("size > 1")
@@ -199,14 +199,15 @@ def bucket_members(contents: DataFrame, how: Paragraphs) -> tuple[DataFrame, Dat
     buckets = buckets.groupBy("size", "held").agg(F.min("key").alias("key")).select("key", "size")
     members = stored(keys.join(buckets, "key"), "bucket-members")
     # most paragraphs meet no other; the rest of the work is on those that do
-    sets = stored(contents.select("content", "shingles").join(members.select("content"), "content", "left_semi"), "member-sets")
-    return members, sets
+    sets = stored(members.join(contents.select("content", "shingles"), "content"), "member-sets")
+    discard(members)
+    return sets
 
 
-def similar_contents(members: DataFrame, sets: DataFrame, how: Paragraphs) -> DataFrame:
+def similar_contents(members: DataFrame, how: Paragraphs) -> DataFrame:
     """Links (a, b) that connect the paragraphs of enough similarity among those that ``bucket_members`` found."""
-    few = members.where(F.col("size") <= how.bucket).select("key", "content").join(sets, "content")
-    crowd = sets.join(members.where(F.col("size") > how.bucket).select("content"), "content", "left_semi")
+    few = members.where(F.col("size") <= how.bucket)
+    crowd = members.where(F.col("size") > how.bucket).select("content", "shingles").distinct()
     return bucket_links(few, how).union(crowd_links(crowd, how))
 
 
@@ -223,22 +224,26 @@ def repeated_paragraphs(docs: DataFrame, how: Paragraphs | None = None) -> DataF
     distinct = stored(paragraphs(docs, how).groupBy("content").agg(
         F.min(F.struct("doc_id", "word")).alias("first"), F.max("doc_id").alias("high"),
         F.any_value("shingles").alias("shingles")), "paragraph-sets")
-    members, sets = bucket_members(distinct, how)
+    members = bucket_members(distinct, how)
     contents = stored(distinct.select("content", "first", "high"), "contents")
     # the sets of all paragraphs take the most room, and only those that collide are compared
     discard(distinct)
-    links = stored(similar_contents(members, sets, how), "similar-contents")
-    discard(members, sets)
+    links = stored(similar_contents(members, how), "similar-contents")
+    discard(members)
     clusters = connected_components(links)
-    member = F.coalesce("component", "content").alias("cluster")
-    contents = contents.join(clusters, F.col("content") == F.col("node"), "left").select("content", member, "high", "first")
-    repeated = contents.groupBy("cluster").agg(F.max("high").alias("high"), F.min("first").alias("first")).where("first.doc_id < high")
-    known = stored(contents.select("content", "cluster").join(repeated.select("cluster", "first"), "cluster"), "repeated")
+    # the smallest paragraph of a cluster is not among its nodes
+    linked = clusters.toDF("content", "cluster").union(clusters.select("component", "component").distinct())
+    # one that resembles no other is repeated only if several documents hold it; few are left to be grouped
+    candidates = stored(contents.join(linked, "content", "left").where("cluster IS NOT NULL OR first.doc_id < high").select(
+        "content", F.coalesce("cluster", "content").alias("cluster"), "high", "first"), "candidates")
     discard(contents)
+    repeated = candidates.groupBy("cluster").agg(F.max("high").alias("high"), F.min("first").alias("first")).where("first.doc_id < high")
+    known = stored(candidates.select("content", "cluster").join(repeated.select("cluster", "first"), "cluster"), "repeated")
+    discard(candidates)
     # cutting the texts again is cheaper than keeping every place
     places = stored(paragraphs(docs, how).select("content", "doc_id", "word").join(known, "content").select(
         "doc_id", F.col("word").cast("long").alias("word"), "cluster",
-        (F.struct("doc_id", "word") != F.col("first")).alias("removed")), "places")
+        (F.struct("doc_id", "word") != F.col("first")).alias("removed")).distinct(), "places")
     discard(known)
     return places
 
@@ -339,16 +344,16 @@ def common_runs(near: DataFrame, how: Paragraphs) -> DataFrame:
     Removed paragraphs reach as far as the text agrees with an earlier copy,
     kept ones as far as it agrees with any.
     """
-    near = near.withColumn("place", F.struct("doc_id", "word")).withColumn("key", F.xxhash64("cluster", "side", "words"))
+    place, key = F.struct("doc_id", "word"), F.xxhash64("cluster", "side", "words").alias("key")
     # copies with the same surroundings agree all the way; only different surroundings are compared
-    kinds = near.groupBy("key", "cluster", "side", "words").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    kinds = near.groupBy("cluster", "side", "words").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     # sorted first, so that an earlier place has a smaller number
     kinds = stored(kinds.orderBy("first").withColumn("kind", F.monotonically_increasing_id()), "surroundings")
-    reach = kinds.select("key", "kind", "first", "last").join(agreements(kinds), "kind", "left")
-    more = (F.when(F.col("removed") & (F.col("place") != F.col("first")), F.col("words"))
+    reach = kinds.select(key, "kind", "first", "last").join(agreements(kinds), "kind", "left")
+    more = (F.when(F.col("removed") & (place != F.col("first")), F.col("words"))
             .when(F.col("removed"), F.coalesce("earlier", F.lit(0)))
             .when(F.col("first") != F.col("last"), F.col("words")).otherwise(F.coalesce("any", F.lit(0))))
-    return near.withColumn("words", F.size("words")).join(reach, "key").select(
+    return near.select("doc_id", "word", "cluster", "removed", "side", F.size("words").alias("words"), key).join(reach, "key").select(
         "doc_id", "cluster", "removed", (F.col("word") - F.when(F.col("side") == 0, more).otherwise(0)).alias("start"),
         (F.col("word") + how.words + F.when(F.col("side") == 1, more).otherwise(0)).alias("end"))
 
@@ -361,7 +366,7 @@ def repeated_passages(docs: DataFrame, how: Paragraphs | None = None) -> DataFra
     """
     how = how or Paragraphs()
     places = repeated_paragraphs(docs, how)
-    rows = stored(with_open_sides(places.distinct(), how), "repeated-places")
+    rows = stored(with_open_sides(places, how), "repeated-places")
     discard(places)
     # those with an open side are among the common runs already
     spans = common_runs(stored(surroundings(docs, rows, how), "paragraph-sides"), how).union(rows.where("NOT (before OR after)").select(

@@ -175,6 +175,26 @@ def test_passage_search_keeps_little(spark, monkeypatch):
     assert met > 0 and beginnings < 2 * met
 
 
+def test_few_paragraphs_are_grouped_into_clusters(spark, monkeypatch):
+    kept, store = {}, passage_dedup.stored
+
+    def watched(df, purpose):
+        table = store(df, purpose)
+        kept[purpose] = table.count()
+        return table
+
+    monkeypatch.setattr(passage_dedup, "stored", watched)
+    # one passage in two documents, another in two that differ in the last word, and rows that come twice
+    same, near, own = prose(201, 20), prose(202, 19), prose(203, 20)
+    texts = [(1, same), (2, same), (3, f"{near} a"), (4, f"{near} b"), (4, f"{near} b"), (5, own), (5, own), (None, same), (6, None)]
+    texts += [(i, prose(i, 20)) for i in range(10, 60)]
+    places = passage_dedup.repeated_paragraphs(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.word, r.removed) for r in places) == [(1, 0, False), (2, 0, True), (3, 0, False), (4, 0, True)]
+    assert len({r.cluster for r in places}) == 2
+    # paragraphs that are found once and resemble no other are left out before clusters are formed
+    assert kept["contents"] == 54 and kept["candidates"] == 3
+
+
 def test_leak_with_replaced_words(spark):
     item = prose(5, 40).split()
     leaked = item.copy()
