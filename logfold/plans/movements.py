Impossible moves: sightings are sorted by station numbers, not names

Symptom: impossible_moves shuffles nearly five times the bytes of its input, and reads them back almost twice.
Evidence: Every sighting carried its station's name of 32 characters through both shuffles, several times over, as the comparison with the row before packed it into a further column.
Fix: Stations with a position are numbered in the order of their names. Sightings carry the number, and names and positions are joined to the moves at the end. The table of stations is parsed once instead of for each join, and is still broadcast only if it is measured to be small.
Effect: at 1 GB of input CPU 848 -> 558 s, shuffle 1.70 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 336 -> 403 MB; at 6 GB of input CPU 2665 -> 2360 s, shuffle 10.33 -> 3.85 GB, spill 0.10 -> 0.00 GB, read 2.41 -> 2.41 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 671 -> 437 MB; with hot keys, at 1 GB of input CPU 823 -> 547 s, shuffle 1.70 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 336 -> 403 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logfold.functions.text import strip_cr, split_fields
+from logfold.operators.rank import with_position
 from logfold.operators.relational import broadcast_if_small, join_dimension
 from logfold.operators.sequence import with_neighbours
 from logfold.plans.stations import timed_events
@@ -130,21 +131,26 @@ def great_circle_km(a: Column, b: Column) -> Column:
 def too_fast(events: DataFrame, positions: DataFrame, max_kmh: float = 1000.0) -> DataFrame:
     """Successive sightings of a phone whose stations are too far apart for the time between.
 
-    Of stations with several positions the closest ones count.
+    ``positions`` has one row for each station; of several positions the
+    closest ones count.
     """
-    known = join_dimension(events.select("phone", "lac", "at"), positions.select("lac"), "lac", "left_semi")
+    # stations are sorted and compared by numbers, which follow the order of their names and are shorter
+    stations = with_position(positions, [F.col("lac")], "station").checkpoint()
+    known = join_dimension(events.select("phone", "lac", "at"), stations.select("lac", "station"), "lac").select("phone", "station", "at")
     # copies of a sighting follow each other, so the order that finds neighbours finds them too
-    in_order = Window.partitionBy("phone", "day").orderBy("at", "lac")
-    days = known.withColumn("day", F.floor(F.col("at") / DAY_SECONDS)).withColumn(
-        "copied", F.lag(F.struct("at", "lac")).over(in_order))
-    sightings = days.where(~F.struct("at", "lac").eqNullSafe(F.col("copied"))).drop("copied")
-    linked = with_neighbours(sightings, ["phone"], "day", ["at", "lac"], F.struct("lac", "at"))
-    moves = linked.where(F.col("before.lac") != F.col("lac")).select(
-        "phone", F.col("before.lac").alias("from_lac"), F.col("before.at").alias("from_at"),
-        F.col("lac").alias("to_lac"), F.col("at").alias("to_at"))
+    in_order = Window.partitionBy("phone", "day").orderBy("at", "station")
+    days = known.withColumn("day", F.floor(F.col("at") / DAY_SECONDS)).withColumns(
+        {"last_at": F.lag("at").over(in_order), "last_station": F.lag("station").over(in_order)})
+    copied = F.col("at").eqNullSafe(F.col("last_at")) & F.col("station").eqNullSafe(F.col("last_station"))
+    sightings = days.where(~copied).drop("last_at", "last_station")
+    linked = with_neighbours(sightings, ["phone"], "day", ["at", "station"], F.struct("station", "at"))
+    moves = linked.where(F.col("before.station") != F.col("station")).select(
+        "phone", F.col("before.station").alias("from_station"), F.col("before.at").alias("from_at"),
+        F.col("station").alias("to_station"), F.col("at").alias("to_at"))
     for side in ("from", "to"):
-        moves = join_dimension(moves, positions.select(
-            F.col("lac").alias(f"{side}_lac"), F.col("positions").alias(f"{side}_positions")), f"{side}_lac")
+        moves = join_dimension(moves, stations.select(
+            F.col("station").alias(f"{side}_station"), F.col("lac").alias(f"{side}_lac"),
+            F.col("positions").alias(f"{side}_positions")), f"{side}_station")
     distances = F.transform("from_positions", lambda a: F.array_min(
         F.transform("to_positions", lambda b: great_circle_km(a, b))))
     moves = moves.withColumn("km", F.array_min(distances))

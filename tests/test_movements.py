@@ -127,3 +127,16 @@ def test_copied_sightings_are_found_in_order(spark, capsys):
     assert sorted((r.from_lac, r.to_lac, r.to_at.timestamp()) for r in found.collect()) == [("A", "B", 20), ("A", "B", 86_401)]
     found.explain()
     assert "Aggregate" not in capsys.readouterr().out       # a table of all sightings would fill a task's memory
+
+
+def test_stations_are_sorted_by_number_in_the_order_of_their_names(spark, capsys):
+    # sightings made up for the test: one phone at five stations in one second, one of them without a position
+    lacs = ["é", "b", "B", "10", "9"]
+    events = spark.createDataFrame([("p", lac, 5) for lac in [*lacs, "b", "x", None]], "phone string, lac string, at long")
+    positions = spark.createDataFrame([(lac, [(float(i), 0.0)]) for i, lac in enumerate(lacs)],
+                                      "lac string, positions array<struct<lon double, lat double>>")
+    found = movements.too_fast(events, positions)
+    assert sorted((r.from_lac, r.to_lac) for r in found.collect()) == [("10", "9"), ("9", "B"), ("B", "b"), ("b", "é")]
+    found.explain()
+    sorts = [line for line in capsys.readouterr().out.splitlines() if "Sort [phone" in line]
+    assert sorts and not any("lac" in line for line in sorts)       # names would be shuffled with every sighting
